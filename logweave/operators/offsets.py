@@ -62,15 +62,17 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     """Per group and partition: latest commit, log end and lag in messages.
 
     The lag counts messages at or above the committed offset, which differs
     from ``end_offset - committed_offset`` wherever offsets have gaps.
+    ``log`` holds log rows; copies count once.
     """
     latest = latest_commits(commits)
+    messages = log.select(*PARTITION_KEY, "offset").distinct()
     extent = partition_extent(messages).select(*PARTITION_KEY, "messages", "end_offset")
-    below = count_below(messages, latest, position="committed_offset")
+    below = count_below(log, latest, position="committed_offset")
     return (
         below.join(extent, PARTITION_KEY, "left")
         .select(

@@ -7,15 +7,20 @@ Partitioning a window by (topic, partition) alone would put a whole partition,
 possibly a third of the log, in one task.  Instead each partition's offsets are
 cut into fixed-width ranges ("offset buckets"):
 
-1. rank or prefix within a bucket with a window over (topic, partition, bucket);
-   a bucket holds at most ``bucket_width`` distinct offsets, so every window
-   task is bounded whatever the skew;
-2. aggregate each bucket to one row (a partial aggregation, so the shuffle is
-   one row per bucket per map task) and take the prefix over buckets, a small
-   table of about ``messages / bucket_width`` rows;
-3. join the bucket prefix back on (topic, partition, bucket).  Spark's adaptive
+1. group the log rows by (topic, partition, bucket), collecting the set of
+   messages.  The set is built partially before the shuffle, so at-least-once
+   copies collapse map-side, and a bucket holds at most ``bucket_width``
+   messages, so every task is bounded whatever the skew.  Exploding the sets
+   gives one row per message, already clustered by bucket: any window within
+   a bucket needs no further shuffle;
+2. aggregate each bucket to one row and take the prefix over buckets, a small
+   table of about ``messages / bucket_width`` rows per partition;
+3. join the bucket prefix back on (topic, partition, bucket).  Adaptive
    execution broadcasts it when its measured size is under the broadcast
    threshold and sort-merge joins it otherwise.
+
+Only narrow columns (offsets, timestamps) belong in the collected sets; wide
+payloads are joined back on the message key.
 """
 
 from __future__ import annotations
@@ -27,45 +32,91 @@ from pyspark.sql import functions as F
 
 from logweave.schema import PARTITION_KEY
 
-# Offsets per bucket.  Bounds the rows of one window task; at this width a
-# partition of 10^10 messages has about 150,000 buckets.
+# Offsets per bucket.  Bounds the rows of one task; at this width a partition of
+# 10^10 messages has about 150,000 buckets.
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
 BUCKET = "_offset_bucket"
 
 
-def offset_bucket(offset: Column | str = "offset", width: int = DEFAULT_BUCKET_WIDTH) -> Column:
+def offset_bucket(offset: str = "offset", width: int = DEFAULT_BUCKET_WIDTH) -> Column:
     """Floor of offset / width, exact for any long offset."""
-    name = offset if isinstance(offset, str) else None
-    if name is None:
-        raise TypeError("offset_bucket takes a column name")
-    return F.expr(f"(`{name}` - pmod(`{name}`, {int(width)})) div {int(width)}")
+    return F.expr(f"(`{offset}` - pmod(`{offset}`, {int(width)})) div {int(width)}")
 
 
-def with_running_count(
-    messages: DataFrame,
+def _earlier_buckets(keys: Sequence[str]) -> Window:
+    return (
+        Window.partitionBy(*keys).orderBy(BUCKET)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+
+def bucket_sets(
+    log: DataFrame,
+    carry: Sequence[str] = (),
+    partition_key: Sequence[str] = PARTITION_KEY,
+    order: str = "offset",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """One row per (partition, bucket) with the set ``_items`` of its messages.
+
+    Items are structs of ``order`` and ``carry``; rows equal in these columns
+    (copies of a message) are one item.
+    """
+    keys = list(partition_key)
+    # The explicit not-NULL filter keeps every consumer of the sets on the same
+    # plan, so Spark reuses one shuffle for all of them.
+    not_null = F.col(order).isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    return (
+        log.filter(not_null)
+        .groupBy(*keys, offset_bucket(order, bucket_width).alias(BUCKET))
+        .agg(F.collect_set(F.struct(order, *carry)).alias("_items"))
+        .filter(F.col(BUCKET).isNotNull())
+    )
+
+
+def bucketed_messages(
+    log: DataFrame,
+    carry: Sequence[str] = (),
+    partition_key: Sequence[str] = PARTITION_KEY,
+    order: str = "offset",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """One row per message with its bucket, clustered by (partition, bucket)."""
+    keys = list(partition_key)
+    sets = bucket_sets(log, carry, keys, order, bucket_width)
+    return sets.select(*keys, BUCKET, F.explode("_items").alias("_m")).select(
+        *keys, BUCKET, *[F.col(f"_m.{c}").alias(c) for c in [order, *carry]]
+    )
+
+
+def running_counts(
+    log: DataFrame,
+    carry: Sequence[str] = (),
     output: str = "running_count",
     partition_key: Sequence[str] = PARTITION_KEY,
     order: str = "offset",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
-    """Add the 1-based rank of each message by ``order`` within its partition.
+    """One row per message of ``log`` (copies collapse) with its 1-based rank by
+    ``order`` within its partition, and the narrow ``carry`` columns.
 
-    ``messages`` must hold one row per message.  Offsets have gaps, so this is
-    a rank and never an offset difference: offsets 5, 9, 4294967296 give 1, 2, 3.
+    Offsets have gaps, so this is a rank and never an offset difference:
+    offsets 5, 9, 4294967296 give 1, 2, 3.
     """
     keys = list(partition_key)
-    bucketed = messages.withColumn(BUCKET, offset_bucket(order, bucket_width))
+    messages = bucketed_messages(log, carry, keys, order, bucket_width)
+    return _ranked(messages, keys, order, output)
+
+
+def _ranked(bucketed: DataFrame, keys: list[str], order: str, output: str) -> DataFrame:
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(order)
     ranked = bucketed.withColumn("_rank_in_bucket", F.row_number().over(in_bucket))
-
-    earlier = (
-        Window.partitionBy(*keys).orderBy(BUCKET)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     bases = (
         bucketed.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-        .withColumn("_base", F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)))
+        .withColumn("_base", F.coalesce(F.sum("_bucket_rows").over(_earlier_buckets(keys)), F.lit(0)))
         .drop("_bucket_rows")
     )
     return (
@@ -75,32 +126,44 @@ def with_running_count(
     )
 
 
-def with_newest_before(
+def with_running_count(
     messages: DataFrame,
-    value: str = "timestamp",
-    output: str = "newest_before",
+    output: str = "running_count",
     partition_key: Sequence[str] = PARTITION_KEY,
     order: str = "offset",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
-    """Add the greatest ``value`` among earlier messages (lower ``order``) of the partition.
+    """Add the running count to rows that are already one per message.
 
-    NULL for the first message of a partition.
+    For inputs with wide columns (payloads), which must not be collected into
+    bucket sets: ranks within (partition, bucket) windows, then adds the bucket
+    prefix.
     """
     keys = list(partition_key)
     bucketed = messages.withColumn(BUCKET, offset_bucket(order, bucket_width))
+    return _ranked(bucketed, keys, order, output)
+
+
+def newest_before(
+    log: DataFrame,
+    value: str = "timestamp",
+    output: str = "newest_before",
+    partition_key: Sequence[str] = PARTITION_KEY,
+    order: str = "offset",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """One row per message with ``value`` and the greatest ``value`` among the
+    earlier messages (lower ``order``) of its partition; NULL for the first."""
+    keys = list(partition_key)
+    messages = bucketed_messages(log, [value], keys, order, bucket_width)
     before_in_bucket = (
         Window.partitionBy(*keys, BUCKET).orderBy(order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    local = bucketed.withColumn("_local_max", F.max(value).over(before_in_bucket))
-    earlier_buckets = (
-        Window.partitionBy(*keys).orderBy(BUCKET)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    local = messages.withColumn("_local_max", F.max(value).over(before_in_bucket))
     prior = (
-        bucketed.groupBy(*keys, BUCKET).agg(F.max(value).alias("_bucket_max"))
-        .withColumn("_prior_max", F.max("_bucket_max").over(earlier_buckets))
+        messages.groupBy(*keys, BUCKET).agg(F.max(value).alias("_bucket_max"))
+        .withColumn("_prior_max", F.max("_bucket_max").over(_earlier_buckets(keys)))
         .drop("_bucket_max")
     )
     return (
@@ -111,7 +174,7 @@ def with_newest_before(
 
 
 def count_below(
-    messages: DataFrame,
+    log: DataFrame,
     probes: DataFrame,
     position: str,
     output: str = "messages_below",
@@ -119,53 +182,48 @@ def count_below(
     order: str = "offset",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
-    """For each probe row, count the partition's messages with ``order`` < ``position``.
-
-    ``messages`` holds one row per message (at least the partition key and
-    ``order``); ``probes`` holds the partition key and ``position`` and may
-    carry other columns, which are kept.  Probes and messages are unioned and
-    ranked together in offset buckets, so no probe is ever paired with the
-    messages of its partition.
+    """For each probe row, count its partition's messages with ``order`` < ``position``.
+
+    ``log`` holds log rows (copies collapse); ``probes`` holds the partition key
+    and ``position`` and may carry other columns, which are kept.  A probe is
+    never paired with individual messages: it is joined to its own bucket's
+    set of offsets (counting those below it), and the messages of all earlier
+    buckets come from a running sum over a table of one row per bucket, with
+    the probes sorted in among the buckets.
     """
     keys = list(partition_key)
+    sets = bucket_sets(log, [], keys, order, bucket_width).select(
+        *keys, BUCKET, F.transform("_items", lambda m: m[order]).alias("_offsets")
+    )
     probe_cols = [c for c in probes.columns if c not in keys]
-    tagged_probes = probes.select(
-        *keys,
-        F.col(position).alias("_pos"),
-        F.lit(0).alias("_is_msg"),
+    tagged = probes.withColumn(BUCKET, offset_bucket(position, bucket_width))
+    probe_rows = tagged.join(sets, [*keys, BUCKET], "left").select(
+        *keys, BUCKET,
         F.struct(*probe_cols).alias("_probe"),
+        F.coalesce(F.size(F.filter("_offsets", lambda o: o < F.col(position))), F.lit(0))
+        .alias("_local"),
+        F.lit(0).alias("_kind"),
+        F.lit(0).cast("long").alias("_n"),
     )
-    msg_rows = messages.select(
-        *keys,
-        F.col(order).alias("_pos"),
-        F.lit(1).alias("_is_msg"),
-        F.lit(None).cast(tagged_probes.schema["_probe"].dataType).alias("_probe"),
-    )
-    both = tagged_probes.unionByName(msg_rows).withColumn(
-        BUCKET, offset_bucket("_pos", bucket_width)
+    bucket_rows = sets.select(
+        *keys, BUCKET,
+        F.lit(None).cast(probe_rows.schema["_probe"].dataType).alias("_probe"),
+        F.lit(0).alias("_local"),
+        F.lit(1).alias("_kind"),
+        F.size("_offsets").cast("long").alias("_n"),
     )
-    # Probes sort ahead of a message at the same offset: that message is not below.
-    in_bucket = (
-        Window.partitionBy(*keys, BUCKET).orderBy("_pos", "_is_msg")
+    # Probes sort ahead of their own bucket's row: only earlier buckets are summed.
+    before = (
+        Window.partitionBy(*keys).orderBy(BUCKET, "_kind")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    local = both.withColumn(
-        "_local", F.coalesce(F.sum("_is_msg").over(in_bucket), F.lit(0))
-    ).filter(F.col("_is_msg") == 0)
-    earlier_buckets = (
-        Window.partitionBy(*keys).orderBy(BUCKET)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    bases = (
-        both.groupBy(*keys, BUCKET).agg(F.sum("_is_msg").alias("_n"))
-        .withColumn("_base", F.coalesce(F.sum("_n").over(earlier_buckets), F.lit(0)))
-        .drop("_n")
-    )
     return (
-        local.join(bases, [*keys, BUCKET])
+        probe_rows.unionByName(bucket_rows)
+        .withColumn("_earlier", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .filter(F.col("_kind") == 0)
         .select(
             *keys,
             *[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
-            (F.col("_base") + F.col("_local")).cast("long").alias(output),
+            (F.col("_earlier") + F.col("_local")).cast("long").alias(output),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_text, is_well_formed
 from logweave.operators.messages import distinct_messages
-from logweave.operators.ordering import DEFAULT_BUCKET_WIDTH, with_newest_before
+from logweave.operators.ordering import DEFAULT_BUCKET_WIDTH, newest_before
 from logweave.schema import LOG_COLUMNS, MESSAGE_KEY, PARTITION_KEY
 
 
@@ -78,8 +78,7 @@ def late_arrivals(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> D
     ``newest_before`` is the greatest timestamp at a lower offset; ties do not
     count.  Late messages are reported here and never dropped elsewhere.
     """
-    messages = distinct_messages(log, ["timestamp"])
-    with_prior = with_newest_before(messages, bucket_width=bucket_width)
+    with_prior = newest_before(log, bucket_width=bucket_width)
     return with_prior.filter(F.col("timestamp") < F.col("newest_before")).select(
         *MESSAGE_KEY,
         "timestamp",

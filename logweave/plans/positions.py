@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.operators import offsets
 from logweave.plans.common import INGEST_GROUP, INGEST_TOPIC, messages
 from logweave.session import use_utc
-from logweave.sources.log import read_table
+from logweave.sources.log import read_log, read_table
 
 
 def log_end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,8 +18,9 @@ def log_end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and partition, messages between the latest commit and the log end."""
+    use_utc(spark)
     commits = read_table(spark, tables_dir, "group_commits")
-    return offsets.consumer_lag(commits, messages(spark, tables_dir))
+    return offsets.consumer_lag(commits, read_log(spark, tables_dir))
 
 
 def resume_positions(

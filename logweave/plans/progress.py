@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.functions.text import decode_text
 from logweave.functions.time import timestamp_text as timestamp_text_expr
 from logweave.operators import decode, metrics
-from logweave.operators.ordering import DEFAULT_BUCKET_WIDTH, with_running_count
+from logweave.operators.ordering import DEFAULT_BUCKET_WIDTH, running_counts
 from logweave.operators.progress import (
     DEFAULT_START,
     metered_progress,
@@ -21,17 +21,25 @@ from logweave.operators.stages import EnrichmentClient, enrich
 from logweave.plans.common import METERED_TOPIC, messages
 from logweave.plans.records import write_lines
 from logweave.schema import MESSAGE_KEY
-from logweave.session import run_dir
+from logweave.session import run_dir, use_utc
+from logweave.sources.log import read_log
 
 PARTS = ["days", "hours", "minutes", "seconds"]
 
 
+def log(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
+    """The raw log rows (copies included) of some or all topics."""
+    use_utc(spark)
+    return read_log(spark, tables_dir, topics)
+
+
 def running_count(
     spark: SparkSession, tables_dir: str, bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:
     """Each message's 1-based rank by offset within its (topic, partition)."""
-    msgs = messages(spark, tables_dir)
-    return with_running_count(msgs, bucket_width=bucket_width).select(*MESSAGE_KEY, "running_count")
+    return running_counts(log(spark, tables_dir), bucket_width=bucket_width).select(
+        *MESSAGE_KEY, "running_count"
+    )
 
 
 def elapsed_parts(
@@ -48,8 +56,7 @@ def partition_progress(
 ) -> DataFrame:
     """For each message: how many its partition has delivered so far, and how
     long after ``start`` it arrived."""
-    msgs = messages(spark, tables_dir, ["timestamp"])
-    counted = with_running_count(msgs, bucket_width=bucket_width)
+    counted = running_counts(log(spark, tables_dir), ["timestamp"], bucket_width=bucket_width)
     return with_elapsed(counted, start).select(*MESSAGE_KEY, "running_count", *PARTS)
 
 
@@ -69,9 +76,18 @@ def metered_rows(
     client_factory: Callable[[], EnrichmentClient] | None = None,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
-    """The metered enrichment's progress rows over the whole topic, as one batch."""
-    msgs = messages(spark, tables_dir, ["headers", "value", "timestamp"], [topic])
-    counted = with_running_count(msgs, bucket_width=bucket_width)
+    """The metered enrichment's progress rows over the whole topic, as one batch.
+
+    Counts come from the narrow offset path; the payload columns are
+    deduplicated on the message key and joined to them, so wide rows are
+    shuffled once.
+    """
+    topic_log = log(spark, tables_dir, [topic])
+    counts = running_counts(topic_log, bucket_width=bucket_width)
+    payloads = topic_log.select(*MESSAGE_KEY, "headers", "value", "timestamp").dropDuplicates(
+        MESSAGE_KEY
+    )
+    counted = payloads.join(counts, MESSAGE_KEY)
     records = decode.decode_value_only(counted, on_null, keep=["timestamp", "running_count"])
     return metered_progress(records, start, "timestamp", reversed_elapsed, client_factory)
 

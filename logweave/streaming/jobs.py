@@ -131,6 +131,7 @@ class MeteredEnrichment:
             counts["callback"] = received
         sinks.record_sink_counts(spark, counts, f"{self.run}/sink_counts", batch_id)
         self.progress.write(new_progress, batch_id)
+        fresh.unpersist()
 
 
 def start_metered_enrichment(
@@ -184,6 +185,7 @@ class StagedIngest:
         status = deliver(payloads, client_factory=self.client_factory)
         sinks.write_batch(status, f"{self.run}/status", batch_id)
         self.progress.write(new_progress, batch_id)
+        fresh.unpersist()
 
 
 # ---------------------------------------------------------------- archive and counts
@@ -203,6 +205,7 @@ class RawArchive:
         fresh, new_progress = advance(batch, batch_id, self.progress, LOG_COLUMNS, count=False)
         sinks.write_batch(fresh.select(*LOG_COLUMNS), f"{self.run}/archive", batch_id)
         self.progress.write(new_progress, batch_id)
+        fresh.unpersist()
 
 
 @dataclass
@@ -224,6 +227,7 @@ class RunningCounts:
             fresh.select(*MESSAGE_KEY, "running_count"), f"{self.run}/counts", batch_id
         )
         self.progress.write(new_progress, batch_id)
+        fresh.unpersist()
 
 
 def gauge(spark: SparkSession, run: str) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.operators.joins import broadcast_if_small
 from logweave.operators.ordering import DEFAULT_BUCKET_WIDTH, with_running_count
 from logweave.schema import MESSAGE_KEY, PARTITION_KEY
 
@@ -72,12 +71,14 @@ def advance(
 
     Returns ``(fresh, new_progress)``: ``fresh`` holds one row per message not
     seen before, with ``columns`` and (when ``count``) its ``running_count``;
-    ``new_progress`` is the table to store for this batch.  Both are lazy; the
-    caller persists ``fresh`` if it writes it more than once.
+    ``new_progress`` is the table to store for this batch.  ``fresh`` is
+    persisted (both results read it); call ``fresh.unpersist()`` when done.
     """
     spark = batch.sparkSession
     before = progress.before(spark, batch_id)
-    known = broadcast_if_small(before)
+    # One row per topic partition: bounded by the topics' configuration, not by
+    # the data, so it is always broadcast and the batch is never shuffled for it.
+    known = F.broadcast(before)
     cols = MESSAGE_KEY + [c for c in columns if c not in MESSAGE_KEY]
     fresh = (
         batch.select(*cols).distinct()
@@ -89,7 +90,7 @@ def advance(
             "running_count",
             (F.coalesce(F.col("records_seen"), F.lit(0)) + F.col("_batch_rank")).cast("long"),
         ).drop("_batch_rank")
-    fresh = fresh.drop("records_seen", "high_offset")
+    fresh = fresh.drop("records_seen", "high_offset").persist()
     added = fresh.groupBy(*PARTITION_KEY).agg(
         F.count(F.lit(1)).alias("_added"), F.max("offset").alias("_high")
     )

@@ -8,7 +8,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from logweave.operators.offsets import commit_regressions, consumer_lag
-from logweave.operators.ordering import count_below, with_newest_before, with_running_count
+from logweave.operators.ordering import (
+    count_below,
+    newest_before,
+    running_counts,
+    with_running_count,
+)
 from logweave.plans import progress
 from tests.helpers import duck_rows, rows
 
@@ -20,6 +25,10 @@ def test_gaps_give_ranks(spark):
                                "topic string, partition int, offset long")
     got = {r.offset: r.running_count for r in with_running_count(df, bucket_width=4).collect()}
     assert got == {5: 1, 9: 2, 4294967296: 3, 7: 1}
+    copies = df.unionByName(df.filter("offset = 9"))
+    out = running_counts(copies, bucket_width=4)
+    assert sorted((r.offset, r.running_count) for r in out.collect()) == [
+        (5, 1), (7, 1), (9, 2), (4294967296, 3)]
 
 
 def test_small_buckets_match_sql(spark, odd_tables):
@@ -39,18 +48,22 @@ def test_running_count_property(spark, offsets, width):
                                "topic string, partition int, offset long")
     got = {(r.partition, r.offset): r.running_count
            for r in with_running_count(df, bucket_width=width).collect()}
+    with_copies = df.unionByName(df.limit(5))
+    got_sets = {(r.partition, r.offset): r.running_count
+                for r in running_counts(with_copies, bucket_width=width).collect()}
     want = {}
     for p in {p for p, _ in offsets}:
         for i, o in enumerate(sorted(o for q, o in offsets if q == p), start=1):
             want[(p, o)] = i
     assert got == want
+    assert got_sets == want
 
 
 def test_newest_before_across_buckets(spark):
     ts = [dt.datetime(2024, 1, 1, 0, 0, s, tzinfo=UTC) for s in (10, 5, 30, 20, 25, 40)]
     data = [("t", 0, off, t) for off, t in zip([1, 2, 3, 10, 11, 12], ts)]
     df = spark.createDataFrame(data, "topic string, partition int, offset long, timestamp timestamp")
-    got = {r.offset: r.newest_before for r in with_newest_before(df, bucket_width=2).collect()}
+    got = {r.offset: r.newest_before for r in newest_before(df, bucket_width=2).collect()}
     assert got[1] is None
     assert got[2].second == 10
     assert got[10].second == 30 and got[11].second == 30 and got[12].second == 30
@@ -62,9 +75,12 @@ def test_count_below_puts_probe_before_equal_offset(spark):
     probes = spark.createDataFrame([("t", 0, "g1", 3), ("t", 0, "g2", 0), ("t", 0, "g3", 200),
                                     ("t", 1, "g4", 5)],
                                    "topic string, partition int, group_id string, committed_offset long")
-    out = count_below(msgs, probes, "committed_offset", bucket_width=2)
-    got = {r.group_id: r.messages_below for r in out.collect()}
-    assert got == {"g1": 2, "g2": 0, "g3": 5, "g4": 0}
+    for width in (1, 2, 64, 1 << 16):
+        out = count_below(msgs.unionByName(msgs.limit(2)), probes, "committed_offset",
+                          bucket_width=width)
+        got = {r.group_id: r.messages_below for r in out.collect()}
+        assert got == {"g1": 2, "g2": 0, "g3": 5, "g4": 0}, width
+        assert out.columns == ["topic", "partition", "group_id", "committed_offset", "messages_below"]
 
 
 def test_consumer_lag_counts_messages_not_offsets(spark):

@@ -179,6 +179,18 @@ def running_count_stream(spark: SparkSession, tables_dir: str, run: str | None =
     return sinks.read_batches(spark, f"{run}/counts")
 
 
+def records_gauge_stream(
+    spark: SparkSession, tables_dir: str, run: str | None = None
+) -> DataFrame:
+    """Records seen per partition, updated by every micro-batch of a counting stream."""
+    run = run or run_dir(spark, "records_gauge_stream")
+    jobs.run_stream(
+        lambda: log_stream(spark, tables_dir), jobs.RunningCounts(run), run,
+        _settings("records_gauge_stream"),
+    )
+    return jobs.gauge(spark, run)
+
+
 def topic_scan(
     spark: SparkSession, tables_dir: str, topic: str = METERED_TOPIC,
     bootstrap_servers: str | None = None, streaming: bool = False,

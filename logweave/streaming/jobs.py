@@ -48,14 +48,21 @@ class StreamSettings:
     query_name: str | None = None
 
 
+RECORDS_METRIC = "records"
+
+
 def _start(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
     run: str,
     settings: StreamSettings,
 ) -> StreamingQuery:
+    # Rows read per micro-batch, published in the query's progress reports
+    # (``lastProgress["observedMetrics"]``).  A rerun batch reports again; the
+    # durable totals are the progress and sink-count tables.
+    observed = stream.observe(RECORDS_METRIC, F.count(F.lit(1)).alias(RECORDS_METRIC))
     writer = (
-        stream.writeStream.foreachBatch(handler)
+        observed.writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{run}/checkpoint")
         .outputMode("append")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.joins import broadcast_if_small
-from logweave.operators.ordering import count_below
+from logweave.operators.ordering import DEFAULT_BUCKET_WIDTH, bucket_sets, count_below
 from logweave.schema import PARTITION_KEY
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
@@ -32,10 +32,30 @@ def partition_extent(messages: DataFrame) -> DataFrame:
     )
 
 
-def log_end_offsets(partitions: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every listed partition with its message count, offsets and unused offsets."""
+def log_extent(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """``partition_extent`` of raw log rows (copies count once), from the same
+    offset-bucket sets the ordering operators build, so a job that also ranks
+    or counts below offsets shuffles the log only once."""
+    sets = bucket_sets(log, [], PARTITION_KEY, "offset", bucket_width)
+    offsets = F.transform("_items", lambda m: m["offset"])
+    per_bucket = sets.select(
+        *PARTITION_KEY, F.size("_items").alias("_n"),
+        F.array_min(offsets).alias("_lo"), F.array_max(offsets).alias("_hi"),
+    )
+    return per_bucket.groupBy(*PARTITION_KEY).agg(
+        F.sum("_n").cast("long").alias("messages"),
+        F.min("_lo").alias("earliest_offset"),
+        (F.max("_hi") + 1).alias("end_offset"),
+    )
+
+
+def log_end_offsets(partitions: DataFrame, log: DataFrame) -> DataFrame:
+    """Every listed partition with its message count, offsets and unused offsets.
+
+    ``log`` holds log rows; copies count once.
+    """
     listed = partitions.select(*PARTITION_KEY).distinct()
-    extent = partition_extent(messages)
+    extent = log_extent(log)
     return (
         listed.join(extent, PARTITION_KEY, "left")
         .select(
@@ -70,8 +90,7 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     ``log`` holds log rows; copies count once.
     """
     latest = latest_commits(commits)
-    messages = log.select(*PARTITION_KEY, "offset").distinct()
-    extent = partition_extent(messages).select(*PARTITION_KEY, "messages", "end_offset")
+    extent = log_extent(log).select(*PARTITION_KEY, "messages", "end_offset")
     below = count_below(log, latest, position="committed_offset")
     return (
         below.join(extent, PARTITION_KEY, "left")

@@ -12,8 +12,9 @@ from logweave.sources.log import read_log, read_table
 
 def log_end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed partition: messages, earliest and end offset, unused offsets."""
+    use_utc(spark)
     partitions = read_table(spark, tables_dir, "topic_partitions")
-    return offsets.log_end_offsets(partitions, messages(spark, tables_dir))
+    return offsets.log_end_offsets(partitions, read_log(spark, tables_dir))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

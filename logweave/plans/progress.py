@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_text
 from logweave.functions.time import timestamp_text as timestamp_text_expr
@@ -92,19 +93,34 @@ def metered_rows(
     return metered_progress(records, start, "timestamp", reversed_elapsed, client_factory)
 
 
-def progress_lines(
+def progress_line_rows(
     spark: SparkSession, tables_dir: str, reversed_elapsed: bool = False
 ) -> DataFrame:
-    """The progress line of every metered message, as its print sink writes it."""
+    """The progress line of every metered message."""
     return metered_rows(spark, tables_dir, reversed_elapsed=reversed_elapsed).select(
         "partition", "offset", "line"
     )
 
 
+def progress_lines(
+    spark: SparkSession, tables_dir: str, reversed_elapsed: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The progress line of every metered message, written to a text folder as
+    the print sink writes it; returns the lines with their positions."""
+    out = out_dir or run_dir(spark, "progress_lines")
+    progress_line_rows(spark, tables_dir, reversed_elapsed).write.mode("overwrite").parquet(
+        f"{out}/rows"
+    )
+    written = spark.read.parquet(f"{out}/rows")
+    write_lines(written, f"{out}/print")
+    return written
+
+
 def reference_progress_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Progress lines with elapsed time measured from the message back to the start,
     which prints zero or negative parts."""
-    return progress_lines(spark, tables_dir, reversed_elapsed=True)
+    return progress_line_rows(spark, tables_dir, reversed_elapsed=True)
 
 
 def api_enrich(
@@ -135,8 +151,14 @@ def metered_enrichment_backfill(
 
 
 def record_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages per topic, a durable total beside the job's records metric."""
-    return metrics.record_counter(messages(spark, tables_dir))
+    """Messages per topic, a durable total beside the job's records metric.
+
+    The total is also published as the observed metric ``records`` of the
+    query that runs it (visible to query listeners); counting distinct
+    messages, a rerun publishes the same number instead of adding to it.
+    """
+    counts = metrics.record_counter(messages(spark, tables_dir))
+    return counts.observe("records", F.sum("records").alias("records"))
 
 
 def records_gauge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,6 +47,21 @@ def log_stream(
     )
 
 
+def source_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    topics: Sequence[str] | None,
+    max_files_per_trigger: int | None = None,
+    kafka: dict[str, str] | None = None,
+) -> DataFrame:
+    """The job's input: Kafka when ``kafka`` options are given (see
+    ``sources.kafka``), else the Parquet replay in ``tables_dir``."""
+    if kafka:
+        use_utc(spark)
+        return read_kafka(spark, kafka, streaming=True)
+    return log_stream(spark, tables_dir, topics, max_files_per_trigger)
+
+
 def _settings(name: str, **overrides) -> jobs.StreamSettings:
     base = {"available_now": True, "query_name": None, "restart_delay_seconds": 0.0}
     base.update(overrides)
@@ -64,15 +79,20 @@ def run_metered_enrichment(
     reversed_elapsed: bool = False,
     max_files_per_trigger: int | None = None,
     restart_delay_seconds: float = 5.0,
+    kafka: dict[str, str] | None = None,
 ) -> str:
-    """Run the metered enrichment stream to the end of the folder; return its run folder."""
+    """Run the metered enrichment stream to the end of its input; return its run folder.
+
+    ``kafka`` takes the options of ``sources.kafka.kafka_options`` to read a
+    live topic instead of the replay folder.
+    """
     run = run or run_dir(spark, "metered_enrichment")
     job = jobs.MeteredEnrichment(
         run, on_null=on_null, client_factory=client_factory, record_sink=record_sink,
         reversed_elapsed=reversed_elapsed,
     )
     jobs.run_stream(
-        lambda: log_stream(spark, tables_dir, [topic], max_files_per_trigger), job, run,
+        lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka), job, run,
         _settings("metered_enrichment", restart_delay_seconds=restart_delay_seconds),
     )
     return run
@@ -120,12 +140,18 @@ def run_staged_ingest(
     client_factory: Callable[[], DeliveryClient] = AcknowledgingClient,
     max_files_per_trigger: int | None = None,
     restart_delay_seconds: float = 30.0,
+    kafka: dict[str, str] | None = None,
 ) -> str:
-    """Run the staged ingest stream to the end of the folder; return its run folder."""
+    """Run the staged ingest stream to the end of its input; return its run folder.
+
+    ``kafka`` takes the options of ``sources.kafka.group_scan_options`` (group
+    ``my-group`` over SASL_PLAINTEXT / PLAIN with the caller's credentials) to
+    read the live topic instead of the replay folder.
+    """
     run = run or run_dir(spark, "staged_ingest")
     job = jobs.StagedIngest(run, on_null=on_null, tasks=tasks, client_factory=client_factory)
     jobs.run_stream(
-        lambda: log_stream(spark, tables_dir, [topic], max_files_per_trigger), job, run,
+        lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka), job, run,
         _settings("staged_ingest", restart_delay_seconds=restart_delay_seconds),
     )
     return run
@@ -134,7 +160,7 @@ def run_staged_ingest(
 def staged_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ingest topic: save each record, transform and deliver its payload,
     and report one delivery status per message."""
-    run = run_staged_ingest(spark, tables_dir, restart_delay_seconds=0.0)
+    run = run_staged_ingest(spark, tables_dir)
     return sinks.read_batches(spark, f"{run}/status").select(
         "partition", "offset", "value", "status"
     )
@@ -212,16 +238,20 @@ def group_scan(
     spark: SparkSession, tables_dir: str, topic: str = INGEST_TOPIC, group_id: str = INGEST_GROUP,
     bootstrap_servers: str | None = None, username: str = "", password: str = "",
     extra: dict[str, str] | None = None, streaming: bool = False,
+    starting_offsets: str = "earliest",
 ) -> DataFrame:
     """The ingest topic read as an authenticated consumer group from the earliest offsets.
 
     With ``bootstrap_servers`` it reads Kafka over SASL_PLAINTEXT / PLAIN with
     the caller's credentials; otherwise the Parquet replay in ``tables_dir``.
+    ``starting_offsets`` may be the JSON of ``plans.positions.resume_starting_offsets``
+    to resume where a stopped group left off.
     """
     use_utc(spark)
     if bootstrap_servers:
         options = group_scan_options(
-            bootstrap_servers, topic, group_id, username, password, extra=extra
+            bootstrap_servers, topic, group_id, username, password,
+            starting_offsets=starting_offsets, extra=extra,
         )
         return read_kafka(spark, options, streaming)
     if streaming:

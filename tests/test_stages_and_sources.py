@@ -100,3 +100,27 @@ def test_resume_positions_as_starting_offsets(spark, small_tables):
 def test_scans_return_only_their_topic(spark, small_tables, topic):
     df = streams.topic_scan(spark, small_tables, topic=topic)
     assert {r.topic for r in df.select("topic").distinct().collect()} == {topic}
+
+
+def test_stream_jobs_read_kafka_when_given_options(spark, small_tables):
+    # made-up broker address for the test; no connector is installed, so the
+    # read must fail at the Kafka source, showing that path is taken
+    opts = kafka_options("broker.invalid:9092", "test-topic")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        streams.source_stream(spark, small_tables, ["test-topic"], kafka=opts)
+
+
+def test_group_scan_passes_resume_positions():
+    spec = '{"input-topic": {"0": 42, "1": -2}}'
+    # made-up credentials for the test
+    opts = group_scan_options("b:9092", "input-topic", "my-group", "u", "p", starting_offsets=spec)
+    assert opts["startingOffsets"] == spec
+
+
+def test_record_counter_publishes_a_metric(spark, small_tables):
+    from logweave.plans import progress
+
+    df = progress.record_counter(spark, small_tables)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "CollectMetrics" in plan and "records" in plan
+    assert df.count() == 3

@@ -15,31 +15,29 @@ def partition_skew(log: DataFrame) -> DataFrame:
     """Per partition: messages, keyed messages, distinct keys and the busiest key.
 
     Keys compare as bytes; NULL is not a key.  Counting is two-level: messages
-    per (partition, key) first, aggregated before the shuffle so that a key
-    holding a third of the log sends one row per map task; then one row per
-    partition.  The busiest key is the greatest count, ties to the smallest bytes.
+    per (partition, key), NULL key included as its own group, aggregated before
+    the shuffle so that a key holding a third of the log sends one row per map
+    task; then one row per partition from those counts.  The busiest key is the
+    greatest count, ties to the smallest bytes.
     """
     messages = distinct_messages(log, ["key"])
-    totals = messages.groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("messages"))
-    per_key = (
-        messages.filter(F.col("key").isNotNull())
-        .groupBy(*PARTITION_KEY, "key")
-        .agg(F.count(F.lit(1)).alias("n"))
+    per_key = messages.groupBy(*PARTITION_KEY, "key").agg(F.count(F.lit(1)).alias("n"))
+    keyed = F.col("key").isNotNull()
+    stats = per_key.groupBy(*PARTITION_KEY).agg(
+        F.sum("n").alias("messages"),
+        F.sum(F.when(keyed, F.col("n")).otherwise(F.lit(0))).alias("keyed"),
+        F.count("key").alias("distinct_keys"),
+        F.min(F.when(keyed, F.struct((-F.col("n")).alias("neg_n"), F.col("key")))).alias("_top"),
     )
-    keyed = per_key.groupBy(*PARTITION_KEY).agg(
-        F.sum("n").alias("keyed"),
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("key"))).alias("_top"),
-    )
-    return totals.join(keyed, PARTITION_KEY, "left").select(
+    top_messages = F.coalesce(-F.col("_top.neg_n"), F.lit(0)).cast("long")
+    return stats.select(
         *PARTITION_KEY,
-        "messages",
-        F.coalesce("keyed", F.lit(0)).cast("long").alias("keyed"),
-        F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys"),
+        F.col("messages").cast("long").alias("messages"),
+        F.col("keyed").cast("long").alias("keyed"),
+        F.col("distinct_keys").cast("long").alias("distinct_keys"),
         F.col("_top.key").alias("top_key"),
-        F.coalesce(-F.col("_top.neg_n"), F.lit(0)).cast("long").alias("top_messages"),
-        (F.coalesce(-F.col("_top.neg_n"), F.lit(0)) / F.col("messages"))
-        .cast("double").alias("top_share"),
+        top_messages.alias("top_messages"),
+        (top_messages / F.col("messages")).cast("double").alias("top_share"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.functions.text import decode_text
 from logweave.operators.joins import broadcast_if_small
 from logweave.schema import MESSAGE_KEY, PARTITION_KEY
 
@@ -30,21 +31,29 @@ def latest_saves(saved: DataFrame) -> DataFrame:
     return _one_per_message(saved, F.col("saved_at").desc(), F.col("save_id").desc())
 
 
-def save_reconcile(records: DataFrame, saved: DataFrame) -> DataFrame:
+def save_reconcile(log: DataFrame, saved: DataFrame) -> DataFrame:
     """Issues between saved rows and the log, one row per message with an issue.
 
-    ``records`` holds one row per log message with decoded ``key`` and
-    ``value``.  Within each saved partition's range (offsets up to its greatest
-    saved offset): ``missing`` = a message with no saved row, ``orphan`` = a
-    saved offset with no message, ``mismatch`` = some saved row whose key or
-    value differs from the log's text (NULL equals only NULL).
+    ``log`` holds raw log rows.  Within each saved partition's range (offsets
+    up to its greatest saved offset): ``missing`` = a message with no saved
+    row, ``orphan`` = a saved offset with no message, ``mismatch`` = some saved
+    row whose key or value differs from the log's decoded text (NULL equals
+    only NULL).  The range filter (one row per saved partition, broadcast)
+    runs on the raw rows, so only messages in range are deduplicated and
+    decoded.
     """
     ranges = saved.groupBy(*PARTITION_KEY).agg(F.max("offset").alias("_max_saved"))
-    window = (
-        records.join(broadcast_if_small(ranges), PARTITION_KEY)
+    in_range = (
+        log.join(broadcast_if_small(ranges), PARTITION_KEY)
         .filter(F.col("offset") <= F.col("_max_saved"))
-        .select(*MESSAGE_KEY, F.col("key").alias("_log_key"), F.col("value").alias("_log_value"),
-                F.lit(True).alias("_in_log"))
+        .select(*MESSAGE_KEY, "key", "value")
+        .distinct()
+    )
+    window = in_range.select(
+        *MESSAGE_KEY,
+        decode_text("key").alias("_log_key"),
+        decode_text("value").alias("_log_value"),
+        F.lit(True).alias("_in_log"),
     )
     saves = saved.select(*MESSAGE_KEY, F.col("key").alias("_s_key"),
                          F.col("value").alias("_s_value"), F.lit(True).alias("_in_saved"))

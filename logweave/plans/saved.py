@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweave.functions.text import decode_text
 from logweave.operators import saved as saved_ops
-from logweave.plans.common import INGEST_TOPIC
-from logweave.plans.records import decoded_keyed
+from logweave.plans.common import INGEST_TOPIC, messages
 from logweave.schema import MESSAGE_KEY
 from logweave.session import run_dir, use_utc
-from logweave.sources.log import read_table
+from logweave.sources.log import read_log, read_table
 
 
 def saved_dedupe(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,10 +23,9 @@ def saved_dedupe(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def save_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages missing from the saved table, orphaned saves and differing text."""
+    use_utc(spark)
     saved = read_table(spark, tables_dir, "saved_records")
-    records = decoded_keyed(spark, tables_dir, topic=None)
-    scoped = records.join(saved.select("topic").distinct(), "topic", "left_semi")
-    return saved_ops.save_reconcile(scoped, saved)
+    return saved_ops.save_reconcile(read_log(spark, tables_dir), saved)
 
 
 def save_stage_upsert(
@@ -38,7 +37,10 @@ def save_stage_upsert(
     never overwritten in place); merging again gives the same table.
     """
     out = out_dir or run_dir(spark, "save_stage_upsert")
-    records = decoded_keyed(spark, tables_dir, topic).select(*MESSAGE_KEY, "key", "value")
+    msgs = messages(spark, tables_dir, ["key", "value"], [topic])
+    records = msgs.select(
+        *MESSAGE_KEY, decode_text("key").alias("key"), decode_text("value").alias("value")
+    )
     merged = saved_ops.save_stage_upsert(records, read_table(spark, tables_dir, "saved_records"))
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

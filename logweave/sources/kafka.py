@@ -35,11 +35,13 @@ def kafka_options(
     topic: str,
     starting_offsets: str = "earliest",
     extra: Mapping[str, str] | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Options of an unauthenticated scan of every partition of one topic.
 
     Client properties in ``extra`` are passed through with the ``kafka.``
-    prefix; the named arguments win over them.
+    prefix; the named arguments win over them.  ``max_offsets_per_trigger``
+    bounds a micro-batch, and with it the rows a batch handler persists.
     """
     opts: dict[str, str] = {}
     for k, v in (extra or {}).items():
@@ -53,6 +55,8 @@ def kafka_options(
             "failOnDataLoss": "false",
         }
     )
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     return opts
 
 
@@ -66,6 +70,7 @@ def group_scan_options(
     mechanism: str = "PLAIN",
     starting_offsets: str = "earliest",
     extra: Mapping[str, str] | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Options of an authenticated consumer-group scan.
 
@@ -73,7 +78,7 @@ def group_scan_options(
     before (Spark keeps its own positions in the query checkpoint).  The
     credentials are escaped into the login string; never log the result.
     """
-    opts = kafka_options(bootstrap_servers, topic, starting_offsets, extra)
+    opts = kafka_options(bootstrap_servers, topic, starting_offsets, extra, max_offsets_per_trigger)
     opts.update(
         {
             "kafka.group.id": group_id,

@@ -100,3 +100,26 @@ def repeated_messages(log: DataFrame) -> DataFrame:
         .filter(F.col("copies") > 1)
         .select(*MESSAGE_KEY, F.col("copies").cast("long"), (F.col("_variants") > 1).alias("differing"))
     )
+
+
+def partition_throughput(log: DataFrame) -> DataFrame:
+    """Per partition and UTC hour of the message timestamp: messages, keyed
+    messages, tombstones and payload bytes.
+
+    The per-message facts are computed on the raw rows, so the deduplicating
+    shuffle carries a few numbers per message instead of the payload; the
+    hourly counts are then aggregated before a second, small shuffle.
+    """
+    facts = log.select(
+        *MESSAGE_KEY,
+        F.date_trunc("hour", "timestamp").alias("hour"),
+        F.col("key").isNotNull().alias("_keyed"),
+        F.col("value").isNull().alias("_tombstone"),
+        F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("_bytes"),
+    ).distinct()
+    return facts.groupBy(*PARTITION_KEY, "hour").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.col("_keyed").cast("long")).alias("keyed"),
+        F.sum(F.col("_tombstone").cast("long")).alias("tombstones"),
+        F.sum("_bytes").alias("value_bytes"),
+    )

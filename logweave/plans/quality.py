@@ -41,6 +41,13 @@ def repeated_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_messages(read_log(spark, tables_dir))
 
 
+def partition_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, keyed messages, tombstones and payload bytes per partition and
+    hour, to size consumers and spot bursts."""
+    use_utc(spark)
+    return quality.partition_throughput(read_log(spark, tables_dir))
+
+
 def compacted_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest value per key of compacted partitions, tombstones removing keys."""
     use_utc(spark)
@@ -90,3 +97,16 @@ WITH v AS (SELECT topic, "partition", "offset", count(*) AS c FROM topic_log
 SELECT topic, "partition", "offset", CAST(sum(c) AS BIGINT) AS copies, count(*) > 1 AS differing
 FROM v GROUP BY topic, "partition", "offset" HAVING sum(c) > 1
 """
+
+PARTITION_THROUGHPUT_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset",
+                  date_trunc('hour', "timestamp") AS hour,
+                  "key" IS NOT NULL AS keyed, "value" IS NULL AS tombstone,
+                  coalesce(octet_length("value"), 0) AS bytes
+           FROM topic_log)
+SELECT topic, "partition", hour, count(*) AS messages,
+       CAST(sum(CAST(keyed AS BIGINT)) AS BIGINT) AS keyed,
+       CAST(sum(CAST(tombstone AS BIGINT)) AS BIGINT) AS tombstones,
+       CAST(sum(bytes) AS BIGINT) AS value_bytes
+FROM m GROUP BY topic, "partition", hour
+"""

@@ -6,15 +6,15 @@ A job is a ``foreachBatch`` handler plus a folder layout below one run folder:
     <run>/progress/batch=N    per-partition progress after batch N
     <run>/<output>/batch=N    the job's outputs of batch N
 
-``start_*`` functions start the query; ``run_*`` wait for it under the
-restart policy.  The same handler code runs when a batch backfill calls it on
-a static DataFrame with batch id 0.
+``run_stream`` starts the query and waits for it under the restart policy.
+The same handler code runs when a batch backfill calls it on a static
+DataFrame with batch id 0.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,7 @@ from logweave.operators.stages import (
     DeliveryClient,
     EnrichmentClient,
     deliver,
+    spread,
 )
 from logweave.schema import LOG_COLUMNS, MESSAGE_KEY
 from logweave.streaming import sinks
@@ -141,12 +142,6 @@ class MeteredEnrichment:
         fresh.unpersist()
 
 
-def start_metered_enrichment(
-    stream: DataFrame, job: MeteredEnrichment, settings: StreamSettings
-) -> StreamingQuery:
-    return _start(stream, job, job.run, settings)
-
-
 # ---------------------------------------------------------------- staged ingest
 
 
@@ -176,7 +171,7 @@ class StagedIngest:
             batch, batch_id, self.progress, ["headers", "key", "value"], count=False,
             bucket_width=self.bucket_width,
         )
-        records = decode.decode_keyed(fresh, self.on_null, keep=["topic"]).repartition(self.tasks)
+        records = spread(decode.decode_keyed(fresh, self.on_null, keep=["topic"]), self.tasks)
         sinks.write_batch(records, f"{self.run}/saved", batch_id)
         saved = spark.read.parquet(sinks.batch_path(f"{self.run}/saved", batch_id))
         audit = with_record_text(saved).select(
@@ -248,9 +243,3 @@ def gauge(spark: SparkSession, run: str) -> DataFrame:
     if last is None:
         return versions.select("topic", "partition", "records_seen").limit(0)
     return versions.filter(F.col("batch") == last).select("topic", "partition", "records_seen")
-
-
-def select_topics(stream: DataFrame, topics: Sequence[str] | None) -> DataFrame:
-    if topics is None:
-        return stream
-    return stream.filter(F.col("topic").isin(list(topics)))

@@ -15,6 +15,7 @@ from tests.helpers import log_frame
 UTC = dt.timezone.utc
 
 
+# Made-up byte strings for the test, several deliberately malformed UTF-8.
 @pytest.mark.parametrize(
     "raw, text",
     [
@@ -44,6 +45,7 @@ def test_decode_keeps_null(spark):
 
 
 def test_header_text_cases(spark):
+    # made-up headers for the test; the last value is deliberately malformed
     df = log_frame(
         spark,
         [

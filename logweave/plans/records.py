@@ -95,9 +95,10 @@ def audit_lines(spark: SparkSession, tables_dir: str, topic: str = INGEST_TOPIC)
 def decode_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every message of every topic and write the records as a table.
 
-    A rerun overwrites the table, so it never holds a message twice.
+    A rerun overwrites the table, so it never holds a message twice.  The
+    table is laid out by topic, so readers of one topic prune the rest.
     """
     out = run_dir(spark, "decode_backfill")
     records = decoded_keyed(spark, tables_dir, None).select("topic", *RECORD_COLUMNS)
-    records.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    records.write.mode("overwrite").partitionBy("topic").parquet(out)
+    return spark.read.parquet(out).select("topic", *RECORD_COLUMNS)

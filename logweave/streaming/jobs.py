@@ -195,7 +195,11 @@ class StagedIngest:
 
 @dataclass
 class RawArchive:
-    """Per batch: append the batch's new messages, all eight columns unchanged."""
+    """Per batch: append the batch's new messages, all eight columns unchanged.
+
+    The archive is laid out by topic, so a replay of one topic reads only its
+    folders.
+    """
 
     run: str
 
@@ -205,7 +209,9 @@ class RawArchive:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh, new_progress = advance(batch, batch_id, self.progress, LOG_COLUMNS, count=False)
-        sinks.write_batch(fresh.select(*LOG_COLUMNS), f"{self.run}/archive", batch_id)
+        sinks.write_batch(
+            fresh.select(*LOG_COLUMNS), f"{self.run}/archive", batch_id, partition_by=("topic",)
+        )
         self.progress.write(new_progress, batch_id)
         fresh.unpersist()
 

@@ -28,9 +28,19 @@ def batch_path(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch into its own folder, replacing it if the batch reruns."""
-    df.write.mode("overwrite").format(fmt).save(batch_path(folder, batch_id))
+def write_batch(
+    df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Write one micro-batch into its own folder, replacing it if the batch reruns.
+
+    ``partition_by`` lays the batch out in sub-folders (for example by topic)
+    so that later reads of one value prune the others.
+    """
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(batch_path(folder, batch_id))
 
 
 def read_batches(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -235,3 +236,57 @@ def test_metered_backfill_rows(spark, odd_tables, log):
             assert g.line.startswith(f"Count : {n} StartTime : 2024-01-01T00:00, EndTime: ")
 
 
+
+
+def test_decode_backfill_all_topics(spark, odd_tables, log):
+    df = records.decode_backfill(spark, odd_tables)
+    assert df.columns == ["topic", "headers", "key", "value", "partition", "offset"]
+    got = {(r.topic, r.partition, r.offset): (r.key, r.value) for r in df.collect()}
+    assert got == {(r.topic, r.partition, r.offset): (_text(r.key), _text(r.value))
+                   for r in log.itertuples()}
+
+
+def test_staged_ingest_backfill(spark, odd_tables, log, tmp_path):
+    from logweave.plans import streams
+
+    run = str(tmp_path / "ingest")
+    df = streams.staged_ingest_backfill(spark, odd_tables, run=run)
+    part = log[log.topic == "input-topic"]
+    got = {(r.partition, r.offset): (r.value, r.status) for r in df.collect()}
+    assert got == {(r.partition, r.offset): (_text(r.value), "delivered") for r in part.itertuples()}
+    saved_rows = spark.read.parquet(f"{run}/saved").collect()
+    assert {(r.topic, r.partition, r.offset): (r.key, r.value) for r in saved_rows} == {
+        (r.topic, r.partition, r.offset): (_text(r.key), _text(r.value)) for r in part.itertuples()
+    }
+    assert len(saved_rows) == len(part)
+    # Nothing is escaped, so a payload with line breaks spans several text lines.
+    physical = 0
+    for r in part.itertuples():
+        v = _text(r.value) or "null"
+        rec = _record(r.headers, _text(r.key), _text(r.value), r.partition, r.offset)
+        for line in (f"Saving to database: {rec}.", f"Transformation: {v}.", f"REST call: {v}."):
+            physical += len(re.split(r"\r\n|\r|\n", line))
+    assert spark.read.text(f"{run}/audit").count() == physical
+    again = streams.staged_ingest_backfill(spark, odd_tables, run=run)
+    assert again.count() == len(part)
+
+
+def test_rest_delivery_values(spark, odd_tables, log, tmp_path):
+    df = delivery.rest_delivery(spark, odd_tables, out_dir=str(tmp_path / "d"))
+    part = log[log.topic == "input-topic"]
+    got = {(r.partition, r.offset): (r.idempotency_key, r.value) for r in df.collect()}
+    assert got == {(r.partition, r.offset): (f"input-topic:{r.partition}:{r.offset}", _text(r.value))
+                   for r in part.itertuples()}
+
+
+def test_process_function_default_split(spark, odd_tables, log):
+    from logweave.plans import streams
+
+    got = sorted(tuple(r) for r in streams.process_function(spark, odd_tables).collect())
+    want = []
+    for r in log[log.topic == "metrics-topic"].itertuples():
+        for tok in (_text(r.value) or "").split():
+            name, sep, value = tok.partition("=")
+            if sep and name:
+                want.append((r.partition, r.offset, name, value))
+    assert got == sorted(want)

@@ -185,21 +185,28 @@ def staged_ingest_backfill(
     )
 
 
-def raw_log_archive(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
-    """Copy every message of every topic once, unchanged, into a Parquet folder."""
+def raw_log_archive(
+    spark: SparkSession, tables_dir: str, run: str | None = None,
+    kafka: dict[str, str] | None = None,
+) -> DataFrame:
+    """Copy every message of every topic once, unchanged, into a Parquet folder
+    (laid out by topic) that reads back as the log."""
     run = run or run_dir(spark, "raw_log_archive")
     jobs.run_stream(
-        lambda: log_stream(spark, tables_dir), jobs.RawArchive(run), run,
+        lambda: source_stream(spark, tables_dir, None, kafka=kafka), jobs.RawArchive(run), run,
         _settings("raw_log_archive"),
     )
     return sinks.read_batches(spark, f"{run}/archive").select(*LOG_COLUMNS)
 
 
-def running_count_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def running_count_stream(
+    spark: SparkSession, tables_dir: str, run: str | None = None,
+    kafka: dict[str, str] | None = None,
+) -> DataFrame:
     """Checkpointed running count per partition over the log read as a stream."""
     run = run or run_dir(spark, "running_count_stream")
     jobs.run_stream(
-        lambda: log_stream(spark, tables_dir), jobs.RunningCounts(run), run,
+        lambda: source_stream(spark, tables_dir, None, kafka=kafka), jobs.RunningCounts(run), run,
         _settings("running_count_stream"),
     )
     return sinks.read_batches(spark, f"{run}/counts")

@@ -60,7 +60,11 @@ def metered_progress(
     elapsed-time parts and the progress line
     ``Count : N StartTime : S, EndTime: E TimeTaken :H hours, M minutes, X seconds.``
     """
-    texted = with_record_text(records)
+    # Only the record text and the columns still needed cross into a client's
+    # Python worker; headers and payload bytes stay in the JVM.
+    texted = with_record_text(records).select(
+        "partition", "offset", "running_count", clock, "record_text", *keep
+    )
     enriched = enrich(texted, "record_text", "api_response", client_factory)
     timed = with_elapsed(enriched, start, clock, reversed_elapsed)
     line = progress_line(

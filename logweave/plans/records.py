@@ -56,6 +56,7 @@ def header_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def identity(value: Column) -> Column:
+    """The default transformation: the payload unchanged."""
     return value
 
 

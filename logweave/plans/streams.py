@@ -119,7 +119,7 @@ def custom_record_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = run_dir(spark, "custom_record_sink")
     folder = f"{run}/received"
-    if folder.startswith("file:"):
+    if folder.startswith("file:") and not folder.startswith("file://"):
         folder = folder[len("file:"):]
     fields = ("partition", "offset", "line")
     run_metered_enrichment(

@@ -96,34 +96,44 @@ def callback_sink(df: DataFrame, factory: Callable[[], RecordSink], batch_id: in
 class JsonLinesRecorder:
     """A callback sink that records what it receives as JSON lines.
 
-    Each task writes one file named for its batch and task, so a rerun of the
-    batch replaces the file instead of adding to it.  ``folder`` must be a
-    shared folder mounted on every worker.
+    Each task writes one file named for its batch and task, first under a
+    temporary name and then moved into place, so a rerun of the batch replaces
+    the file instead of adding to it.  ``folder`` is a local path or a URI of
+    any file system PyArrow opens (``hdfs://``, ``s3://``, ...), so the
+    records land on storage the whole cluster shares.
     """
 
     def __init__(self, folder: str, fields: tuple[str, ...]):
         self.folder = folder.rstrip("/")
         self.fields = fields
-        self._file: Any = None
+        self._out: Any = None
 
-    def open(self, partition_id: int, batch_id: int) -> None:
-        import os
+    def _filesystem(self):
+        from pyarrow import fs
+
+        if "://" in self.folder and not self.folder.startswith("file://"):
+            return fs.FileSystem.from_uri(self.folder)
+        local = self.folder[len("file://"):] if self.folder.startswith("file://") else self.folder
+        return fs.LocalFileSystem(), local
 
-        os.makedirs(self.folder, exist_ok=True)
-        self._path = f"{self.folder}/batch-{batch_id}-task-{partition_id}.jsonl"
-        self._file = open(self._path + ".tmp", "w", encoding="utf-8")
+    def open(self, partition_id: int, batch_id: int) -> None:
+        self._fs, base = self._filesystem()
+        self._fs.create_dir(base, recursive=True)
+        name = f"batch-{batch_id}-task-{partition_id}.jsonl"
+        self._path = f"{base}/{name}"
+        # A leading dot hides an unfinished file from Spark's file readers.
+        self._tmp = f"{base}/.{name}.tmp"
+        self._out = self._fs.open_output_stream(self._tmp)
 
     def process(self, row: Row) -> None:
         import json
 
-        self._file.write(json.dumps({f: row[f] for f in self.fields}) + "\n")
+        self._out.write((json.dumps({f: row[f] for f in self.fields}) + "\n").encode("utf-8"))
 
     def close(self, error: BaseException | None) -> None:
-        import os
-
-        self._file.close()
+        self._out.close()
         if error is None:
-            os.replace(self._path + ".tmp", self._path)
+            self._fs.move(self._tmp, self._path)
 
 
 def record_sink_counts(

@@ -140,7 +140,12 @@ def with_running_count(
     prefix.
     """
     keys = list(partition_key)
-    bucketed = messages.withColumn(BUCKET, offset_bucket(order, bucket_width))
+    # Explicit not-NULL filters keep both branches of the ranking on one plan,
+    # so Spark computes the input once and reuses its shuffle.
+    not_null = F.col(order).isNotNull() & F.col(BUCKET).isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    bucketed = messages.withColumn(BUCKET, offset_bucket(order, bucket_width)).filter(not_null)
     return _ranked(bucketed, keys, order, output)
 
 

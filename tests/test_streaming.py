@@ -193,3 +193,15 @@ def test_fail_policy_stops_the_stream(spark, three_files, tmp_path):
         streams.run_staged_ingest(spark, three_files, run=str(tmp_path / "run"), on_null="fail",
                                   tasks=2, restart_delay_seconds=0)
     assert "partition" in str(info.value.__cause__) and "offset" in str(info.value.__cause__)
+
+
+def test_stream_publishes_records_metric(spark, three_files, small_tables, tmp_path):
+    run = str(tmp_path / "run")
+    query = jobs.run_stream(lambda: streams.log_stream(spark, three_files, max_files_per_trigger=1),
+                            jobs.RunningCounts(run), run,
+                            jobs.StreamSettings(available_now=True, restart_delay_seconds=0))
+    published = [p["observedMetrics"][jobs.RECORDS_METRIC][jobs.RECORDS_METRIC]
+                 for p in query.recentProgress if p.get("observedMetrics")]
+    raw_rows = sum(pq.read_metadata(os.path.join(three_files, f)).num_rows
+                   for f in os.listdir(three_files))
+    assert sum(published) == raw_rows

@@ -17,6 +17,7 @@ folder starts them again at 1.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +48,14 @@ class PartitionProgress:
         """Progress as of the end of the batch preceding ``batch_id``."""
         if batch_id <= 0:
             return spark.createDataFrame([], PROGRESS_SCHEMA)
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(self.version_path(batch_id - 1))
+        path = self.version_path(batch_id - 1)
+        try:
+            return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+        except AnalysisException as exc:
+            raise RuntimeError(
+                f"progress of batch {batch_id - 1} is missing at {path}; the run folder "
+                "does not belong to this checkpoint, so start the job in a new run folder"
+            ) from exc
 
     def latest(self, spark: SparkSession, last_batch_id: int) -> DataFrame:
         """Progress after batch ``last_batch_id`` (the records-seen gauge)."""

@@ -61,3 +61,12 @@ def test_counts_are_one_to_n_for_any_split(spark, small_tables, tmp_path_factory
     last = len(_batches(log, cuts, copies, seed)) - 1
     gauge = PartitionProgress(f"{run}/progress").latest(spark, last).collect()
     assert {(g.topic, g.partition): g.records_seen for g in gauge} == sizes
+
+
+def test_missing_progress_is_a_clear_error(spark, tmp_path):
+    import pytest
+
+    progress = PartitionProgress(str(tmp_path / "progress"))
+    assert progress.before(spark, 0).count() == 0
+    with pytest.raises(RuntimeError, match="progress of batch 4 is missing"):
+        progress.before(spark, 5)

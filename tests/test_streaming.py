@@ -205,3 +205,34 @@ def test_stream_publishes_records_metric(spark, three_files, small_tables, tmp_p
     raw_rows = sum(pq.read_metadata(os.path.join(three_files, f)).num_rows
                    for f in os.listdir(three_files))
     assert sum(published) == raw_rows
+
+
+def _state_store_run(spark, folder, run, trigger_files=1):
+    from logweave.streaming.state_store import running_counts_in_state
+
+    query = (
+        running_counts_in_state(streams.log_stream(spark, folder, max_files_per_trigger=trigger_files))
+        .writeStream.format("parquet")
+        .option("path", f"{run}/counts")
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/counts")
+
+
+def test_state_store_counts_equal_batch_and_resume(spark, tmp_path, small_tables):
+    staging = str(tmp_path / "staging")
+    folder = str(tmp_path / "log")
+    paths = _split_log(small_tables, staging)
+    os.makedirs(folder)
+    for p in paths[:2]:
+        shutil.copy2(p, folder)
+    run = str(tmp_path / "run")
+    first = _state_store_run(spark, folder, run).count()
+    shutil.copy2(paths[2], folder)
+    got = _state_store_run(spark, folder, run)
+    _, expected = duck_rows(small_tables, progress.RUNNING_COUNT_SQL)
+    assert first < got.count()
+    assert rows(got) == expected

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark import cloudpickle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from logweave.operators import decode
 from logweave.operators.messages import distinct_messages
@@ -23,7 +23,8 @@ from logweave.operators.stages import (
     EnrichmentClient,
     process_records,
 )
-from logweave.plans.common import INGEST_GROUP, INGEST_TOPIC, INGEST_TASKS, METERED_TOPIC
+from logweave.plans.common import INGEST_GROUP, INGEST_TASKS, INGEST_TOPIC, METERED_TOPIC
+from logweave.plans.records import identity
 from logweave.schema import LOG_COLUMNS
 from logweave.session import run_dir, use_utc
 from logweave.sources.kafka import group_scan_options, kafka_options, read_kafka
@@ -141,15 +142,19 @@ def run_staged_ingest(
     max_files_per_trigger: int | None = None,
     restart_delay_seconds: float = 30.0,
     kafka: dict[str, str] | None = None,
+    transform: Callable[[Column], Column] = identity,
 ) -> str:
     """Run the staged ingest stream to the end of its input; return its run folder.
 
-    ``kafka`` takes the options of ``sources.kafka.group_scan_options`` (group
-    ``my-group`` over SASL_PLAINTEXT / PLAIN with the caller's credentials) to
-    read the live topic instead of the replay folder.
+    ``transform`` is the transformation stage applied to each decoded payload
+    (the identity by default).  ``kafka`` takes the options of
+    ``sources.kafka.group_scan_options`` (group ``my-group`` over
+    SASL_PLAINTEXT / PLAIN with the caller's credentials) to read the live
+    topic instead of the replay folder.
     """
     run = run or run_dir(spark, "staged_ingest")
-    job = jobs.StagedIngest(run, on_null=on_null, tasks=tasks, client_factory=client_factory)
+    job = jobs.StagedIngest(run, on_null=on_null, tasks=tasks, client_factory=client_factory,
+                            transform=transform)
     jobs.run_stream(
         lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka), job, run,
         _settings("staged_ingest", restart_delay_seconds=restart_delay_seconds),
@@ -169,6 +174,7 @@ def staged_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staged_ingest_backfill(
     spark: SparkSession, tables_dir: str, run: str | None = None, topic: str = INGEST_TOPIC,
     client_factory: Callable[[], DeliveryClient] = AcknowledgingClient,
+    transform: Callable[[Column], Column] = identity,
 ) -> DataFrame:
     """The staged ingest over the whole replay as one batch.
 
@@ -178,7 +184,7 @@ def staged_ingest_backfill(
     """
     use_utc(spark)
     run = run or run_dir(spark, "staged_ingest_backfill")
-    job = jobs.StagedIngest(run, client_factory=client_factory)
+    job = jobs.StagedIngest(run, client_factory=client_factory, transform=transform)
     job(read_log(spark, tables_dir, [topic]), 0)
     return sinks.read_batches(spark, f"{run}/status").select(
         "partition", "offset", "value", "status"

@@ -124,3 +124,12 @@ def test_record_counter_publishes_a_metric(spark, small_tables):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "CollectMetrics" in plan and "records" in plan
     assert df.count() == 3
+
+
+def test_staged_ingest_applies_the_transformation(spark, small_tables, tmp_path):
+    from pyspark.sql import functions as F
+
+    out = streams.staged_ingest_backfill(spark, small_tables, run=str(tmp_path / "t"),
+                                         transform=lambda v: F.upper(v))
+    bad = out.filter("value IS NOT NULL AND value <> upper(value)")
+    assert bad.count() == 0 and out.count() > 0

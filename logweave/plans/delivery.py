@@ -12,7 +12,7 @@ from logweave.operators import delivery as delivery_ops
 from logweave.operators.stages import AcknowledgingClient, DeliveryClient, deliver
 from logweave.plans.common import INGEST_TOPIC
 from logweave.plans.progress import decoded_values
-from logweave.session import run_dir, use_utc
+from logweave.session import new_output_dir, use_utc
 from logweave.sources.log import read_table
 
 
@@ -45,10 +45,10 @@ def redelivery_queue(
     spark: SparkSession, tables_dir: str, topic: str = INGEST_TOPIC, out_dir: str | None = None
 ) -> DataFrame:
     """Write the messages to send again (in range, never delivered) as a table."""
-    out = out_dir or run_dir(spark, "redelivery_queue")
+    out = new_output_dir(spark, "redelivery_queue", out_dir)
     records = decoded_values(spark, tables_dir, topic)
     queue = delivery_ops.redelivery_queue(records, _attempts(spark, tables_dir))
-    queue.write.mode("overwrite").parquet(out)
+    queue.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -78,10 +78,10 @@ def rest_delivery(
     The records are first written as the saved table; delivery reads that
     table, so nothing is delivered before it is saved.
     """
-    out = out_dir or run_dir(spark, "rest_delivery")
-    decoded_values(spark, tables_dir, topic).write.mode("overwrite").parquet(f"{out}/saved")
+    out = new_output_dir(spark, "rest_delivery", out_dir)
+    decoded_values(spark, tables_dir, topic).write.parquet(f"{out}/saved")
     saved = spark.read.parquet(f"{out}/saved")
-    delivery_rows(saved, client_factory).write.mode("overwrite").parquet(f"{out}/status")
+    delivery_rows(saved, client_factory).write.parquet(f"{out}/status")
     return spark.read.parquet(f"{out}/status").select(
         "partition", "offset", "idempotency_key", "value", F.col("status")
     )

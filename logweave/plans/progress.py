@@ -22,7 +22,7 @@ from logweave.operators.stages import EnrichmentClient, enrich
 from logweave.plans.common import METERED_TOPIC, messages
 from logweave.plans.records import write_lines
 from logweave.schema import MESSAGE_KEY
-from logweave.session import run_dir, use_utc
+from logweave.session import new_output_dir, use_utc
 from logweave.sources.log import read_log
 
 PARTS = ["days", "hours", "minutes", "seconds"]
@@ -108,8 +108,8 @@ def progress_lines(
 ) -> DataFrame:
     """The progress line of every metered message, written to a text folder as
     the print sink writes it; returns the lines with their positions."""
-    out = out_dir or run_dir(spark, "progress_lines")
-    progress_line_rows(spark, tables_dir, reversed_elapsed).write.mode("overwrite").parquet(
+    out = new_output_dir(spark, "progress_lines", out_dir)
+    progress_line_rows(spark, tables_dir, reversed_elapsed).write.parquet(
         f"{out}/rows"
     )
     written = spark.read.parquet(f"{out}/rows")
@@ -143,8 +143,8 @@ def metered_enrichment_backfill(
     Writes the progress rows as Parquet and their lines as a text folder (the
     print sink); a rerun replaces both.  Returns the rows as written.
     """
-    out = out_dir or run_dir(spark, "metered_enrichment_backfill")
-    metered_rows(spark, tables_dir, **options).write.mode("overwrite").parquet(f"{out}/rows")
+    out = new_output_dir(spark, "metered_enrichment_backfill", out_dir)
+    metered_rows(spark, tables_dir, **options).write.parquet(f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
     write_lines(written, f"{out}/print")
     return written

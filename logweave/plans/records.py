@@ -14,7 +14,7 @@ from logweave.operators import decode
 from logweave.operators.progress import with_record_text
 from logweave.plans.common import INGEST_TOPIC, METERED_TOPIC, messages
 from logweave.schema import MESSAGE_KEY, RECORD_COLUMNS
-from logweave.session import run_dir
+from logweave.session import new_output_dir
 
 RECORD_SOURCE_COLUMNS = ["headers", "key", "value"]
 
@@ -80,14 +80,14 @@ def audit_rows(records: DataFrame) -> DataFrame:
 
 def write_lines(df: DataFrame, path: str) -> None:
     """Write the ``line`` column as a text folder, replacing what was there."""
-    df.select("line").write.mode("overwrite").text(path)
+    df.select("line").write.text(path)
 
 
 def audit_lines(spark: SparkSession, tables_dir: str, topic: str = INGEST_TOPIC) -> DataFrame:
     """The staged ingest's audit lines, written once per message to a text folder."""
-    out = run_dir(spark, "audit_lines")
+    out = new_output_dir(spark, "audit_lines")
     rows = audit_rows(decoded_keyed(spark, tables_dir, topic))
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows.write.parquet(f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
     write_lines(written, f"{out}/text")
     return written
@@ -99,7 +99,7 @@ def decode_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     A rerun overwrites the table, so it never holds a message twice.  The
     table is laid out by topic, so readers of one topic prune the rest.
     """
-    out = run_dir(spark, "decode_backfill")
+    out = new_output_dir(spark, "decode_backfill")
     records = decoded_keyed(spark, tables_dir, None).select("topic", *RECORD_COLUMNS)
-    records.write.mode("overwrite").partitionBy("topic").parquet(out)
+    records.write.partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select("topic", *RECORD_COLUMNS)

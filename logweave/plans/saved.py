@@ -8,16 +8,16 @@ from logweave.functions.text import decode_text
 from logweave.operators import saved as saved_ops
 from logweave.plans.common import INGEST_TOPIC, messages
 from logweave.schema import MESSAGE_KEY
-from logweave.session import run_dir, use_utc
+from logweave.session import new_output_dir, use_utc
 from logweave.sources.log import read_log, read_table
 
 
 def saved_dedupe(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the saved table keeping each message's first save only."""
     use_utc(spark)
-    out = out_dir or run_dir(spark, "saved_dedupe")
+    out = new_output_dir(spark, "saved_dedupe", out_dir)
     kept = saved_ops.saved_dedupe(read_table(spark, tables_dir, "saved_records"))
-    kept.write.mode("overwrite").parquet(out)
+    kept.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -36,13 +36,13 @@ def save_stage_upsert(
     The merged table is written to a new folder (the saved table being read is
     never overwritten in place); merging again gives the same table.
     """
-    out = out_dir or run_dir(spark, "save_stage_upsert")
+    out = new_output_dir(spark, "save_stage_upsert", out_dir)
     msgs = messages(spark, tables_dir, ["key", "value"], [topic])
     records = msgs.select(
         *MESSAGE_KEY, decode_text("key").alias("key"), decode_text("value").alias("value")
     )
     merged = saved_ops.save_stage_upsert(records, read_table(spark, tables_dir, "saved_records"))
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.parquet(out)
 
 

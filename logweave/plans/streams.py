@@ -4,6 +4,10 @@ Each job reads the log folder as a file stream (one micro-batch per new file),
 runs until every file present at start is processed (``availableNow``), and
 returns what its sinks wrote, read back as a batch DataFrame.  In production
 the same jobs run on a Kafka stream with a processing-time trigger.
+
+A stream job owns its run folder (checkpoint, progress, outputs): passing the
+``run`` folder of an earlier start resumes that job where it stopped, and a
+replayed micro-batch rewrites only its own batch folders there.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from logweave.operators.stages import (
 from logweave.plans.common import INGEST_GROUP, INGEST_TASKS, INGEST_TOPIC, METERED_TOPIC
 from logweave.plans.records import identity
 from logweave.schema import LOG_COLUMNS
-from logweave.session import run_dir, use_utc
+from logweave.session import new_output_dir, run_dir, use_utc
 from logweave.sources.kafka import group_scan_options, kafka_options, read_kafka
 from logweave.sources.log import read_log, read_log_stream
 from logweave.streaming import jobs, sinks
@@ -183,7 +187,7 @@ def staged_ingest_backfill(
     replaces every output.
     """
     use_utc(spark)
-    run = run or run_dir(spark, "staged_ingest_backfill")
+    run = new_output_dir(spark, "staged_ingest_backfill", run)
     job = jobs.StagedIngest(run, client_factory=client_factory, transform=transform)
     job(read_log(spark, tables_dir, [topic]), 0)
     return sinks.read_batches(spark, f"{run}/status").select(

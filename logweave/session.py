@@ -43,3 +43,33 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder holding one Parquet file per table."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def path_exists(path: str) -> bool:
+    """Whether anything exists at a local path or a file-system URI."""
+    from pyarrow import fs
+
+    if "://" in path and not path.startswith("file://"):
+        filesystem, inner = fs.FileSystem.from_uri(path)
+    else:
+        filesystem = fs.LocalFileSystem()
+        inner = path[len("file://"):] if path.startswith("file://") else path
+        inner = inner[len("file:"):] if inner.startswith("file:") else inner
+    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+
+
+def new_output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """The folder a batch job writes its complete output into.
+
+    Without ``out_dir``, a fresh run folder below the shared folder.  A given
+    ``out_dir`` must not exist yet: jobs never remove data they did not write
+    in the same run, so a rerun writes a new, complete table instead of
+    replacing files in place (and never appends to an earlier one).
+    """
+    if out_dir is None:
+        return run_dir(spark, name)
+    if path_exists(out_dir):
+        raise FileExistsError(
+            f"{out_dir} already exists; write each run of {name} to a new folder"
+        )
+    return out_dir.rstrip("/")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from logweave.plans import delivery, progress, quality, records, saved
-from tests.helpers import read_log_pandas
+from tests.helpers import read_log_pandas, rows
 
 API_PREFIX = "Mock API Response for: "
 
@@ -267,8 +267,10 @@ def test_staged_ingest_backfill(spark, odd_tables, log, tmp_path):
         for line in (f"Saving to database: {rec}.", f"Transformation: {v}.", f"REST call: {v}."):
             physical += len(re.split(r"\r\n|\r|\n", line))
     assert spark.read.text(f"{run}/audit").count() == physical
-    again = streams.staged_ingest_backfill(spark, odd_tables, run=run)
-    assert again.count() == len(part)
+    with pytest.raises(FileExistsError):
+        streams.staged_ingest_backfill(spark, odd_tables, run=run)
+    again = streams.staged_ingest_backfill(spark, odd_tables, run=str(tmp_path / "again"))
+    assert rows(again) == rows(df)
 
 
 def test_rest_delivery_values(spark, odd_tables, log, tmp_path):

@@ -67,8 +67,13 @@ def source_stream(
     return log_stream(spark, tables_dir, topics, max_files_per_trigger)
 
 
-def _settings(name: str, **overrides) -> jobs.StreamSettings:
-    base = {"available_now": True, "query_name": None, "restart_delay_seconds": 0.0}
+def _settings(name: str, kafka: dict[str, str] | None = None, **overrides) -> jobs.StreamSettings:
+    """A replay folder is drained to its end (``availableNow``); a live Kafka
+    topic runs on a 5-second processing-time trigger until stopped, under the
+    job's name as its query name."""
+    live = kafka is not None
+    base = {"available_now": not live, "query_name": name if live else None,
+            "restart_delay_seconds": 0.0}
     base.update(overrides)
     return jobs.StreamSettings(**base)
 
@@ -98,7 +103,7 @@ def run_metered_enrichment(
     )
     jobs.run_stream(
         lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka), job, run,
-        _settings("metered_enrichment", restart_delay_seconds=restart_delay_seconds),
+        _settings("metered_enrichment", kafka, restart_delay_seconds=restart_delay_seconds),
     )
     return run
 
@@ -161,7 +166,7 @@ def run_staged_ingest(
                             transform=transform)
     jobs.run_stream(
         lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka), job, run,
-        _settings("staged_ingest", restart_delay_seconds=restart_delay_seconds),
+        _settings("staged_ingest", kafka, restart_delay_seconds=restart_delay_seconds),
     )
     return run
 
@@ -204,7 +209,7 @@ def raw_log_archive(
     run = run or run_dir(spark, "raw_log_archive")
     jobs.run_stream(
         lambda: source_stream(spark, tables_dir, None, kafka=kafka), jobs.RawArchive(run), run,
-        _settings("raw_log_archive"),
+        _settings("raw_log_archive", kafka),
     )
     return sinks.read_batches(spark, f"{run}/archive").select(*LOG_COLUMNS)
 
@@ -217,7 +222,7 @@ def running_count_stream(
     run = run or run_dir(spark, "running_count_stream")
     jobs.run_stream(
         lambda: source_stream(spark, tables_dir, None, kafka=kafka), jobs.RunningCounts(run), run,
-        _settings("running_count_stream"),
+        _settings("running_count_stream", kafka),
     )
     return sinks.read_batches(spark, f"{run}/counts")
 

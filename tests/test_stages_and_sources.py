@@ -133,3 +133,13 @@ def test_staged_ingest_applies_the_transformation(spark, small_tables, tmp_path)
                                          transform=lambda v: F.upper(v))
     bad = out.filter("value IS NOT NULL AND value <> upper(value)")
     assert bad.count() == 0 and out.count() > 0
+
+
+def test_replays_drain_and_live_topics_keep_running():
+    from logweave.plans.streams import _settings
+
+    replay = _settings("staged_ingest")
+    live = _settings("staged_ingest", kafka_options("b:9092", "input-topic"))
+    assert replay.available_now and replay.query_name is None
+    assert not live.available_now and live.processing_time == "5 seconds"
+    assert live.query_name == "staged_ingest"

@@ -93,6 +93,46 @@ def callback_sink(df: DataFrame, factory: Callable[[], RecordSink], batch_id: in
     df.foreachPartition(run)
 
 
+class _ForeachWriter:
+    """Spark's ``writeStream.foreach`` protocol around a ``RecordSink`` factory."""
+
+    def __init__(self, factory: Callable[[], RecordSink]):
+        self.factory = factory
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.sink = self.factory()
+        self.sink.open(partition_id, epoch_id)
+        return True
+
+    def process(self, row: Row) -> None:
+        self.sink.process(row)
+
+    def close(self, error: BaseException | None) -> None:
+        self.sink.close(error)
+
+
+def start_callback_stream(
+    stream: DataFrame, factory: Callable[[], RecordSink], checkpoint: str,
+    available_now: bool = False, processing_time: str = "5 seconds",
+):
+    """End any append-mode stream in a per-record callback sink.
+
+    Spark opens one callback per task and epoch and closes it at the end; a
+    replayed epoch opens it again with the same id, so an idempotent callback
+    (like ``JsonLinesRecorder``) records each element once.  For the output
+    of a Python stateful operator, hand rows to ``callback_sink`` inside
+    ``foreachBatch`` instead: Spark's Python foreach writer does not accept
+    those Arrow-backed rows directly.
+    """
+    writer = stream.writeStream.foreach(_ForeachWriter(factory)).option(
+        "checkpointLocation", checkpoint
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time
+    )
+    return writer.start()
+
+
 class JsonLinesRecorder:
     """A callback sink that records what it receives as JSON lines.
 

@@ -236,3 +236,19 @@ def test_state_store_counts_equal_batch_and_resume(spark, tmp_path, small_tables
     _, expected = duck_rows(small_tables, progress.RUNNING_COUNT_SQL)
     assert first < got.count()
     assert rows(got) == expected
+
+
+def test_foreach_callback_sink_on_a_stream(spark, three_files, tmp_path):
+    from logweave.streaming import sinks
+
+    received = str(tmp_path / "received")
+    fields = ("topic", "partition", "offset")
+    stream = streams.log_stream(spark, three_files, max_files_per_trigger=1).select(*fields)
+    query = sinks.start_callback_stream(
+        stream, lambda: sinks.JsonLinesRecorder(received, fields),
+        str(tmp_path / "checkpoint"), available_now=True,
+    )
+    query.awaitTermination()
+    got = spark.read.schema("topic string, partition int, offset long").json(received)
+    sent = spark.read.parquet(three_files).select(*fields)
+    assert rows(got) == rows(sent)

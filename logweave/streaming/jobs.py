@@ -111,9 +111,8 @@ class MeteredEnrichment:
     record_sink: Callable[[], sinks.RecordSink] | None = None
     bucket_width: int = DEFAULT_BUCKET_WIDTH
 
-    @property
-    def progress(self) -> PartitionProgress:
-        return PartitionProgress(f"{self.run}/progress")
+    def __post_init__(self) -> None:
+        self.progress = PartitionProgress(f"{self.run}/progress")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -161,9 +160,8 @@ class StagedIngest:
     client_factory: Callable[[], DeliveryClient] = AcknowledgingClient
     bucket_width: int = DEFAULT_BUCKET_WIDTH
 
-    @property
-    def progress(self) -> PartitionProgress:
-        return PartitionProgress(f"{self.run}/progress")
+    def __post_init__(self) -> None:
+        self.progress = PartitionProgress(f"{self.run}/progress")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -203,9 +201,8 @@ class RawArchive:
 
     run: str
 
-    @property
-    def progress(self) -> PartitionProgress:
-        return PartitionProgress(f"{self.run}/progress")
+    def __post_init__(self) -> None:
+        self.progress = PartitionProgress(f"{self.run}/progress")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh, new_progress = advance(batch, batch_id, self.progress, LOG_COLUMNS, count=False)
@@ -223,9 +220,8 @@ class RunningCounts:
     run: str
     bucket_width: int = DEFAULT_BUCKET_WIDTH
 
-    @property
-    def progress(self) -> PartitionProgress:
-        return PartitionProgress(f"{self.run}/progress")
+    def __post_init__(self) -> None:
+        self.progress = PartitionProgress(f"{self.run}/progress")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh, new_progress = advance(

@@ -36,10 +36,18 @@ PROGRESS_SCHEMA = T.StructType(
 
 
 class PartitionProgress:
-    """Versioned per-partition progress in ``path`` (one folder per batch id)."""
+    """Versioned per-partition progress in ``path`` (one folder per batch id).
+
+    Batch ``n`` reads version ``n - 1``; Spark commits batch ``n`` before it
+    plans ``n + 1``, so when version ``n`` is written every version before
+    ``n - 1`` is no longer read.  Those are removed, but only the ones this
+    object wrote itself, so versions of earlier runs and of other writers are
+    never touched.
+    """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     def version_path(self, batch_id: int) -> str:
         return f"{self.path}/batch={int(batch_id)}"
@@ -65,6 +73,25 @@ class PartitionProgress:
         progress.select(*PROGRESS_SCHEMA.fieldNames()).coalesce(1).write.mode(
             "overwrite"
         ).parquet(self.version_path(batch_id))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        for old in [b for b in self._written if b < batch_id - 1]:
+            _remove_dir(self.version_path(old))
+            self._written.remove(old)
+
+
+def _remove_dir(path: str) -> None:
+    """Remove a folder this module wrote, on a local path or file-system URI."""
+    from pyarrow import fs
+
+    if "://" in path and not path.startswith("file://"):
+        filesystem, inner = fs.FileSystem.from_uri(path)
+    else:
+        filesystem = fs.LocalFileSystem()
+        inner = path[len("file://"):] if path.startswith("file://") else path
+        inner = inner[len("file:"):] if inner.startswith("file:") else inner
+    if filesystem.get_file_info(inner).type != fs.FileType.NotFound:
+        filesystem.delete_dir(inner)
 
 
 def advance(

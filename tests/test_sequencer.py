@@ -70,3 +70,27 @@ def test_missing_progress_is_a_clear_error(spark, tmp_path):
     assert progress.before(spark, 0).count() == 0
     with pytest.raises(RuntimeError, match="progress of batch 4 is missing"):
         progress.before(spark, 5)
+
+
+def test_old_progress_versions_are_pruned(spark, small_tables, tmp_path):
+    import os
+
+    run = str(tmp_path / "run")
+    job = jobs.RunningCounts(run, bucket_width=64)
+    log = spark.read.parquet(f"{small_tables}/topic_log.parquet")
+    cut = log.selectExpr("percentile(offset, array(0.25, 0.5, 0.75)) AS q").first()["q"]
+    bounds = [None, *cut, None]
+    for batch_id, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        part = log
+        if lo is not None:
+            part = part.filter(f"offset > {int(lo)}")
+        if hi is not None:
+            part = part.filter(f"offset <= {int(hi)}")
+        job(part, batch_id)
+    assert sorted(os.listdir(f"{run}/progress")) == ["batch=2", "batch=3"]
+    seen = {(g.topic, g.partition): g.records_seen
+            for g in PartitionProgress(f"{run}/progress").latest(spark, 3).collect()}
+    want = {(r.topic, r.partition): r.n for r in
+            log.select("topic", "partition", "offset").distinct()
+            .groupBy("topic", "partition").count().withColumnRenamed("count", "n").collect()}
+    assert seen == want

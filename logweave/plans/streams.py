@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from logweave.operators import decode
+from logweave.operators import offsets as offsets_ops
 from logweave.operators.messages import distinct_messages
 from logweave.operators.stages import (
     AcknowledgingClient,
@@ -28,6 +29,7 @@ from logweave.operators.stages import (
     process_records,
 )
 from logweave.plans.common import INGEST_GROUP, INGEST_TASKS, INGEST_TOPIC, METERED_TOPIC
+from logweave.plans.positions import resume_positions, resume_starting_offsets
 from logweave.plans.records import identity
 from logweave.schema import LOG_COLUMNS
 from logweave.session import new_output_dir, run_dir, use_utc
@@ -227,6 +229,27 @@ def running_count_stream(
     return sinks.read_batches(spark, f"{run}/counts")
 
 
+def resume_stream(
+    spark: SparkSession, tables_dir: str, group_id: str = INGEST_GROUP, topic: str = INGEST_TOPIC,
+    bootstrap_servers: str | None = None, username: str = "", password: str = "",
+) -> DataFrame:
+    """The topic as a stream that starts where a stopped group resumes.
+
+    With ``bootstrap_servers`` the resume positions become the Kafka source's
+    ``startingOffsets``; on a replay folder the stream is joined to them (one
+    row per partition of the topic, broadcast), so each partition starts at
+    its last commit, or at its earliest message where the group never committed.
+    """
+    if bootstrap_servers:
+        return group_scan(
+            spark, tables_dir, topic, group_id, bootstrap_servers, username, password,
+            streaming=True,
+            starting_offsets=resume_starting_offsets(spark, tables_dir, group_id, topic),
+        )
+    positions = resume_positions(spark, tables_dir, group_id, topic)
+    return offsets_ops.resume_backlog(log_stream(spark, tables_dir, [topic]), positions)
+
+
 def records_gauge_stream(
     spark: SparkSession, tables_dir: str, run: str | None = None
 ) -> DataFrame:

@@ -252,3 +252,16 @@ def test_foreach_callback_sink_on_a_stream(spark, three_files, tmp_path):
     got = spark.read.schema("topic string, partition int, offset long").json(received)
     sent = spark.read.parquet(three_files).select(*fields)
     assert rows(got) == rows(sent)
+
+
+def test_resume_stream_starts_at_group_positions(spark, small_tables, tmp_path):
+    from logweave.plans import positions
+
+    stream = streams.resume_stream(spark, small_tables).select("partition", "offset", "timestamp")
+    query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    backlog = positions.resume_backlog(spark, small_tables)
+    # the stream keeps at-least-once copies; distinct rows equal the backlog
+    assert rows(got.distinct()) == rows(backlog)

@@ -92,12 +92,16 @@ def run_metered_enrichment(
     max_files_per_trigger: int | None = None,
     restart_delay_seconds: float = 5.0,
     kafka: dict[str, str] | None = None,
+    bootstrap_servers: str | None = None,
 ) -> str:
     """Run the metered enrichment stream to the end of its input; return its run folder.
 
-    ``kafka`` takes the options of ``sources.kafka.kafka_options`` to read a
-    live topic instead of the replay folder.
+    With ``bootstrap_servers`` (or full ``kafka`` options from
+    ``sources.kafka.kafka_options``) it reads the live topic, unauthenticated,
+    from the earliest offsets, instead of the replay folder.
     """
+    if bootstrap_servers and kafka is None:
+        kafka = kafka_options(bootstrap_servers, topic)
     run = run or run_dir(spark, "metered_enrichment")
     job = jobs.MeteredEnrichment(
         run, on_null=on_null, client_factory=client_factory, record_sink=record_sink,
@@ -154,15 +158,21 @@ def run_staged_ingest(
     restart_delay_seconds: float = 30.0,
     kafka: dict[str, str] | None = None,
     transform: Callable[[Column], Column] = identity,
+    bootstrap_servers: str | None = None,
+    username: str = "",
+    password: str = "",
+    group_id: str = INGEST_GROUP,
 ) -> str:
     """Run the staged ingest stream to the end of its input; return its run folder.
 
     ``transform`` is the transformation stage applied to each decoded payload
-    (the identity by default).  ``kafka`` takes the options of
-    ``sources.kafka.group_scan_options`` (group ``my-group`` over
-    SASL_PLAINTEXT / PLAIN with the caller's credentials) to read the live
-    topic instead of the replay folder.
+    (the identity by default).  With ``bootstrap_servers`` it reads the live
+    topic as consumer group ``group_id`` over SASL_PLAINTEXT / PLAIN with the
+    given credentials (or pass full ``kafka`` options from
+    ``sources.kafka.group_scan_options``) instead of the replay folder.
     """
+    if bootstrap_servers and kafka is None:
+        kafka = group_scan_options(bootstrap_servers, topic, group_id, username, password)
     run = run or run_dir(spark, "staged_ingest")
     job = jobs.StagedIngest(run, on_null=on_null, tasks=tasks, client_factory=client_factory,
                             transform=transform)

@@ -143,3 +143,20 @@ def test_replays_drain_and_live_topics_keep_running():
     assert replay.available_now and replay.query_name is None
     assert not live.available_now and live.processing_time == "5 seconds"
     assert live.query_name == "staged_ingest"
+
+
+def test_pipelines_build_kafka_options_from_arguments(spark, small_tables, tmp_path):
+    # made-up broker and credentials for the test; with no connector the
+    # stream fails at the Kafka source, after the restart policy gives up
+    from logweave.streaming.recovery import StreamFailed
+
+    for run in (
+        lambda: streams.run_staged_ingest(spark, small_tables, run=str(tmp_path / "a"),
+                                          bootstrap_servers="broker.invalid:9092",
+                                          username="u", password="p", restart_delay_seconds=0),
+        lambda: streams.run_metered_enrichment(spark, small_tables, run=str(tmp_path / "b"),
+                                               bootstrap_servers="broker.invalid:9092",
+                                               restart_delay_seconds=0),
+    ):
+        with pytest.raises((StreamFailed, Exception), match="(?i)kafka"):
+            run()

@@ -1,4 +1,5 @@
-"""Progress jobs: running counts, elapsed time, progress lines and J1's backfill."""
+"""Progress jobs: running counts, elapsed time, progress lines and the metered
+enrichment's batch backfill."""
 
 from __future__ import annotations
 
@@ -129,7 +130,9 @@ def api_enrich(
 ) -> DataFrame:
     """Each metered message's enrichment response beside its position."""
     msgs = messages(spark, tables_dir, ["headers", "value"], [topic])
-    records = with_record_text(decode.decode_value_only(msgs))
+    records = with_record_text(decode.decode_value_only(msgs)).select(
+        "partition", "offset", "record_text"
+    )
     return enrich(records, "record_text", "api_response", client_factory).select(
         "partition", "offset", "api_response"
     )

@@ -160,3 +160,28 @@ def test_pipelines_build_kafka_options_from_arguments(spark, small_tables, tmp_p
     ):
         with pytest.raises((StreamFailed, Exception), match="(?i)kafka"):
             run()
+
+
+class _EchoClient:
+    """Enrichment client that answers with the record text reversed."""
+
+    def open(self):
+        pass
+
+    def enrich(self, records):
+        return records.map(lambda r: r[::-1])
+
+    def close(self):
+        pass
+
+
+def test_api_enrich_with_a_client(spark, small_tables):
+    from logweave.plans import progress
+
+    default = {(r.partition, r.offset): r.api_response
+               for r in progress.api_enrich(spark, small_tables).collect()}
+    echoed = {(r.partition, r.offset): r.api_response
+              for r in progress.api_enrich(spark, small_tables, client_factory=_EchoClient).collect()}
+    prefix = "Mock API Response for: "
+    assert echoed.keys() == default.keys()
+    assert all(echoed[k][::-1] == default[k][len(prefix):] for k in default)

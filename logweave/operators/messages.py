@@ -23,3 +23,16 @@ def distinct_messages(
     """One row per message with the key columns and ``columns``."""
     cols = list(key) + [c for c in columns if c not in key]
     return log.select(*cols).distinct()
+
+
+def messages_by_key(
+    log: DataFrame, columns: Sequence[str] = (), key: Sequence[str] = MESSAGE_KEY
+) -> DataFrame:
+    """One row per message, hash-partitioned by the message key.
+
+    For messages that are joined on their key next: the rows come out of the
+    deduplication already partitioned for the join, so the payload is shuffled
+    once instead of twice.  Copies still collapse before the shuffle.
+    """
+    cols = list(key) + [c for c in columns if c not in key]
+    return log.select(*cols).dropDuplicates(list(key))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_text
 from logweave.operators.joins import broadcast_if_small
+from logweave.operators.messages import messages_by_key
 from logweave.schema import MESSAGE_KEY, PARTITION_KEY
 
 SAVED_COLUMNS = ["save_id", "topic", "partition", "offset", "key", "value", "batch_id", "saved_at"]
@@ -43,11 +44,10 @@ def save_reconcile(log: DataFrame, saved: DataFrame) -> DataFrame:
     decoded.
     """
     ranges = saved.groupBy(*PARTITION_KEY).agg(F.max("offset").alias("_max_saved"))
-    in_range = (
+    in_range = messages_by_key(
         log.join(broadcast_if_small(ranges), PARTITION_KEY)
-        .filter(F.col("offset") <= F.col("_max_saved"))
-        .select(*MESSAGE_KEY, "key", "value")
-        .distinct()
+        .filter(F.col("offset") <= F.col("_max_saved")),
+        ["key", "value"],
     )
     window = in_range.select(
         *MESSAGE_KEY,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.functions.text import decode_text
 from logweave.operators import saved as saved_ops
-from logweave.plans.common import INGEST_TOPIC, messages
+from logweave.operators.messages import messages_by_key
+from logweave.plans.common import INGEST_TOPIC
 from logweave.schema import MESSAGE_KEY
 from logweave.session import new_output_dir, use_utc
 from logweave.sources.log import read_log, read_table
@@ -37,7 +38,8 @@ def save_stage_upsert(
     never overwritten in place); merging again gives the same table.
     """
     out = new_output_dir(spark, "save_stage_upsert", out_dir)
-    msgs = messages(spark, tables_dir, ["key", "value"], [topic])
+    use_utc(spark)
+    msgs = messages_by_key(read_log(spark, tables_dir, [topic]), ["key", "value"])
     records = msgs.select(
         *MESSAGE_KEY, decode_text("key").alias("key"), decode_text("value").alias("value")
     )

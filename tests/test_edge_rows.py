@@ -118,3 +118,60 @@ def test_invalid_text_flags_only_bad_bytes(spark, tables):
     got = {(r.topic, r.offset): (r.bad_key, r.bad_value, r.value_text)
            for r in quality.invalid_text_records(spark, tables).collect()}
     assert got == {("d", 20): (False, True, "�")}
+
+
+COMMITS = [
+    # group g on d/0: moves forward, then backwards (a reset), repeated row
+    ("g", "d", 0, 11, None, None, _ts(100)),
+    ("g", "d", 0, 13, 1, "x", _ts(200)),
+    ("g", "d", 0, 12, None, "", _ts(300)),
+    ("g", "d", 0, 12, None, "", _ts(300)),
+    # group h committed past the end of d/0, and on an empty partition
+    ("h", "d", 0, 21, None, None, _ts(50)),
+    ("h", "d", 1, 0, None, None, _ts(50)),
+]
+
+
+@pytest.fixture(scope="module")
+def group_tables(spark, tmp_path_factory, tables):
+    folder = tmp_path_factory.mktemp("groups")
+    for name in ("topic_log", "topic_partitions", "saved_records", "delivery_attempts"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame(COMMITS, TABLE_SCHEMAS["group_commits"]).coalesce(1).write.parquet(
+        f"{folder}/group_commits.parquet")
+    return str(folder)
+
+
+def test_consumer_lag_counts_messages_above_the_latest_commit(spark, group_tables):
+    got = {(r.group_id, r.partition): (r.committed_offset, r.end_offset, r.lag_messages)
+           for r in positions.consumer_lag(spark, group_tables).collect()}
+    # d/0 holds offsets 10, 11, 12, 13, 20
+    assert got == {("g", 0): (12, 21, 3), ("h", 0): (21, 21, 0), ("h", 1): (0, None, 0)}
+
+
+def test_commit_regressions_and_resume_backlog(spark, group_tables):
+    regressions = [(r.group_id, r.committed_offset, r.previous_offset)
+                   for r in positions.commit_regressions(spark, group_tables).collect()]
+    assert regressions == [("g", 12, 13)]
+    backlog = positions.resume_backlog(spark, group_tables, group_id="g", topic="d")
+    assert sorted((r.partition, r.offset) for r in backlog.collect()) == [(0, 12), (0, 13), (0, 20)]
+    never = positions.resume_backlog(spark, group_tables, group_id="nobody", topic="d")
+    assert sorted(r.offset for r in never.collect()) == [10, 11, 12, 13, 20]
+
+
+def test_repeated_messages_reports_differing_copies(spark, tmp_path):
+    rows = [
+        _log_row("t", 0, 1, b"a", b"same", 1, [("h", b"1")]),
+        _log_row("t", 0, 1, b"a", b"same", 1, [("h", b"1")]),
+        _log_row("t", 0, 2, b"a", b"one", 2, [("h", b"1")]),
+        _log_row("t", 0, 2, b"a", b"one", 2, [("h", b"2")]),  # headers differ
+        _log_row("t", 0, 3, None, None, 3),
+        _log_row("t", 0, 3, None, None, 3),  # NULLs equal NULLs
+        _log_row("t", 0, 4, b"z", b"only", 4),
+    ]
+    folder = tmp_path / "rep"
+    spark.createDataFrame(rows, TABLE_SCHEMAS["topic_log"]).write.parquet(
+        f"{folder}/topic_log.parquet")
+    got = {r.offset: (r.copies, r.differing)
+           for r in quality.repeated_messages(spark, str(folder)).collect()}
+    assert got == {1: (2, False), 2: (2, True), 3: (2, False)}

@@ -9,22 +9,32 @@ from pyspark.sql import functions as F
 
 ELAPSED_PARTS = ("days", "hours", "minutes", "seconds")
 
-# Shortest exact ISO local date-time: drop zero seconds with a zero fraction,
-# else a zero fraction, else three trailing zero digits of the microseconds.
-_ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_ISO_TRIM = r"(:00\.000000|\.000000|000)$"
-
 _MICROS = 1_000_000
 
 
 def timestamp_text(c: Column | str) -> Column:
     """ISO local date-time text in the session time zone, shortest exact form.
 
-    ``10:15:00`` gives ``…T10:15``, ``10:15:30.12`` gives ``…T10:15:30.120``.
-    Jobs pin the session zone to UTC.
+    Seconds are left out when they and the fraction are zero; the fraction is
+    printed in three digits when the microseconds are whole milliseconds,
+    else in six: ``10:15:00`` gives ``…T10:15``, ``10:15:30.12`` gives
+    ``…T10:15:30.120``, ``10:15:00.00012`` gives ``…T10:15:00.000120``.
+    Built from branches rather than a regular expression, so it stays cheap
+    in whole-stage code.  Jobs pin the session zone to UTC.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.date_format(col, _ISO_FORMAT), _ISO_TRIM, "")
+    ts = F.col(c) if isinstance(c, str) else c
+    minutes = F.date_format(ts, "yyyy-MM-dd'T'HH:mm")
+    seconds = F.second(ts)
+    with_seconds = F.concat(minutes, F.lit(":"), F.lpad(seconds.cast("string"), 2, "0"))
+    micros = F.pmod(F.unix_micros(ts), F.lit(_MICROS))
+    millis = F.lpad((micros / 1000).cast("long").cast("string"), 3, "0")
+    return (
+        F.when(ts.isNull(), F.lit(None).cast("string"))
+        .when((micros == 0) & (seconds == 0), minutes)
+        .when(micros == 0, with_seconds)
+        .when(micros % 1000 == 0, F.concat(with_seconds, F.lit("."), millis))
+        .otherwise(F.concat(with_seconds, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
+    )
 
 
 def _as_utc(instant: dt.datetime) -> dt.datetime:

@@ -69,6 +69,11 @@ def test_record_text_prints_null_and_escapes_nothing(spark):
                     "value='it's {100%s}\n', partition=0, offset=7}")
 
 
+def test_timestamp_text_of_null_is_null(spark):
+    got = spark.createDataFrame([(None,)], "ts timestamp").select(timestamp_text("ts")).first()[0]
+    assert got is None
+
+
 @pytest.mark.parametrize(
     "when, text",
     [

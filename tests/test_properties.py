@@ -74,7 +74,7 @@ def _local_date_time_text(t: dt.datetime) -> str:
 
 
 @SETTINGS
-@given(stamps=st.lists(st.datetimes(min_value=dt.datetime(1970, 1, 2), max_value=dt.datetime(2100, 1, 1)),
+@given(stamps=st.lists(st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2100, 1, 1)),
                        min_size=1, max_size=40))
 def test_timestamp_text_matches_python(spark, stamps):
     utc = [s.replace(tzinfo=dt.timezone.utc) for s in stamps]

@@ -185,3 +185,19 @@ def test_api_enrich_with_a_client(spark, small_tables):
     prefix = "Mock API Response for: "
     assert echoed.keys() == default.keys()
     assert all(echoed[k][::-1] == default[k][len(prefix):] for k in default)
+
+
+def test_batch_jobs_never_replace_existing_folders(spark, small_tables, tmp_path):
+    from logweave.plans import saved
+
+    target = tmp_path / "kept"
+    target.mkdir()
+    marker = target / "important.txt"
+    marker.write_text("data the job did not write")  # made up for the test
+    with pytest.raises(FileExistsError):
+        saved.saved_dedupe(spark, small_tables, out_dir=str(target))
+    assert marker.read_text() == "data the job did not write"
+    first = saved.saved_dedupe(spark, small_tables)
+    second = saved.saved_dedupe(spark, small_tables)
+    assert first.inputFiles() != second.inputFiles()
+    assert first.count() == second.count()

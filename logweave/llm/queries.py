@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import quality_rules, source_mixing
+from logweave.llm import bpe, quality_classifier, quality_rules, source_mixing, toxicity
 from logweave.llm.storage import read_table, stored
 
 
@@ -27,3 +29,37 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_mixing.mix(stored(rows, "mix-documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards",
     )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of the ids and of the text decoded from them.
+
+    ``vocabulary`` defaults to the 50k byte-level file in the folder TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return bpe.tokenize(docs, vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), "decoded_sha256")
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part kept from training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document by a network trained on the other parts' labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(4, 2)).select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.train(docs, labels)
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document by a classifier trained on the other parts' labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(3, 1)).select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.train(docs, labels)
+    return quality_classifier.score(docs, model).select(
+        "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -168,19 +168,23 @@ def mix(
     ).withColumn("room", F.col("extra") - F.col("before"))
     ranked = stored(ranked.withColumn("drawn", F.col("room") > 0), "mix-ranks")
 
-    # The last block drawn gives documents in hash order while they fit, then the
-    # one whose size comes closest to the words still missing.
+    # The last block drawn gives documents in hash order while they fit, then
+    # every later one that still fits into the words missing.
     cut = ranked.where("drawn and room < words").select("source", "block", "room")
     inside = narrow.groupBy("source", block.alias("block"), "hash").agg(F.sum("size").alias("size")).alias("n").join(
         cut.alias("c"), F.col("n.source").eqNullSafe(F.col("c.source")) & (F.col("n.block") == F.col("c.block"))
     ).select("n.*", "room")
-    same_block = W.partitionBy("source", "block")
-    filled = inside.withColumn("upto", F.sum("size").over(same_block.orderBy("hash"))).withColumn("fits", F.col("upto") <= F.col("room"))
-    missing = F.col("room") - F.coalesce(F.max(F.when(F.col("fits"), F.col("upto"))).over(same_block), F.lit(0))
-    off = F.when(~F.col("fits"), F.abs(F.col("size") - F.col("missing")))
-    cuts = filled.withColumn("missing", missing).withColumn("off", off).groupBy("source", "block").agg(
+    upto = F.sum("size").over(W.partitionBy("source", "block").orderBy("hash"))
+    filled = inside.withColumn("upto", upto).withColumn("fits", F.col("upto") <= F.col("room"))
+    ends = filled.groupBy("source", "block").agg(
         F.max(F.when(F.col("fits"), F.col("hash"))).alias("cut"),
-        F.min_by("hash", F.when(F.col("off") < F.col("missing"), F.struct("off", "hash"))).alias("last"))
+        (F.max("room") - F.coalesce(F.max(F.when(F.col("fits"), F.col("upto"))), F.lit(0))).alias("missing"),
+        F.sort_array(F.collect_list(F.when(~F.col("fits"), F.struct("hash", "size")))).alias("rest"))
+    start = F.struct(F.col("missing").alias("missing"), F.array().cast("array<bigint>").alias("hashes"))
+    cuts = ends.select("source", "block", "cut", F.aggregate("rest", start, lambda acc, doc: F.when(
+        (doc["size"] > 0) & (doc["size"] <= acc["missing"]),
+        F.struct((acc["missing"] - doc["size"]).alias("missing"), F.concat(acc["hashes"], F.array(doc["hash"])).alias("hashes")),
+    ).otherwise(acc), lambda acc: acc["hashes"]).alias("later"))
 
     # Number the block copies of each source and deal them by the shards' quotas.
     quotas = ranked.groupBy("source").agg(
@@ -207,11 +211,11 @@ def mix(
         cuts.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")) & (F.col("r.block") == F.col("c.block")), "left"
     ).join(
         cut.alias("d"), F.col("r.source").eqNullSafe(F.col("d.source")) & (F.col("r.block") == F.col("d.block")), "left"
-    ).select("r.*", "whole", "part", "cut", "last", F.col("d.block").isNotNull().alias("is_cut"))
+    ).select("r.*", "whole", "part", "cut", "later", F.col("d.block").isNotNull().alias("is_cut"))
     plan = stored(plan, "mix-plan")
 
     taken_again = F.col("part").isNotNull() & (~F.col("is_cut") | F.coalesce(F.col("hash") <= F.col("cut"), F.lit(False))
-                                                  | F.coalesce(F.col("hash") == F.col("last"), F.lit(False)))
+                                                  | F.coalesce(F.array_contains("later", F.col("hash")), F.lit(False)))
     shards = F.when(F.col("size") == 0, F.array().cast("array<int>")).otherwise(F.concat(
         F.coalesce("whole", F.array().cast("array<int>")),
         F.when(taken_again, F.array("part")).otherwise(F.array().cast("array<int>"))))

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, quality_classifier, quality_rules, source_mixing, toxicity
+from logweave.llm import bpe, quality_classifier, quality_rules, source_mixing, toxicity, vector_search, warc
 from logweave.llm.storage import read_table, stored
+from logweave.session import run_dir
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +64,22 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_classifier.train(docs, labels)
     return quality_classifier.score(docs, model).select(
         "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, by integer inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("vec_id"), vector_search.to_integers(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its WARC record tells it, after writing and reading archives."""
+    path = run_dir(spark, "warc")
+    warc.write_pages(read_table(spark, tables_dir, "pages"), path)
+
+    def page(urn: str) -> Column:
+        return F.regexp_extract(urn, warc.PAGE_URN + r"(-?\d+)", 1).try_cast("bigint")
+
+    return warc.read_archives(spark, path, with_payload=False).where("problem is null").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

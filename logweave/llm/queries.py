@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, quality_classifier, quality_rules, source_mixing, toxicity, vector_search, warc
+from logweave.llm import bpe, near_duplicates, quality_classifier, quality_rules, source_mixing, toxicity, vector_search, warc
 from logweave.llm.storage import read_table, stored
 from logweave.session import run_dir
 
@@ -83,3 +83,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return warc.read_archives(spark, path, with_payload=False).where("problem is null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, near_duplicates, quality_classifier, quality_rules, source_mixing, toxicity, vector_search, warc
+from logweave.llm import bpe, near_duplicates, quality_classifier, quality_rules, repeated_passages, source_mixing, toxicity, vector_search, warc
 from logweave.llm.storage import read_table, stored
 from logweave.session import run_dir
 
@@ -88,3 +88,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates each document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once passages of 400 bytes that occur twice are gone."""
+    docs = read_table(spark, tables_dir, "documents").select(F.struct("doc_id").alias("row"), "text")
+    return repeated_passages.without_repeats(docs, with_text=False).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

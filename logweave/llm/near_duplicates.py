@@ -31,8 +31,9 @@ from logweave.llm.text_arrays import BASE, IS_SPACE, LOWER, SpanHasher, scramble
 
 SHINGLE = 5
 
-# 28 bands of 6 slots miss a pair of similarity 0.85 with a chance of 2 in a million.
-BANDS, ROWS = 28, 6
+# 32 bands of 8 slots miss a pair of similarity 0.85 with a chance of 4 in 100,000,
+# one of 0.9 with 2 in 100 million, and seldom name pairs that share one passage.
+BANDS, ROWS = 32, 8
 SLOTS = BANDS * ROWS
 
 
@@ -155,8 +156,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = linked.join(groups.select(*key, F.col("node").alias("doc_id")), [*key, "doc_id"]) \
         .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bands")
     members = stored(band_members(nodes), "band-members")
-    shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("band")
-    members = stored(members.join(shared, "band").withColumn("order", F.xxhash64("node")), "band-members")
+    shared = members.groupBy("band").agg(F.count("*").alias("met")).where("met > 1")
+    members = stored(members.join(shared, "band"), "band-members")
+    # Documents that meet most others come first: copies of one original differ
+    # more from each other than from the original.
+    central = members.groupBy("node").agg((-F.sum("met")).alias("order"))
+    members = stored(members.drop("met").join(central, "node"), "band-members")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(members.select("node").distinct(), "node")
     sets = stored(full_sets(texts), "shingle-sets")
@@ -179,7 +184,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         # What is left of a bucket are the members behind its pivots.
         done = chosen.groupBy("band").agg(F.max(F.struct("order", "node")).alias("last"))
         members = stored(members.join(done, "band").where(F.struct("order", "node") > F.col("last")).drop("last"), "band-members")
-        pivots *= 8
+        pivots *= 32
 
     roots = groups.select(*key, "node", "rows")
     if labels is not None:

@@ -9,7 +9,7 @@ where v led.  Arcs are kept as what each state has lost: an arc for w exists
 where the arc for its left part existed when w was made.
 
 A text is cut into words by the split pattern; the one path of the automaton
-that spells a word is found left to right, a table lookup per candidate token.
+that spells a word is found left to right, trying long tokens first.
 Texts decode by joining the bytes on the arcs.
 
 A NULL text is empty.  Texts of any length are encoded whole.
@@ -29,7 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded words remembered by a task before it starts afresh.
-MEMORY = 200_000
+MEMORY = 500_000
+
+# Transitions a task keeps in its table.
+TABLE_ARCS = 1_000_000
 
 
 def byte_of_character() -> dict[str, int]:
@@ -54,12 +57,14 @@ class TokenAutomaton:
         self.users = {0: 0}
         self.lost: list[dict[int, int]] = [{}]
         self.merges = len(merges)
+        self.table: dict[int, bool] = {}
         for token, i in vocab.items():
             if len(token) == 1:
                 self.state_after[i], self.made[i] = 0, -1
                 self.users[0] += 1
         for rank, (u, v) in enumerate(merges):
             self._merge(vocab[u], vocab[v], vocab[u + v], rank)
+        self.table.clear()
         self.token_of = {self.bytes_of[i]: i for i in self.state_after}
 
     def _merge(self, u: int, v: int, w: int, rank: int) -> None:
@@ -79,6 +84,16 @@ class TokenAutomaton:
             self.state_after[u] = state
         self.lost[state][v] = rank
 
+    def leads_on(self, state: int, token: int) -> bool:
+        """``has_arc`` with its answers kept in the transition table."""
+        key = state << 32 | token
+        found = self.table.get(key)
+        if found is None:
+            if len(self.table) > TABLE_ARCS:
+                self.table.clear()
+            found = self.table[key] = self.has_arc(state, token)
+        return found
+
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may come next: no left part was lost before it was merged on."""
         lost, until = self.lost[state], self.merges
@@ -91,20 +106,26 @@ class TokenAutomaton:
 
     def encode_word(self, word: bytes) -> bytes:
         """Token ids of one word as little-endian unsigned 32-bit integers."""
-        ends: list[int] = [-1]
-        for end in range(1, len(word) + 1):
-            found = -1
-            for start in range(max(0, end - self.longest), end):
-                token = self.token_of.get(word[start:end])
-                if token is not None and (start == 0 or self.has_arc(self.state_after[ends[start]], token)):
-                    found = token
+        tokens = self.token_of
+        if word in tokens:
+            return struct.pack("<I", tokens[word])
+        # A prefix has one path at most: a position that leads nowhere once never leads on.
+        path, dead = [(0, 0)], set()
+        state, end = 0, min(len(word), self.longest)
+        while path[-1][0] < len(word):
+            at = path[-1][0]
+            while end > at:
+                token = tokens.get(word[at:end])
+                if token is not None and end not in dead and (at == 0 or self.leads_on(state, token)):
+                    path.append((end, token))
+                    state, end = self.state_after[token], min(len(word), end + self.longest)
                     break
-            ends.append(found)
-        ids, end = [], len(word)
-        while end:
-            ids.append(ends[end])
-            end -= len(self.bytes_of[ends[end]])
-        return struct.pack(f"<{len(ids)}I", *reversed(ids))
+                end -= 1
+            else:
+                dead.add(at)
+                path.pop()
+                state, end = self.state_after.get(path[-1][1], 0), at - 1
+        return struct.pack(f"<{len(path) - 1}I", *(token for _, token in path[1:]))
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> TokenAutomaton:

@@ -58,7 +58,7 @@ def bounded_candidates(cells: DataFrame, queries: np.ndarray, ids: np.ndarray, l
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                codes = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint8).reshape(part.num_rows, -1)
+                codes = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint8).reshape(part.num_rows, -1).astype(float)
                 estimate = vectors @ (codes * step + (low + (step - 1) / 2)).T
                 top = np.concatenate([best, estimate], axis=1)
                 best = np.partition(top, top.shape[1] - k, axis=1)[:, -k:]

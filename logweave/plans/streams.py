@@ -196,16 +196,18 @@ def staged_ingest_backfill(
     spark: SparkSession, tables_dir: str, run: str | None = None, topic: str = INGEST_TOPIC,
     client_factory: Callable[[], DeliveryClient] = AcknowledgingClient,
     transform: Callable[[Column], Column] = identity,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The staged ingest over the whole replay as one batch.
 
     Runs the streaming job's batch handler once on the static log, so save,
-    audit lines and delivery are the same code; a rerun into the same folder
-    replaces every output.
+    audit lines and delivery are the same code.  ``run`` must be a new folder.
+    The width of every step follows the data; ``tasks`` fixes that of the
+    delivery, for a service that takes only so many connections.
     """
     use_utc(spark)
     run = new_output_dir(spark, "staged_ingest_backfill", run)
-    job = jobs.StagedIngest(run, client_factory=client_factory, transform=transform)
+    job = jobs.StagedIngest(run, tasks=tasks, client_factory=client_factory, transform=transform)
     job(read_log(spark, tables_dir, [topic]), 0)
     return sinks.read_batches(spark, f"{run}/status").select(
         "partition", "offset", "value", "status"

@@ -36,12 +36,14 @@ def kafka_options(
     starting_offsets: str = "earliest",
     extra: Mapping[str, str] | None = None,
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options of an unauthenticated scan of every partition of one topic.
 
     Client properties in ``extra`` are passed through with the ``kafka.``
     prefix; the named arguments win over them.  ``max_offsets_per_trigger``
-    bounds a micro-batch, and with it the rows a batch handler persists.
+    bounds a micro-batch, and with it the rows a batch handler persists.  A read
+    fails when offsets it needs are gone, unless ``fail_on_data_loss`` is off.
     """
     opts: dict[str, str] = {}
     for k, v in (extra or {}).items():
@@ -52,7 +54,7 @@ def kafka_options(
             "subscribe": topic,
             "startingOffsets": starting_offsets,
             "includeHeaders": "true",
-            "failOnDataLoss": "false",
+            "failOnDataLoss": str(fail_on_data_loss).lower(),
         }
     )
     if max_offsets_per_trigger:
@@ -71,6 +73,7 @@ def group_scan_options(
     starting_offsets: str = "earliest",
     extra: Mapping[str, str] | None = None,
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options of an authenticated consumer-group scan.
 
@@ -78,7 +81,9 @@ def group_scan_options(
     before (Spark keeps its own positions in the query checkpoint).  The
     credentials are escaped into the login string; never log the result.
     """
-    opts = kafka_options(bootstrap_servers, topic, starting_offsets, extra, max_offsets_per_trigger)
+    opts = kafka_options(
+        bootstrap_servers, topic, starting_offsets, extra, max_offsets_per_trigger, fail_on_data_loss
+    )
     opts.update(
         {
             "kafka.group.id": group_id,

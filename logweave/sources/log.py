@@ -51,11 +51,13 @@ def read_log_stream(
 
     Files are picked up oldest first, so a replay keeps each partition's offset
     order when files hold ascending offset ranges.  ``file_glob`` picks the log
-    files out of a folder that holds other tables too.
+    out of a folder that holds other tables too; it matches single files and
+    folders of part files alike.  Files of any age are read, also those that
+    were written long before a resumed run finds them.
     """
-    reader = spark.readStream.schema(LOG_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(LOG_SCHEMA).option("latestFirst", "false").option("maxFileAge", "36500d")
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        folder = f"{folder.rstrip('/')}/{file_glob}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _topic_filter(reader.parquet(folder), topics)

@@ -35,7 +35,7 @@ from logweave.operators.stages import (
 from logweave.schema import LOG_COLUMNS, MESSAGE_KEY
 from logweave.streaming import sinks
 from logweave.streaming.recovery import run_with_restarts
-from logweave.streaming.sequencer import PartitionProgress, advance
+from logweave.streaming.sequencer import PartitionProgress, advance, written_keys
 
 
 @dataclass
@@ -116,29 +116,32 @@ class MeteredEnrichment:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh, new_progress = advance(
+        fresh, new_progress, cached = advance(
             batch, batch_id, self.progress, ["headers", "value", self.clock],
             bucket_width=self.bucket_width,
+            written=written_keys(spark, f"{self.run}/rows", batch_id, ["partition", "offset"]),
         )
-        records = decode.decode_value_only(
-            fresh, self.on_null, keep=[self.clock, "running_count"]
-        )
-        rows = metered_progress(
-            records, self.start, self.clock, self.reversed_elapsed, self.client_factory
-        )
-        sinks.write_batch(rows, f"{self.run}/rows", batch_id)
-        written = spark.read.parquet(sinks.batch_path(f"{self.run}/rows", batch_id))
-        sinks.print_sink(written, f"{self.run}/print", batch_id)
-        sinks.discard_sink(written)
-        received = written.count()
-        counts = {"print": received, "discard": received}
-        if self.record_sink is not None:
-            sinks.callback_sink(written.select("partition", "offset", "line"),
-                                self.record_sink, batch_id)
-            counts["callback"] = received
-        sinks.record_sink_counts(spark, counts, f"{self.run}/sink_counts", batch_id)
-        self.progress.write(new_progress, batch_id)
-        fresh.unpersist()
+        try:
+            records = decode.decode_value_only(
+                fresh, self.on_null, keep=[self.clock, "running_count"]
+            )
+            rows = metered_progress(
+                records, self.start, self.clock, self.reversed_elapsed, self.client_factory
+            )
+            sinks.write_batch(rows, f"{self.run}/rows", batch_id)
+            written = spark.read.parquet(sinks.batch_path(f"{self.run}/rows", batch_id))
+            sinks.print_sink(written, f"{self.run}/print", batch_id)
+            sinks.discard_sink(written)
+            received = written.count()
+            counts = {"print": received, "discard": received}
+            if self.record_sink is not None:
+                sinks.callback_sink(written.select("partition", "offset", "line"),
+                                    self.record_sink, batch_id)
+                counts["callback"] = received
+            sinks.record_sink_counts(spark, counts, f"{self.run}/sink_counts", batch_id)
+            self.progress.write(new_progress, batch_id)
+        finally:
+            cached.unpersist()
 
 
 # ---------------------------------------------------------------- staged ingest
@@ -149,13 +152,14 @@ class StagedIngest:
     """Per batch: decode, save, transform, deliver, in that order.
 
     The save writes the batch's records (keyed by topic, partition, offset)
-    before anything is delivered, and delivery reads the saved records.  A
+    before anything is delivered, and delivery reads the saved records, spread
+    over ``tasks`` tasks (as many as the saved files give if None).  A
     replayed batch overwrites its own saved and status folders.
     """
 
     run: str
     on_null: str = "keep"
-    tasks: int = 16
+    tasks: int | None = 16
     transform: Callable[[Column], Column] = field(default=lambda v: v)
     client_factory: Callable[[], DeliveryClient] = AcknowledgingClient
     bucket_width: int = DEFAULT_BUCKET_WIDTH
@@ -165,27 +169,32 @@ class StagedIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh, new_progress = advance(
+        fresh, new_progress, cached = advance(
             batch, batch_id, self.progress, ["headers", "key", "value"], count=False,
             bucket_width=self.bucket_width,
+            written=written_keys(spark, f"{self.run}/saved", batch_id),
         )
-        records = spread(decode.decode_keyed(fresh, self.on_null, keep=["topic"]), self.tasks)
-        sinks.write_batch(records, f"{self.run}/saved", batch_id)
-        saved = spark.read.parquet(sinks.batch_path(f"{self.run}/saved", batch_id))
-        audit = with_record_text(saved).select(
-            "partition", "offset",
-            F.inline(audit_lines(F.col("record_text"), F.col("value"))),
-        )
-        sinks.write_batch(audit.select("line"), f"{self.run}/audit", batch_id, "text")
-        payloads = saved.select(
-            "partition", "offset",
-            idempotency_key().alias("idempotency_key"),
-            self.transform(F.col("value")).alias("value"),
-        )
-        status = deliver(payloads, client_factory=self.client_factory)
-        sinks.write_batch(status, f"{self.run}/status", batch_id)
-        self.progress.write(new_progress, batch_id)
-        fresh.unpersist()
+        try:
+            records = decode.decode_keyed(fresh, self.on_null, keep=["topic"])
+            sinks.write_batch(records, f"{self.run}/saved", batch_id)
+            saved = spark.read.parquet(sinks.batch_path(f"{self.run}/saved", batch_id))
+            audit = with_record_text(saved).select(
+                "partition", "offset",
+                F.inline(audit_lines(F.col("record_text"), self.transform(F.col("value")))),
+            )
+            sinks.write_batch(audit.select("line"), f"{self.run}/audit", batch_id, "text")
+            payloads = saved.select(
+                "partition", "offset",
+                idempotency_key().alias("idempotency_key"),
+                self.transform(F.col("value")).alias("value"),
+            )
+            if self.tasks:
+                payloads = spread(payloads, self.tasks)
+            status = deliver(payloads, client_factory=self.client_factory)
+            sinks.write_batch(status, f"{self.run}/status", batch_id)
+            self.progress.write(new_progress, batch_id)
+        finally:
+            cached.unpersist()
 
 
 # ---------------------------------------------------------------- archive and counts
@@ -205,12 +214,17 @@ class RawArchive:
         self.progress = PartitionProgress(f"{self.run}/progress")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, new_progress = advance(batch, batch_id, self.progress, LOG_COLUMNS, count=False)
-        sinks.write_batch(
-            fresh.select(*LOG_COLUMNS), f"{self.run}/archive", batch_id, partition_by=("topic",)
+        fresh, new_progress, cached = advance(
+            batch, batch_id, self.progress, LOG_COLUMNS, count=False,
+            written=written_keys(batch.sparkSession, f"{self.run}/archive", batch_id),
         )
-        self.progress.write(new_progress, batch_id)
-        fresh.unpersist()
+        try:
+            sinks.write_batch(
+                fresh.select(*LOG_COLUMNS), f"{self.run}/archive", batch_id, partition_by=("topic",)
+            )
+            self.progress.write(new_progress, batch_id)
+        finally:
+            cached.unpersist()
 
 
 @dataclass
@@ -224,14 +238,17 @@ class RunningCounts:
         self.progress = PartitionProgress(f"{self.run}/progress")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, new_progress = advance(
-            batch, batch_id, self.progress, [], bucket_width=self.bucket_width
-        )
-        sinks.write_batch(
-            fresh.select(*MESSAGE_KEY, "running_count"), f"{self.run}/counts", batch_id
+        fresh, new_progress, cached = advance(
+            batch, batch_id, self.progress, [], bucket_width=self.bucket_width,
+            written=written_keys(batch.sparkSession, f"{self.run}/counts", batch_id),
         )
-        self.progress.write(new_progress, batch_id)
-        fresh.unpersist()
+        try:
+            sinks.write_batch(
+                fresh.select(*MESSAGE_KEY, "running_count"), f"{self.run}/counts", batch_id
+            )
+            self.progress.write(new_progress, batch_id)
+        finally:
+            cached.unpersist()
 
 
 def gauge(spark: SparkSession, run: str) -> DataFrame:

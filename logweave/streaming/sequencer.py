@@ -4,8 +4,9 @@ continuing running counts.
 A log delivers each partition in offset order; an at-least-once copy of a
 message can show up again in a later batch.  The progress of a partition is
 two numbers: how many messages it has delivered and its highest offset.  A
-message at or below the highest offset is a copy and is dropped; new messages
-are ranked within the batch (skew-safe, see ``operators.ordering``) and their
+message above the highest offset is new.  One at or below it is looked up in
+what the job has written: a copy is dropped, a message that only arrives late is
+kept, or refused where the job numbers messages.  New messages are ranked within the batch (skew-safe, see ``operators.ordering``) and their
 counts continue from the stored total.
 
 Progress is stored as a small table, one row per partition, in a folder per
@@ -94,6 +95,17 @@ def _remove_dir(path: str) -> None:
         filesystem.delete_dir(inner)
 
 
+def written_keys(
+    spark: SparkSession, folder: str, batch_id: int, keys: list[str] = MESSAGE_KEY
+) -> DataFrame | None:
+    """Keys of the messages that batches before ``batch_id`` wrote into ``folder``."""
+    if batch_id <= 0:
+        return None
+    kinds = {"topic": "string", "partition": "int", "offset": "long"}
+    schema = ", ".join(f"`{k}` {kinds[k]}" for k in keys) + ", batch int"
+    return spark.read.schema(schema).parquet(folder).filter(F.col("batch") < batch_id).drop("batch")
+
+
 def advance(
     batch: DataFrame,
     batch_id: int,
@@ -101,13 +113,19 @@ def advance(
     columns: list[str],
     count: bool = True,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
-) -> tuple[DataFrame, DataFrame]:
+    written: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """New messages of one micro-batch, and the progress after it.
 
-    Returns ``(fresh, new_progress)``: ``fresh`` holds one row per message not
+    Returns ``(fresh, new_progress, cached)``: ``fresh`` holds one row per message not
     seen before, with ``columns`` and (when ``count``) its ``running_count``;
-    ``new_progress`` is the table to store for this batch.  ``fresh`` is
-    persisted (both results read it); call ``fresh.unpersist()`` when done.
+    ``new_progress`` is the table to store for this batch.  Both read
+    ``cached``, the batch's messages, so that the source is read once; call
+    ``cached.unpersist()`` when done.
+
+    ``written`` holds the keys of all messages written before.  With it, unseen
+    messages below the highest offset count as new; with ``count`` they raise,
+    because later messages already have their numbers.
     """
     spark = batch.sparkSession
     before = progress.before(spark, batch_id)
@@ -115,17 +133,20 @@ def advance(
     # the data, so it is always broadcast and the batch is never shuffled for it.
     known = F.broadcast(before)
     cols = MESSAGE_KEY + [c for c in columns if c not in MESSAGE_KEY]
-    fresh = (
-        batch.select(*cols).distinct()
-        .join(known, PARTITION_KEY, "left")
-        .filter(F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset")))
-    )
-    if count:
-        fresh = with_running_count(fresh, "_batch_rank", bucket_width=bucket_width).withColumn(
-            "running_count",
-            (F.coalesce(F.col("records_seen"), F.lit(0)) + F.col("_batch_rank")).cast("long"),
-        ).drop("_batch_rank")
-    fresh = fresh.drop("records_seen", "high_offset").persist()
+    messages = batch.select(*cols).distinct().join(known, PARTITION_KEY, "left").persist()
+    fresh = messages.filter(F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset")))
+    if written is not None:
+        late = messages.filter(F.col("offset") <= F.col("high_offset")).join(
+            written, written.columns, "left_anti"
+        )
+        if not count:
+            fresh = fresh.unionByName(late)
+        elif first := late.select(*MESSAGE_KEY).first():
+            messages.unpersist()
+            raise RuntimeError(
+                f"message {first['topic']}:{first['partition']}:{first['offset']} arrived after "
+                "later messages were numbered; replay the log in offset order in a new run folder"
+            )
     added = fresh.groupBy(*PARTITION_KEY).agg(
         F.count(F.lit(1)).alias("_added"), F.max("offset").alias("_high")
     )
@@ -135,4 +156,9 @@ def advance(
         .cast("long").alias("records_seen"),
         F.greatest("high_offset", "_high").alias("high_offset"),
     )
-    return fresh, new_progress
+    if count:
+        fresh = with_running_count(fresh, "_batch_rank", bucket_width=bucket_width).withColumn(
+            "running_count",
+            (F.coalesce(F.col("records_seen"), F.lit(0)) + F.col("_batch_rank")).cast("long"),
+        ).drop("_batch_rank")
+    return fresh.drop("records_seen", "high_offset"), new_progress, messages

@@ -5,11 +5,11 @@ shingle a random permutation of the signature's slots and one rank per slot, a
 slot keeping the least; a document is done in the round after which no later
 rank could be lower.  Bands of the signature name candidates.
 
-Documents with equal sets stand for one another.  Within a band's bucket a few
-pivots are compared with all members whose component differs; links found merge
-components, and the rest is compared with more pivots each round until every
-bucket holds one component or every pair has been compared.  So large groups of
-copies cost one comparison per member, and no pair of different texts is lost.
+Documents with equal sets stand for one another.  The most central document of
+each band's bucket is compared with all others in it, which joins large groups
+of copies at one comparison per member.  Buckets that still hold several
+components are settled by prefix filtering: two sets that overlap enough share a
+shingle among the rarest of each, so only such pairs are compared, and none is lost.
 
 Texts without words have no shingles and link with nothing.  Rows sharing a
 doc_id count as one document; rows with a NULL doc_id link with nothing.
@@ -142,6 +142,45 @@ def similar_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where(F.col("both") * 100 >= (F.col("total") - F.col("both")) * percent).select("a", "b")
 
 
+def central_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each band's most central document with the others of the band."""
+    first = members.groupBy("band").agg(F.min(F.struct("order", "node", "size")).alias("first"))
+    near = F.least("size", "first.size") * 100 >= F.greatest("size", "first.size") * percent
+    return members.join(first, "band").where((F.col("node") != F.col("first.node")) & near) \
+        .select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
+
+
+def rare_shingle_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar, among documents whose bands hold several.
+
+    With each set sorted by how many documents have a shingle, the first one that
+    two sets share has the whole overlap behind it in both, which bounds its place.
+    """
+    labelled = members.join(labels.withColumnRenamed("root", "label"), "node", "left") \
+        .select("band", "node", F.coalesce("label", "node").alias("label"))
+    labelled = stored(labelled, "band-labels")
+    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    rest = labelled.join(mixed.select("band"), "band").select("node", "label").distinct()
+    shingles = stored(sets.join(rest, "node"), "mixed-sets").select(
+        "node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    met = shingles.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1")
+    in_set = W.partitionBy("node")
+    # Shingles of one document only come first in every set and match nothing.
+    place = F.col("size") - F.count("*").over(in_set) + F.row_number().over(in_set.orderBy("met", "shingle"))
+    rare = shingles.join(met, "shingle").withColumn("place", place) \
+        .where((F.col("size") - F.col("place") + 1) * 100 >= F.col("size") * percent).drop("met")
+    rare = stored(rare, "rare-shingles")
+    # One side leaves out each shingle's largest component, whose members need no comparison.
+    main = rare.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle") \
+        .agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count("*").alias("labels")).where("labels > 1")
+    others = rare.join(main.select("shingle", "main"), "shingle").where("label <> main").alias("x")
+    needed = (F.col("x.size") + F.col("y.size")) * percent
+    behind = [(F.col(f"{s}.size") - F.col(f"{s}.place") + 1) * (100 + percent) >= needed for s in "xy"]
+    return others.join(
+        rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & behind[0] & behind[1]
+    ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document (doc_id, text).
 
@@ -165,32 +204,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(members.select("node").distinct(), "node")
     sets = stored(full_sets(texts), "shingle-sets")
-    labels, links, pivots = None, None, 1
-    while not members.isEmpty():
-        labelled = members.withColumn("label", F.col("node")) if labels is None else members.join(
-            labels.withColumnRenamed("root", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
-        labelled = stored(labelled, "band-labels")
-        mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        first = F.row_number().over(W.partitionBy("band").orderBy("order", "node"))
-        chosen = labelled.join(mixed.select("band"), "band").withColumn("n", first).where(F.col("n") <= pivots)
-        chosen = stored(chosen.drop("n"), "pivots").alias("p")
-        near = F.least("p.size", "m.size") * 100 >= F.greatest("p.size", "m.size") * percent
-        pairs = labelled.alias("m").join(chosen, F.col("p.band") == F.col("m.band")).where(
-            (F.col("p.label") != F.col("m.label")) & near
-        ).select(F.least("p.node", "m.node").alias("a"), F.greatest("p.node", "m.node").alias("b")).distinct()
-        found = stored(similar_links(pairs, sets, percent), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        # What is left of a bucket are the members behind its pivots.
-        done = chosen.groupBy("band").agg(F.max(F.struct("order", "node")).alias("last"))
-        members = stored(members.join(done, "band").where(F.struct("order", "node") > F.col("last")).drop("last"), "band-members")
-        pivots *= 32
-
-    roots = groups.select(*key, "node", "rows")
-    if labels is not None:
-        roots = roots.join(labels, "node", "left")
-    else:
-        roots = roots.withColumn("root", F.lit(None).cast("long"))
+    found = stored(similar_links(central_pairs(members, percent), sets, percent), "similar-pairs")
+    pairs = rare_shingle_pairs(members, components(found), sets, percent)
+    labels = components(found.unionByName(stored(similar_links(pairs, sets, percent), "similar-pairs")))
+
+    roots = groups.select(*key, "node", "rows").join(labels, "node", "left")
     moved = roots.where("rows > 1 or root is not null").select(*key, F.coalesce("root", "node").alias("component_id"))
     return prints.drop("bands").join(moved, key, "left").select(
         "doc_id", "n_shingles",

@@ -41,19 +41,43 @@ def texts_of(docs) -> dict[int, str]:
     return {r.doc_id: r.text or "" for r in docs.collect()}
 
 
-def test_near_duplicates_match_all_pairs(docs):
+def grouped_by_all_pairs(texts: dict[int, str]) -> set[tuple]:
+    """What near_duplicates returns, from comparing every pair of texts."""
     sets = {}
-    for i, text in texts_of(docs).items():
+    for i, text in texts.items():
         found = WORD.findall("".join(c.lower() if c < "\x80" else c for c in text))
         sets[i] = {tuple(found[k:k + 5]) for k in range(max(1, len(found) - 4))} if found else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a]
+             and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     root = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if a != b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return {(i, len(sets[i]), root[i], root[i] == i) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs):
     got = {tuple(r) for r in near_duplicates.near_duplicates(docs.select("doc_id", "text")).collect()}
-    assert got == {(i, len(sets[i]), root[i], root[i] == i) for i in sets}
+    assert got == grouped_by_all_pairs(texts_of(docs))
+
+
+def test_near_duplicates_of_near_duplicates(spark):
+    """Variants of one text that differ too much from it, but partly not from each other."""
+    rng = random.Random(11)
+
+    def edited(text: str, edits: int) -> str:
+        parts = text.split(" ")
+        for i in rng.sample(range(len(parts)), edits):
+            parts[i] = words(rng, 1) + "x"
+        return " ".join(parts)
+
+    original = words(rng, 150)
+    variants = [edited(original, k) for k in range(1, 9) for _ in range(6)]
+    texts = dict(enumerate(variants + [edited(t, 1) for t in variants[-12:]] + [original]))
+    want = grouped_by_all_pairs(texts)
+    assert 5 < sum(row[3] for row in want) < 40
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"))
+    assert {tuple(r) for r in got.collect()} == want
 
 
 def test_repeated_passages_match_every_window(docs):

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.text import idempotency_key, normalized_status
-from logweave.operators.joins import broadcast_if_small
+from logweave.functions.text import decode_text, idempotency_key, normalized_status
+from logweave.operators.messages import messages_by_key
 from logweave.schema import MESSAGE_KEY, PARTITION_KEY
 
 DELIVERED = "delivered"
@@ -93,27 +93,27 @@ def delivery_daily_summary(attempts: DataFrame) -> DataFrame:
     )
 
 
-def redelivery_queue(records: DataFrame, attempts: DataFrame) -> DataFrame:
+def redelivery_queue(log: DataFrame, attempts: DataFrame) -> DataFrame:
     """Messages in the delivered range that no attempt delivered.
 
-    ``records`` holds one row per message with the decoded ``value``.  The range
-    of a partition is offsets up to its greatest attempted offset; partitions
-    without attempts have none.
+    ``log`` holds raw log rows.  The range of a partition is offsets up to its
+    greatest attempted offset; partitions without attempts have none.  Only rows in
+    range are deduplicated.  The ranges have one row per partition, so they are broadcast.
     """
     ranges = attempts.groupBy(*PARTITION_KEY).agg(F.max("offset").alias("_max_attempted"))
     per_message = attempts.groupBy(*MESSAGE_KEY).agg(
         F.count(F.lit(1)).alias("_attempts"), F.bool_or(_is_delivered()).alias("_delivered")
     )
-    in_range = records.join(broadcast_if_small(ranges), PARTITION_KEY).filter(
+    in_range = log.join(F.broadcast(ranges), PARTITION_KEY).filter(
         F.col("offset") <= F.col("_max_attempted")
     )
     return (
-        in_range.join(per_message, MESSAGE_KEY, "left")
+        messages_by_key(in_range, ["value"]).join(per_message, MESSAGE_KEY, "left")
         .filter(~F.coalesce("_delivered", F.lit(False)))
         .select(
             "partition", "offset",
             idempotency_key().alias("idempotency_key"),
-            "value",
+            decode_text("value").alias("value"),
             F.coalesce("_attempts", F.lit(0)).cast("long").alias("attempts"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweave.functions.text import decode_text, is_well_formed
 from logweave.operators.messages import distinct_messages
 from logweave.operators.ordering import DEFAULT_BUCKET_WIDTH, newest_before
-from logweave.schema import LOG_COLUMNS, MESSAGE_KEY, PARTITION_KEY
+from logweave.schema import MESSAGE_KEY, PARTITION_KEY
 
 
 def partition_skew(log: DataFrame) -> DataFrame:
@@ -88,17 +88,25 @@ def late_arrivals(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> D
 def repeated_messages(log: DataFrame) -> DataFrame:
     """Messages held in more than one row, and whether the copies differ.
 
-    Identical rows collapse in a partial aggregation over all eight columns
-    (NULLs equal, headers compared element by element), so even a message with
-    millions of copies costs one row per map task; the second step counts rows
-    and variants per message.
+    Rows are compared by a SHA-256 digest of the other columns (NULLs equal, headers
+    element by element), so no payload is shuffled and a message with millions of
+    copies costs one row per map task.
     """
-    variants = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+
+    def part(value) -> F.Column:
+        return F.coalesce(F.sha2(value, 256), F.lit("null"))
+
+    headers = F.transform("headers", lambda h: F.concat_ws(":", part(F.encode(h["key"], "UTF-8")), part(h["value"])))
+    digest = F.sha2(F.concat_ws(
+        ",", part(F.col("key")), part(F.col("value")),
+        F.coalesce(F.unix_micros("timestamp").cast("string"), F.lit("null")),
+        F.coalesce(F.col("timestampType").cast("string"), F.lit("null")),
+        F.coalesce(F.array_join(headers, ";"), F.lit("null")),
+    ), 256)
     return (
-        variants.groupBy(*MESSAGE_KEY)
-        .agg(F.sum("_rows").alias("copies"), F.count(F.lit(1)).alias("_variants"))
+        log.select(*MESSAGE_KEY, digest.alias("_digest")).groupBy(*MESSAGE_KEY)
+        .agg(F.count(F.lit(1)).alias("copies"), (F.min("_digest") != F.max("_digest")).alias("differing"))
         .filter(F.col("copies") > 1)
-        .select(*MESSAGE_KEY, F.col("copies").cast("long"), (F.col("_variants") > 1).alias("differing"))
     )
 
 

@@ -45,19 +45,6 @@ class DeliveryClient(Protocol):
     def close(self) -> None: ...
 
 
-class PrefixEnrichmentClient:
-    """In-process enrichment: the response is a fixed prefix and the record text."""
-
-    def open(self) -> None:
-        pass
-
-    def enrich(self, records: pd.Series) -> pd.Series:
-        return API_RESPONSE_PREFIX + records.astype(object).where(records.notna(), "null")
-
-    def close(self) -> None:
-        pass
-
-
 class AcknowledgingClient:
     """In-process delivery that accepts every payload and answers ``delivered``."""
 

@@ -7,13 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.text import decode_text, idempotency_key
+from logweave.functions.text import idempotency_key
 from logweave.operators import delivery as delivery_ops
-from logweave.operators.messages import messages_by_key
 from logweave.operators.stages import AcknowledgingClient, DeliveryClient, deliver
 from logweave.plans.common import INGEST_TOPIC
 from logweave.plans.progress import decoded_values
-from logweave.schema import MESSAGE_KEY
 from logweave.session import new_output_dir, use_utc
 from logweave.sources.log import read_log, read_table
 
@@ -49,9 +47,7 @@ def redelivery_queue(
     """Write the messages to send again (in range, never delivered) as a table."""
     out = new_output_dir(spark, "redelivery_queue", out_dir)
     use_utc(spark)
-    msgs = messages_by_key(read_log(spark, tables_dir, [topic]), ["value"])
-    records = msgs.select(*MESSAGE_KEY, decode_text("value").alias("value"))
-    queue = delivery_ops.redelivery_queue(records, _attempts(spark, tables_dir))
+    queue = delivery_ops.redelivery_queue(read_log(spark, tables_dir, [topic]), _attempts(spark, tables_dir))
     queue.write.parquet(out)
     return spark.read.parquet(out)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import offsets
-from logweave.plans.common import INGEST_GROUP, INGEST_TOPIC, messages
+from logweave.plans.common import INGEST_GROUP, INGEST_TOPIC
 from logweave.session import use_utc
 from logweave.sources.log import read_log, read_table
 
@@ -48,8 +48,8 @@ def resume_backlog(
 ) -> DataFrame:
     """The messages a stopped group reads again when it resumes from its last commits."""
     positions = resume_positions(spark, tables_dir, group_id, topic)
-    msgs = messages(spark, tables_dir, ["timestamp"], [topic])
-    return offsets.resume_backlog(msgs, positions).select("partition", "offset", "timestamp")
+    backlog = offsets.resume_backlog(read_log(spark, tables_dir, [topic]), positions)
+    return backlog.select("partition", "offset", "timestamp").distinct()
 
 
 def commit_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from logweave.operators.stages import EnrichmentClient, enrich
 from logweave.plans.common import METERED_TOPIC, messages
 from logweave.plans.records import write_lines
 from logweave.schema import MESSAGE_KEY
-from logweave.session import new_output_dir, use_utc
+from logweave.session import new_output_dir, run_dir, use_utc
 from logweave.sources.log import read_log
 
 PARTS = ["days", "hours", "minutes", "seconds"]
@@ -128,14 +128,23 @@ def api_enrich(
     spark: SparkSession, tables_dir: str, topic: str = METERED_TOPIC,
     client_factory: Callable[[], EnrichmentClient] | None = None,
 ) -> DataFrame:
-    """Each metered message's enrichment response beside its position."""
+    """Each metered message's enrichment response beside its position.
+
+    A client's responses are written once and read back, so it sees each message
+    once however many sinks read the result.
+    """
     msgs = messages(spark, tables_dir, ["headers", "value"], [topic])
     records = with_record_text(decode.decode_value_only(msgs)).select(
         "partition", "offset", "record_text"
     )
-    return enrich(records, "record_text", "api_response", client_factory).select(
+    responses = enrich(records, "record_text", "api_response", client_factory).select(
         "partition", "offset", "api_response"
     )
+    if client_factory is None:
+        return responses
+    out = run_dir(spark, "api_enrich")
+    responses.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def metered_enrichment_backfill(

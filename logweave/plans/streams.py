@@ -12,6 +12,7 @@ replayed micro-batch rewrites only its own batch folders there.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 from collections.abc import Callable, Sequence
 
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from logweave.operators import decode
 from logweave.operators import offsets as offsets_ops
 from logweave.operators.messages import distinct_messages
+from logweave.operators.progress import DEFAULT_START
 from logweave.operators.stages import (
     AcknowledgingClient,
     DeliveryClient,
@@ -93,19 +95,22 @@ def run_metered_enrichment(
     restart_delay_seconds: float = 5.0,
     kafka: dict[str, str] | None = None,
     bootstrap_servers: str | None = None,
+    start: dt.datetime = DEFAULT_START,
+    clock: str | None = "timestamp",
 ) -> str:
     """Run the metered enrichment stream to the end of its input; return its run folder.
 
     With ``bootstrap_servers`` (or full ``kafka`` options from
     ``sources.kafka.kafka_options``) it reads the live topic, unauthenticated,
-    from the earliest offsets, instead of the replay folder.
+    from the earliest offsets, instead of the replay folder.  Elapsed time runs
+    from ``start`` to the log column ``clock``, or to the time of handling if None.
     """
     if bootstrap_servers and kafka is None:
         kafka = kafka_options(bootstrap_servers, topic)
     run = run or run_dir(spark, "metered_enrichment")
     job = jobs.MeteredEnrichment(
         run, on_null=on_null, client_factory=client_factory, record_sink=record_sink,
-        reversed_elapsed=reversed_elapsed,
+        reversed_elapsed=reversed_elapsed, start=start, clock=clock,
     )
     jobs.run_stream(
         lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka), job, run,
@@ -153,7 +158,7 @@ def run_staged_ingest(
     topic: str = INGEST_TOPIC,
     on_null: str = "keep",
     tasks: int = INGEST_TASKS,
-    client_factory: Callable[[], DeliveryClient] = AcknowledgingClient,
+    client_factory: Callable[[], DeliveryClient] | None = None,
     max_files_per_trigger: int | None = None,
     restart_delay_seconds: float = 30.0,
     kafka: dict[str, str] | None = None,
@@ -169,8 +174,13 @@ def run_staged_ingest(
     (the identity by default).  With ``bootstrap_servers`` it reads the live
     topic as consumer group ``group_id`` over SASL_PLAINTEXT / PLAIN with the
     given credentials (or pass full ``kafka`` options from
-    ``sources.kafka.group_scan_options``) instead of the replay folder.
+    ``sources.kafka.group_scan_options``) instead of the replay folder.  A live
+    topic needs a ``client_factory``; a replay acknowledges payloads without one.
     """
+    if client_factory is None:
+        if kafka or bootstrap_servers:
+            raise ValueError("name a client_factory to deliver the payloads of a live topic")
+        client_factory = AcknowledgingClient
     if bootstrap_servers and kafka is None:
         kafka = group_scan_options(bootstrap_servers, topic, group_id, username, password)
     run = run or run_dir(spark, "staged_ingest")

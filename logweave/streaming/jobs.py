@@ -3,7 +3,7 @@
 A job is a ``foreachBatch`` handler plus a folder layout below one run folder:
 
     <run>/checkpoint          Spark's offsets and commits
-    <run>/progress/batch=N    per-partition progress after batch N
+    <run>/progress/slot-0, 1  per-partition progress after the last two batches
     <run>/<output>/batch=N    the job's outputs of batch N
 
 ``run_stream`` starts the query and waits for it under the restart policy.
@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +35,7 @@ from logweave.operators.stages import (
 from logweave.schema import LOG_COLUMNS, MESSAGE_KEY
 from logweave.streaming import sinks
 from logweave.streaming.recovery import run_with_restarts
-from logweave.streaming.sequencer import PartitionProgress, advance, written_keys
+from logweave.streaming.sequencer import PROGRESS_SCHEMA, PartitionProgress, advance, written_keys
 
 
 @dataclass
@@ -99,12 +99,13 @@ class MeteredEnrichment:
 
     Outputs: ``rows`` (progress rows, the enrichment materialised once),
     ``print`` (every line as text), a discard sink, an optional per-record
-    callback sink, and ``sink_counts`` (elements each sink received).
+    callback sink, and ``sink_counts`` (elements each sink received).  ``clock`` is
+    the log column that elapsed time runs to; None takes the time of handling.
     """
 
     run: str
     start: dt.datetime = DEFAULT_START
-    clock: str = "timestamp"
+    clock: str | None = "timestamp"
     reversed_elapsed: bool = False
     on_null: str = "keep"
     client_factory: Callable[[], EnrichmentClient] | None = None
@@ -117,27 +118,28 @@ class MeteredEnrichment:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh, new_progress, cached = advance(
-            batch, batch_id, self.progress, ["headers", "value", self.clock],
+            batch, batch_id, self.progress, ["headers", "value", *([self.clock] if self.clock else [])],
             bucket_width=self.bucket_width,
             written=written_keys(spark, f"{self.run}/rows", batch_id, ["partition", "offset"]),
         )
         try:
-            records = decode.decode_value_only(
-                fresh, self.on_null, keep=[self.clock, "running_count"]
-            )
+            clock = self.clock or "handled_at"
+            if self.clock is None:
+                fresh = fresh.withColumn(clock, F.current_timestamp())
+            records = decode.decode_value_only(fresh, self.on_null, keep=[clock, "running_count"])
             rows = metered_progress(
-                records, self.start, self.clock, self.reversed_elapsed, self.client_factory
+                records, self.start, clock, self.reversed_elapsed, self.client_factory
             )
             sinks.write_batch(rows, f"{self.run}/rows", batch_id)
             written = spark.read.parquet(sinks.batch_path(f"{self.run}/rows", batch_id))
-            sinks.print_sink(written, f"{self.run}/print", batch_id)
-            sinks.discard_sink(written)
-            received = written.count()
-            counts = {"print": received, "discard": received}
+            printed, discarded = Observation(), Observation()
+            received = F.count(F.lit(1)).alias("rows")
+            sinks.print_sink(written.select("line").observe(printed, received), f"{self.run}/print", batch_id)
+            sinks.discard_sink(written.observe(discarded, received))
+            counts = {"print": printed.get["rows"], "discard": discarded.get["rows"]}
             if self.record_sink is not None:
-                sinks.callback_sink(written.select("partition", "offset", "line"),
-                                    self.record_sink, batch_id)
-                counts["callback"] = received
+                counts["callback"] = sinks.callback_sink(
+                    written.select("partition", "offset", "line"), self.record_sink, batch_id)
             sinks.record_sink_counts(spark, counts, f"{self.run}/sink_counts", batch_id)
             self.progress.write(new_progress, batch_id)
         finally:
@@ -253,11 +255,7 @@ class RunningCounts:
 
 def gauge(spark: SparkSession, run: str) -> DataFrame:
     """Records seen per partition after the last batch written under ``run``."""
-    folder = f"{run}/progress"
-    versions = (
-        spark.read.schema("topic string, partition int, records_seen long, high_offset long, batch int")
-        .parquet(folder)
-    )
+    versions = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{run}/progress/slot-*")
     last = versions.agg(F.max("batch")).first()[0]
     if last is None:
         return versions.select("topic", "partition", "records_seen").limit(0)

@@ -9,11 +9,10 @@ what the job has written: a copy is dropped, a message that only arrives late is
 kept, or refused where the job numbers messages.  New messages are ranked within the batch (skew-safe, see ``operators.ordering``) and their
 counts continue from the stored total.
 
-Progress is stored as a small table, one row per partition, in a folder per
-batch id below the query's checkpoint folder: batch ``n`` reads the version
-of batch ``n - 1`` and writes its own, so a replayed batch sees exactly what
-it saw the first time, a restart continues the counts, and a new checkpoint
-folder starts them again at 1.
+Progress is stored as a small table, one row per partition, in two folders that
+take turns: batch ``n`` reads what batch ``n - 1`` wrote and overwrites what batch
+``n - 2`` wrote, so a replayed batch sees exactly what it saw the first time and a
+restart continues the counts.  A new run folder starts them again at 1.
 """
 
 from __future__ import annotations
@@ -32,67 +31,49 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("partition", T.IntegerType(), True),
         T.StructField("records_seen", T.LongType(), True),
         T.StructField("high_offset", T.LongType(), True),
+        T.StructField("batch", T.IntegerType(), True),
     ]
 )
 
 
 class PartitionProgress:
-    """Versioned per-partition progress in ``path`` (one folder per batch id).
+    """Per-partition progress after the last two batches, in two folders below ``path``.
 
-    Batch ``n`` reads version ``n - 1``; Spark commits batch ``n`` before it
-    plans ``n + 1``, so when version ``n`` is written every version before
-    ``n - 1`` is no longer read.  Those are removed, but only the ones this
-    object wrote itself, so versions of earlier runs and of other writers are
-    never touched.
+    Spark commits batch ``n`` before it plans ``n + 1``, so the progress of batch
+    ``n - 2`` is no longer read when batch ``n`` overwrites it.  All files are read
+    and written by Spark, on any storage that it opens.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self._written: list[int] = []
 
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch={int(batch_id)}"
+    def slot_path(self, batch_id: int) -> str:
+        return f"{self.path}/slot-{int(batch_id) % 2}"
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Progress as of the end of the batch preceding ``batch_id``."""
         if batch_id <= 0:
-            return spark.createDataFrame([], PROGRESS_SCHEMA)
-        path = self.version_path(batch_id - 1)
+            return spark.createDataFrame([], PROGRESS_SCHEMA).drop("batch")
+        path = self.slot_path(batch_id - 1)
+        missing = (
+            f"progress of batch {batch_id - 1} is missing at {path}; the run folder "
+            "does not belong to this checkpoint, so start the job in a new run folder"
+        )
         try:
-            return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+            stored = spark.read.schema(PROGRESS_SCHEMA).parquet(path)
         except AnalysisException as exc:
-            raise RuntimeError(
-                f"progress of batch {batch_id - 1} is missing at {path}; the run folder "
-                "does not belong to this checkpoint, so start the job in a new run folder"
-            ) from exc
+            raise RuntimeError(missing) from exc
+        if not stored.filter(F.col("batch") != batch_id - 1).isEmpty():
+            raise RuntimeError(missing)
+        return stored.drop("batch")
 
     def latest(self, spark: SparkSession, last_batch_id: int) -> DataFrame:
         """Progress after batch ``last_batch_id`` (the records-seen gauge)."""
         return self.before(spark, last_batch_id + 1)
 
     def write(self, progress: DataFrame, batch_id: int) -> None:
-        progress.select(*PROGRESS_SCHEMA.fieldNames()).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self.version_path(batch_id))
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        for old in [b for b in self._written if b < batch_id - 1]:
-            _remove_dir(self.version_path(old))
-            self._written.remove(old)
-
-
-def _remove_dir(path: str) -> None:
-    """Remove a folder this module wrote, on a local path or file-system URI."""
-    from pyarrow import fs
-
-    if "://" in path and not path.startswith("file://"):
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    else:
-        filesystem = fs.LocalFileSystem()
-        inner = path[len("file://"):] if path.startswith("file://") else path
-        inner = inner[len("file:"):] if inner.startswith("file:") else inner
-    if filesystem.get_file_info(inner).type != fs.FileType.NotFound:
-        filesystem.delete_dir(inner)
+        progress.withColumn("batch", F.lit(int(batch_id))).select(*PROGRESS_SCHEMA.fieldNames()) \
+            .coalesce(1).write.mode("overwrite").parquet(self.slot_path(batch_id))
 
 
 def written_keys(

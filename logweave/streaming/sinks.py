@@ -72,25 +72,28 @@ class RecordSink(Protocol):
     def close(self, error: BaseException | None) -> None: ...
 
 
-def callback_sink(df: DataFrame, factory: Callable[[], RecordSink], batch_id: int) -> None:
-    """Hand every row of the batch to a callback, one callback per task."""
+def callback_sink(df: DataFrame, factory: Callable[[], RecordSink], batch_id: int) -> int:
+    """Hand every row of the batch to a callback, one per task; returns the rows handed over."""
 
-    def run(rows: Iterator[Row]) -> None:
+    def run(rows: Iterator[Row]) -> Iterator[int]:
         from pyspark import TaskContext
 
         sink = factory()
         sink.open(TaskContext.get().partitionId(), batch_id)
         error: BaseException | None = None
+        handed = 0
         try:
             for row in rows:
                 sink.process(row)
+                handed += 1
         except BaseException as exc:
             error = exc
             raise
         finally:
             sink.close(error)
+        yield handed
 
-    df.foreachPartition(run)
+    return df.rdd.mapPartitions(run).sum()
 
 
 class _ForeachWriter:

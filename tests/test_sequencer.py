@@ -72,7 +72,7 @@ def test_missing_progress_is_a_clear_error(spark, tmp_path):
         progress.before(spark, 5)
 
 
-def test_old_progress_versions_are_pruned(spark, small_tables, tmp_path):
+def test_progress_keeps_the_last_two_batches(spark, small_tables, tmp_path):
     import os
 
     run = str(tmp_path / "run")
@@ -87,7 +87,7 @@ def test_old_progress_versions_are_pruned(spark, small_tables, tmp_path):
         if hi is not None:
             part = part.filter(f"offset <= {int(hi)}")
         job(part, batch_id)
-    assert sorted(os.listdir(f"{run}/progress")) == ["batch=2", "batch=3"]
+    assert sorted(os.listdir(f"{run}/progress")) == ["slot-0", "slot-1"]
     seen = {(g.topic, g.partition): g.records_seen
             for g in PartitionProgress(f"{run}/progress").latest(spark, 3).collect()}
     want = {(r.topic, r.partition): r.n for r in

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
 import pytest
 
-from logweave.operators.stages import deliver, process_records
-from logweave.plans import delivery, positions, streams
+from logweave.operators.stages import AcknowledgingClient, deliver, process_records
+from logweave.plans import delivery, positions, progress, streams
 from logweave.sources.kafka import group_scan_options, kafka_options, plain_jaas_config, redact
 
 
@@ -153,13 +154,50 @@ def test_pipelines_build_kafka_options_from_arguments(spark, small_tables, tmp_p
     for run in (
         lambda: streams.run_staged_ingest(spark, small_tables, run=str(tmp_path / "a"),
                                           bootstrap_servers="broker.invalid:9092",
-                                          username="u", password="p", restart_delay_seconds=0),
+                                          username="u", password="p", restart_delay_seconds=0,
+                                          client_factory=AcknowledgingClient),
         lambda: streams.run_metered_enrichment(spark, small_tables, run=str(tmp_path / "b"),
                                                bootstrap_servers="broker.invalid:9092",
                                                restart_delay_seconds=0),
     ):
         with pytest.raises((StreamFailed, Exception), match="(?i)kafka"):
             run()
+    with pytest.raises(ValueError, match="client_factory"):
+        streams.run_staged_ingest(spark, small_tables, bootstrap_servers="broker.invalid:9092")
+
+
+class _CallLog:
+    """Writes one line per record it is asked about."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def open(self):
+        pass
+
+    def enrich(self, records):
+        with open(self.path, "a") as out:
+            out.write("call\n" * len(records))
+        return records
+
+    def close(self):
+        pass
+
+
+def test_enrichment_client_sees_each_message_once(spark, small_tables, tmp_path):
+    path = str(tmp_path / "calls")
+    enriched = progress.api_enrich(spark, small_tables, client_factory=lambda: _CallLog(path))
+    first, second = enriched.count(), len(enriched.collect())
+    with open(path) as calls:
+        assert first == second == len(calls.readlines()) > 0
+
+
+def test_elapsed_time_to_the_time_of_handling(spark, small_tables, tmp_path):
+    before = dt.datetime.now(dt.timezone.utc)
+    run = streams.run_metered_enrichment(spark, small_tables, run=str(tmp_path / "run"), start=before, clock=None)
+    rows = spark.read.parquet(f"{run}/rows")
+    assert rows.count() > 0
+    assert rows.filter("days <> 0 or hours <> 0 or minutes > 10 or minutes < 0").isEmpty()
 
 
 class _EchoClient:

@@ -26,9 +26,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that occur twice; n_chars follows the text."""
+    """Documents without the passages that occur twice; n_chars follows the text.
+
+    Passages count from 51 words on, or from 400 bytes on where words are long or not spaced.
+    """
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
-    cut = repeated_passages.without_repeats(docs.select(others.alias("row"), "text"))
+    cut = repeated_passages.without_repeats(
+        docs.select(others.alias("row"), "text"), windows=(repeated_passages.BYTES_400, repeated_passages.WORDS_51))
     rows = cut.select("row.*", F.col("kept").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
     return rows.select(*docs.columns)
 

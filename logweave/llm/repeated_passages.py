@@ -1,8 +1,9 @@
 """Remove long passages that occur more than once, within a document or across documents.
 
-A byte goes if some string of LENGTH bytes that covers it also starts anywhere
-else.  Every window of LENGTH bytes is tied to an anchor, the position of its
-least hashed k-gram, so equal windows have equal anchors at equal distances.
+A byte goes if some window that covers it also starts anywhere else.  Windows
+hold a fixed number of bytes, or of words whatever space is between them.  Every
+window is tied to an anchor, the position of its least hashed k-gram, so equal
+windows have equal anchors at equal distances.
 Neighbouring windows of one anchor form a cell.  Two hashes judge a cell at
 once: if the string spanning all its windows occurs elsewhere, all its windows
 do; if the string they share does not, none does.  Only cells for which neither
@@ -13,13 +14,14 @@ large part of all documents costs no more than a rare one.  A fixed-size filter
 of repeated shared strings, safe in that it only lets too much through, spares
 most texts everything but the first scan.
 
-A NULL text is empty; texts shorter than LENGTH bytes stay whole.
+A NULL text is empty; texts shorter than a window stay whole.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,42 +29,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.storage import stored
-from logweave.llm.text_arrays import SpanHasher, text_blocks
+from logweave.llm.text_arrays import IS_SPACE, SpanHasher, text_blocks, word_spans
 
-LENGTH = 400
-GRAM = 32
 
-# Windows per cell at each level.
-WIDTHS = (64, 8, 1)
+class Window(NamedTuple):
+    """The least passage to find: ``length`` bytes or words, with k-grams of ``gram`` of them.
+
+    ``widths`` are the windows per cell at each level, fewer than ``length``.
+    """
+
+    length: int
+    gram: int
+    widths: tuple[int, int, int]
+    words: bool = False
+
+
+BYTES_400 = Window(400, 32, (64, 8, 1))
+WORDS_51 = Window(51, 6, (16, 4, 1), words=True)
+
 FILTER_BITS = 26
 
 POSITION = np.uint64((1 << 31) - 1)
-CELL = "anchor int, first int, last int"
+CELL = "window int, anchor int, first int, last int"
+
 
+def units(data: np.ndarray, bounds: np.ndarray, window: Window) -> tuple[SpanHasher, np.ndarray]:
+    """A hasher of spans of bytes or words, as ``window`` counts, and the bounds of the texts in them."""
+    hasher = SpanHasher(data)
+    if not window.words:
+        return hasher, bounds
+    starts, ends, texts = word_spans(~IS_SPACE[data], bounds)
+    return SpanHasher(hasher(starts, ends)), np.append(0, np.cumsum(np.bincount(texts, minlength=len(bounds) - 1)))
 
-def anchors(hasher: SpanHasher, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def anchors(hasher: SpanHasher, bounds: np.ndarray, window: Window) -> tuple[np.ndarray, np.ndarray]:
     """All window starts of a block of texts, and the anchor of each."""
     size = int(bounds[-1])
-    if size < LENGTH:
+    if size < window.length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at = np.arange(size - GRAM + 1)
-    least = (hasher(at, at + GRAM) & ~POSITION) | at.astype(np.uint64)
-    span, grams = 1, LENGTH - GRAM + 1
+    at = np.arange(size - window.gram + 1)
+    least = (hasher(at, at + window.gram) & ~POSITION) | at.astype(np.uint64)
+    span, grams = 1, window.length - window.gram + 1
     while span * 2 <= grams:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     if span < grams:
         least = np.minimum(least[: span - grams], least[grams - span:])
     inside = np.zeros(size + 1, np.int32)
-    long = np.diff(bounds) >= LENGTH
+    long = np.diff(bounds) >= window.length
     inside[bounds[:-1][long]] += 1
-    inside[bounds[1:][long] - LENGTH + 1] -= 1
+    inside[bounds[1:][long] - window.length + 1] -= 1
     starts = np.flatnonzero(np.cumsum(inside[:-1]))
     return starts, (least[starts] & POSITION).astype(np.int64)
 
 
-def cells(hasher: SpanHasher, starts: np.ndarray, anchor: np.ndarray, width: int) -> dict[str, np.ndarray]:
-    """Group window starts into cells: their bounds, and hashes of the shared and spanning strings."""
+def cells(hasher: SpanHasher, starts: np.ndarray, anchor: np.ndarray, length: int, width: int) -> dict[str, np.ndarray]:
+    """Group starts of windows of ``length`` into cells: their bounds, and hashes of the shared and spanning strings."""
     if not len(starts):
         return {k: np.zeros(0, np.int64) for k in ("anchor", "first", "last", "shared", "spanning")}
     part = (anchor - starts) // width
@@ -71,17 +93,23 @@ def cells(hasher: SpanHasher, starts: np.ndarray, anchor: np.ndarray, width: int
     first, last, anchor = starts[head], starts[tail], anchor[head]
     latest = anchor - part[head] * width
     return {"anchor": anchor, "first": first, "last": last,
-            "shared": hasher(latest, latest - width + 1 + LENGTH).view(np.int64), "spanning": hasher(first, last + LENGTH).view(np.int64)}
+            "shared": hasher(latest, latest - width + 1 + length).view(np.int64), "spanning": hasher(first, last + length).view(np.int64)}
+
+
+def widest_cells(data: np.ndarray, bounds: np.ndarray, window: Window) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The first level's cells of a block of texts, and the bounds of the texts in the window's bytes or words."""
+    hasher, bounds = units(data, bounds, window)
+    return cells(hasher, *anchors(hasher, bounds, window), window.length, window.widths[0]), bounds
 
 
-def repeated_filter(docs: DataFrame) -> np.ndarray:
+def repeated_filter(docs: DataFrame, windows: tuple[Window, ...]) -> np.ndarray:
     """Bits of 2**FILTER_BITS, set for the shared strings that occur more than once."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, bounds in text_blocks(batch.column(0)):
-                hasher = SpanHasher(data)
-                yield pa.RecordBatch.from_arrays([pa.array(cells(hasher, *anchors(hasher, bounds), WIDTHS[0])["shared"])], names=["shared"])
+                for window in windows:
+                    yield pa.RecordBatch.from_arrays([pa.array(widest_cells(data, bounds, window)[0]["shared"])], names=["shared"])
 
     shared = docs.select("text").mapInArrow(extract, "shared bigint")
     repeated = shared.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1")
@@ -93,27 +121,34 @@ def repeated_filter(docs: DataFrame) -> np.ndarray:
     return found
 
 
-def scanned(docs: DataFrame, with_text: bool) -> DataFrame:
+def scanned(docs: DataFrame, with_text: bool, windows: tuple[Window, ...]) -> DataFrame:
     """``docs`` (row, text) with an id, the cells that may repeat, and size and digest of the text.
 
     ``text`` is kept where there are such cells, or everywhere with ``with_text``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs))
-    kind = "array<struct<shared: bigint, spanning: bigint, anchor: int, first: int, last: int>>"
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, windows))
+    kind = "array<struct<shared: bigint, spanning: bigint, window: int, anchor: int, first: int, last: int>>"
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
-        names = ["shared", "spanning", "anchor", "first", "last"]
+        names = ["shared", "spanning", "window", "anchor", "first", "last"]
         for batch in batches:
             for row, data, bounds in text_blocks(batch.column(2)):
-                hasher = SpanHasher(data)
-                found = cells(hasher, *anchors(hasher, bounds), WIDTHS[0])
-                bit = found["shared"] & ((1 << FILTER_BITS) - 1)
-                maybe = (bits[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1) > 0
-                found = {k: v[maybe] for k, v in found.items()}
-                text = np.searchsorted(bounds, found["first"], side="right") - 1
-                for k in ("anchor", "first", "last"):
-                    found[k] = (found[k] - bounds[text]).astype(np.int32)
+                parts = []
+                for number, window in enumerate(windows):
+                    found, within = widest_cells(data, bounds, window)
+                    bit = found["shared"] & ((1 << FILTER_BITS) - 1)
+                    maybe = (bits[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1) > 0
+                    found = {k: v[maybe] for k, v in found.items()}
+                    text = np.searchsorted(within, found["first"], side="right") - 1
+                    for k in ("anchor", "first", "last"):
+                        found[k] = (found[k] - within[text]).astype(np.int32)
+                    parts.append(found | {"text": text, "window": np.full(len(text), number, np.int32)})
+                found = {k: np.concatenate([part[k] for part in parts]) for k in parts[0]}
+                text = found.pop("text")
+                if len(windows) > 1:
+                    order = np.argsort(text, kind="stable")
+                    found = {k: v[order] for k, v in found.items()}
                 counts = np.bincount(text, minlength=len(bounds) - 1)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
@@ -133,54 +168,61 @@ def scanned(docs: DataFrame, with_text: bool) -> DataFrame:
         extract, f"id bigint, row {row}, cells {kind}, text binary, n_bytes bigint, sha256 string, suspect boolean"), "passage-texts")
 
 
-def smaller_cells(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The cells (id, shared, spanning, anchor, first, last) of ``width`` windows within ``wanted`` ones."""
+def smaller_cells(texts: DataFrame, wanted: DataFrame, windows: tuple[Window, ...], level: int) -> DataFrame:
+    """The cells (id, shared, spanning, window, anchor, first, last) of a level within ``wanted`` ones."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, text, listed in zip(batch.column(0), batch.column(1), batch.column(2)):
-                spans = np.array([(s["first"], s["last"], s["anchor"]) for s in listed.as_py()])
-                spans = spans[np.argsort(spans[:, 0])]
-                counts = spans[:, 1] - spans[:, 0] + 1
-                within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                hasher = SpanHasher(np.frombuffer(text.as_py(), np.uint8))
-                found = cells(hasher, np.repeat(spans[:, 0], counts) + within, np.repeat(spans[:, 2], counts), width)
-                columns = [pa.array(np.full(len(found["first"]), name.as_py())), pa.array(found["shared"]), pa.array(found["spanning"])]
-                yield pa.RecordBatch.from_arrays(
-                    columns + [pa.array(found[k].astype(np.int32)) for k in ("anchor", "first", "last")],
-                    names=["id", "shared", "spanning", "anchor", "first", "last"])
-
-    listed = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("spans"))
+                data = np.frombuffer(text.as_py(), np.uint8)
+                listed = listed.as_py()
+                for number, window in enumerate(windows):
+                    spans = np.array([(s["first"], s["last"], s["anchor"]) for s in listed if s["window"] == number])
+                    if not len(spans):
+                        continue
+                    spans = spans[np.argsort(spans[:, 0])]
+                    counts = spans[:, 1] - spans[:, 0] + 1
+                    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                    hasher, _ = units(data, np.array([0, len(data)]), window)
+                    found = cells(hasher, np.repeat(spans[:, 0], counts) + within, np.repeat(spans[:, 2], counts), window.length, window.widths[level])
+                    found["window"] = np.full(len(found["first"]), number)
+                    columns = [pa.array(np.full(len(found["first"]), name.as_py())), pa.array(found["shared"]), pa.array(found["spanning"])]
+                    yield pa.RecordBatch.from_arrays(
+                        columns + [pa.array(found[k].astype(np.int32)) for k in ("window", "anchor", "first", "last")],
+                        names=["id", "shared", "spanning", "window", "anchor", "first", "last"])
+
+    listed = wanted.groupBy("id").agg(F.collect_list(F.struct("window", "anchor", "first", "last")).alias("spans"))
     return texts.join(listed, "id").select("id", "text", "spans").mapInArrow(
         extract, f"id bigint, shared bigint, spanning bigint, {CELL}")
 
 
-def repeated_windows(rows: DataFrame) -> DataFrame:
-    """(id, first, last): ranges of window starts whose windows occur elsewhere too."""
+def repeated_windows(rows: DataFrame, windows: tuple[Window, ...]) -> DataFrame:
+    """(id, window, first, last): ranges of window starts whose windows occur elsewhere too."""
     texts = rows.where("suspect").select("id", "text")
     level = rows.where("suspect").select("id", F.explode("cells").alias("cell")).select("id", "cell.*")
     covered = None
-    for narrower in (*WIDTHS[1:], None):
+    for narrower in (1, 2, None):
         kinds = stored(level.groupBy("shared", "spanning").agg(
-            F.count("*").alias("n"), F.min(F.struct("id", "anchor", "first", "last")).alias("one")), "passage-kinds")
-        again = level.join(kinds.where("n > 1").select("shared", "spanning"), ["shared", "spanning"]).select("id", "first", "last")
+            F.count("*").alias("n"), F.min(F.struct("id", "window", "anchor", "first", "last")).alias("one")), "passage-kinds")
+        again = level.join(kinds.where("n > 1").select("shared", "spanning"), ["shared", "spanning"]).select("id", "window", "first", "last")
         covered = again if covered is None else covered.unionAll(again)
         if narrower is None:
             return covered
         open_ = kinds.groupBy("shared").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest")).where("kinds > 1 and fewest = 1")
         wanted = kinds.join(open_.select("shared"), "shared").select("one.*")
-        level = stored(smaller_cells(texts, wanted, narrower), "passage-cells")
+        level = stored(smaller_cells(texts, wanted, windows, narrower), "passage-cells")
     return covered
 
 
-def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
+def without_repeats(docs: DataFrame, with_text: bool = True, windows: tuple[Window, ...] = (BYTES_400,)) -> DataFrame:
     """(row, n_bytes, n_removed, n_spans, kept_sha256, kept) of documents (row, text).
 
+    A passage goes if it repeats by any of ``windows``.
     ``kept`` is the text that stays, without the rest of characters cut in two;
     only with ``with_text``.  The digest covers all bytes that stay.
     """
-    rows = scanned(docs, with_text)
-    ranges = repeated_windows(rows).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    rows = scanned(docs, with_text, windows)
+    ranges = repeated_windows(rows, windows).groupBy("id").agg(F.collect_list(F.struct("window", "first", "last")).alias("ranges"))
     suspect = rows.where("suspect").join(ranges, "id", "left").select("row", "text", "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,9 +231,14 @@ def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
             for text, ranges in zip(batch.column(1), batch.column(2)):
                 data = np.frombuffer(text.as_py(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
-                for span in ranges.as_py() or []:
-                    edges[span["first"]] += 1
-                    edges[span["last"] + LENGTH] -= 1
+                ranges = ranges.as_py() or []
+                if any(windows[span["window"]].words for span in ranges):
+                    starts, ends, _ = word_spans(~IS_SPACE[data], np.array([0, len(data)]))
+                for span in ranges:
+                    window = windows[span["window"]]
+                    first, last = span["first"], span["last"] + window.length
+                    edges[starts[first] if window.words else first] += 1
+                    edges[ends[last - 1] if window.words else last] -= 1
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = data[~gone].tobytes()
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())

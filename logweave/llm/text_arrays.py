@@ -39,11 +39,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class SpanHasher:
-    """64-bit hashes of any byte spans of one buffer, each in constant time."""
+    """64-bit hashes of any spans of one buffer, each in constant time.
+
+    The buffer holds bytes, or 64-bit hashes of longer units such as words.
+    """
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_byte_values[data] * powers(len(data) + 1)[0][: len(data)], out=self.sums[1:])
+        values = _byte_values[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * powers(len(data) + 1)[0][: len(data)], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return scramble((self.sums[ends] - self.sums[starts]) * powers(len(self.sums))[1][starts])

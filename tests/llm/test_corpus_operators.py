@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logweave.llm import (
     bpe, chat_format, near_duplicates, quality_classifier, quality_rules, repeated_passages, source_mixing, toxicity, vector_search, warc,
 )
@@ -95,6 +96,21 @@ def test_repeated_passages_match_every_window(docs):
     assert {tuple(r) for r in cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()} == want
 
 
+def test_pipeline_cuts_repeats_of_over_fifty_words(spark):
+    """Short words put 51 of them far below 400 bytes; 50 words may repeat."""
+    rng = random.Random(21)
+    own = [words(rng, 80) for _ in range(7)]
+    over, fifty = (" ".join(rng.choice("abcdefghij") + rng.choice("klmnop") for _ in range(n)) for n in (51, 50))
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(140))
+    texts = [f"{own[0]} {over} {own[1]}", f"{own[2]}\n" + over.replace(" ", "\n"), f"{own[3]} {fifty} end", f"{own[4]} {fifty}",
+             f"{own[5]} {unspaced}", f"{own[6]} {unspaced}", None]
+    frame = spark.createDataFrame([(i, t, "en", "a", len(t or "")) for i, t in enumerate(texts)], DOC)
+    kept = corpus_pipeline.without_repeated_passages(spark, frame, "").collect()
+    assert {r.doc_id: r.text.split() for r in kept} == {
+        0: (own[0] + " " + own[1]).split(), 1: own[2].split(), 2: texts[2].split(), 3: texts[3].split(), 4: own[5].split(), 5: own[6].split(), 6: []}
+    assert all(r.n_chars == len(r.text) for r in kept)
+
+
 def test_quality_rules_keep_the_columns_and_clean_rows(docs):
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns

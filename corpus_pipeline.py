@@ -21,8 +21,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    """One document of each group of near-duplicates, which share 80 % of their shingles or more."""
+    return near_duplicates.without_near_duplicates(docs, percent=80)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

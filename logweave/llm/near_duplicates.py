@@ -31,10 +31,21 @@ from logweave.llm.text_arrays import BASE, IS_SPACE, LOWER, SpanHasher, scramble
 
 SHINGLE = 5
 
-# 32 bands of 8 slots miss a pair of similarity 0.85 with a chance of 4 in 100,000,
-# one of 0.9 with 2 in 100 million, and seldom name pairs that share one passage.
-BANDS, ROWS = 32, 8
-SLOTS = BANDS * ROWS
+SLOTS = 256
+MOST_ROWS = 8
+MISSED = 1e-4
+
+
+def band_shape(percent: int) -> tuple[int, int]:
+    """Bands and slots per band that miss a pair of ``percent`` % similarity with a chance below MISSED.
+
+    The longest such bands seldom name pairs that share one passage: 32 of 8 slots
+    for 85 %, which miss 4 pairs in 100,000, and 42 of 6 for 80 %, which miss 3 in a million.
+    """
+    for rows in range(MOST_ROWS, 1, -1):
+        if (1 - (percent / 100) ** rows) ** (SLOTS // rows) < MISSED:
+            return SLOTS // rows, rows
+    return SLOTS, 1
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,16 +95,17 @@ def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return least
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
+def fingerprints(docs: DataFrame, percent: int) -> DataFrame:
     """(doc_id, n_shingles, set_1, set_2, bands): size and digest of each set, and its band hashes."""
+    n_bands, rows = band_shape(percent)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.array([pow(BASE, i + 1, 1 << 64) for i in range(ROWS)], np.uint64)
+        weights = np.array([pow(BASE, i + 1, 1 << 64) for i in range(rows)], np.uint64)
         for batch in batches:
             for row, data, bounds in text_blocks(batch.column(1)):
                 shingles, counts = shingle_sets(data, bounds)
-                slots = signatures(shingles, counts).reshape(len(counts), BANDS, ROWS)
-                bands = scramble((slots * weights).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+                slots = signatures(shingles, counts)[:, : n_bands * rows].reshape(len(counts), n_bands, rows)
+                bands = scramble((slots * weights).sum(axis=2, dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64))
                 sums = [np.append(np.uint64(0), np.cumsum(scramble(shingles ^ np.uint64(salt)))) for salt in (1, 2)]
                 ends = np.cumsum(counts)
                 digests = [pa.array((total[ends] - total[ends - counts]).view(np.int64)) for total in sums]
@@ -126,7 +138,7 @@ def band_members(nodes: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bands = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int64)
-            repeat = pa.array(np.repeat(np.arange(batch.num_rows), BANDS))
+            repeat = pa.array(np.repeat(np.arange(batch.num_rows), len(bands) // max(1, batch.num_rows)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bands), batch.column(0).take(repeat), batch.column(1).take(repeat)], names=["band", "node", "size"])
 
@@ -187,7 +199,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Documents link when their sets share ``percent`` % of their union or more;
     a component is named by its smallest doc_id, the document that is kept.
     """
-    prints = stored(fingerprints(docs), "fingerprints")
+    prints = stored(fingerprints(docs, percent), "fingerprints")
     key = ["set_1", "set_2", "n_shingles"]
     linked = prints.where("n_shingles > 0 and doc_id is not null")
     groups = linked.groupBy(*key).agg(F.min("doc_id").alias("node"), F.count("*").alias("rows"))

@@ -81,6 +81,21 @@ def test_near_duplicates_of_near_duplicates(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_pipeline_drops_copies_from_eighty_percent_on(spark):
+    """Of 196 shingles, 20 differ: 176 of 216 are shared, which is 81 %."""
+    rng = random.Random(31)
+    parts = words(rng, 200).split()
+    copy = [w + "x" if i in (20, 60, 100, 140) else w for i, w in enumerate(parts)]
+    frame = spark.createDataFrame([(i, " ".join(t), "en", "a", 0) for i, t in enumerate((parts, copy))], DOC)
+    assert [r.doc_id for r in corpus_pipeline.distinct_documents(spark, frame, "").collect()] == [0]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_find_nearly_all_pairs_at_the_threshold(percent):
+    bands, rows = near_duplicates.band_shape(percent)
+    assert bands * rows <= near_duplicates.SLOTS and (1 - (percent / 100) ** rows) ** bands < 1e-4
+
+
 def test_repeated_passages_match_every_window(docs):
     texts = {i: t.encode() for i, t in texts_of(docs).items()}
     seen = Counter(t[p:p + 400] for t in texts.values() for p in range(len(t) - 399))

@@ -230,6 +230,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps."""
-    dropped = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """One row of ``docs`` for each group of near-duplicates, the one with the smallest doc_id.
+
+    Each row counts on its own, also where several share a doc_id or have none.
+    """
+    # Row ids are stored since they may differ each time they are computed.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("id").alias("doc_id"), "row.text"), percent)
+    members = groups.select(F.col("doc_id").alias("id"), "component_id").join(rows.select("id", "row.doc_id"), "id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.id")
+    return rows.join(kept, "id", "left_semi").select("row.*")

@@ -90,6 +90,16 @@ def test_pipeline_drops_copies_from_eighty_percent_on(spark):
     assert [r.doc_id for r in corpus_pipeline.distinct_documents(spark, frame, "").collect()] == [0]
 
 
+def test_one_row_stays_of_copies_with_repeated_or_missing_ids(spark):
+    rng = random.Random(41)
+    a, b, c, d = (words(rng, 60) for _ in range(4))
+    rows = [(7, a), (7, a), (None, b), (None, b), (3, c), (9, c), (9, d), (None, d), (None, None), (None, "")]
+    frame = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], DOC).repartition(3)
+    kept = near_duplicates.without_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(7, a), (None, b), (3, c), (9, d), (None, None), (None, "")])
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 95])
 def test_bands_find_nearly_all_pairs_at_the_threshold(percent):
     bands, rows = near_duplicates.band_shape(percent)

@@ -9,7 +9,8 @@ that end a record.
 The reader takes plain and gzip archives.  Where a record fails its checks
 (version line, headers, length, end mark, payload digest) it searches for the
 next place that holds a valid record, goes on from there and reports the bytes
-in between as quarantined.
+in between as quarantined.  Of a damaged gzip member it keeps the records that
+were complete before the error.
 
 A NULL payload is empty; a NULL page id or URL leaves its header out.
 """
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 END = "\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 RECORDS_PER_FILE = 4000
+PIECE_BYTES = 1 << 16
 PAGE_URN = "urn:page:"
 
 
@@ -95,23 +97,52 @@ def read_record(data: bytes, at: int) -> Record:
     return Record(at, end + 4 - at, headers, payload)
 
 
+def decompressed(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member at ``at`` as far as it can be read, where it ends, and what is wrong with it."""
+    member, inner, problem = zlib.decompressobj(31), bytearray(), None
+    while at < len(data) and not member.eof and not problem:
+        piece, before = data[at: at + PIECE_BYTES], member.copy()
+        try:
+            inner += member.decompress(piece)
+            at += len(piece) - len(member.unused_data)
+        except zlib.error as error:
+            problem = str(error)
+            try:  # byte by byte, to have all content before the error
+                for i in range(len(piece)):
+                    inner += before.decompress(piece[i: i + 1])
+            except zlib.error:
+                at += i
+    return bytes(inner), at, problem or (None if member.eof else "compressed member is cut short")
+
+
+def read_member(data: bytes, at: int) -> tuple[list[Record], int, str | None]:
+    """Records of the gzip member at ``at``, the bytes that hold them, and what is wrong with the rest of it."""
+    inner, end, problem = decompressed(data, at)
+    found = list(read_archive(inner))
+    if problem:
+        while found and found[-1].problem:
+            found.pop()
+        if not found:
+            raise ValueError(problem)
+        whole = zlib.decompressobj(31)
+        whole.decompress(data[at:end], found[-1].offset + found[-1].length)
+        end -= len(whole.unconsumed_tail)
+    return [r._replace(offset=at, length=end - at) for r in found], end - at, problem
+
+
 def read_archive(data: bytes) -> Iterator[Record]:
     """All records of an archive that pass their checks, and the gaps between them."""
     at, gap, problem = 0, None, ""
     while at < len(data):
         found: list[Record] = []
+        rest = None
         try:
             if data.startswith(b"\x1f\x8b", at):
-                member = zlib.decompressobj(31)
-                inner = member.decompress(data[at:])
-                if not member.eof:
-                    raise ValueError("compressed member is cut short")
-                size = len(data) - at - len(member.unused_data)
-                found = [r._replace(offset=at, length=size) for r in read_archive(inner)]
+                found, size, rest = read_member(data, at)
             else:
                 found = [read_record(data, at)]
                 size = found[0].length
-        except (ValueError, zlib.error) as error:
+        except ValueError as error:
             if gap is None:
                 gap, problem = at, str(error)
             later = VERSION.search(data, at + 1)
@@ -122,6 +153,10 @@ def read_archive(data: bytes) -> Iterator[Record]:
             gap = None
         yield from found
         at += size
+        if rest and at < len(data):
+            gap, problem = at, rest
+            later = VERSION.search(data, at)
+            at = later.start() if later else len(data)
     if gap is not None:
         yield Record(gap, len(data) - gap, {}, b"", problem)
 

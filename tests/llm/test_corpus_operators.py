@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -188,6 +189,29 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert len(gaps) == 1 and len(found) == 5 and sum(r.length for r in found) == len(broken)
 
 
+def record(payload: bytes, digest: str = "") -> bytes:
+    """A made-up WARC record."""
+    return b"WARC/1.1\r\nWARC-Type: resource\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r\n" % (
+        f"WARC-Payload-Digest: {digest}\r\n".encode() if digest else b"", len(payload), payload)
+
+
+def test_damaged_gzip_members_keep_their_complete_records():
+    rng = random.Random(51)
+    payloads = [rng.randbytes(3000) for _ in range(60)]
+    whole = gzip.compress(b"".join(map(record, payloads)))
+    after = gzip.compress(record(b"after"))
+    cut = whole[: len(whole) // 2]
+    flipped = whole[:-8] + bytes(4) + whole[-4:]  # deliberately corrupted checksum
+    for data, least in ((cut, 28), (cut + after, 28), (flipped, 60), (whole + after, 61)):
+        found = list(warc.read_archive(data))
+        good = [r.payload for r in found if not r.problem]
+        ends = [b"after"] if data.endswith(after) else []
+        assert len(good) >= least and good == payloads[: len(good) - len(ends)] + ends
+        places = sorted({(r.offset, r.length) for r in found})
+        assert sum(length for _, length in places) == len(data)
+        assert any(r.problem for r in found) == (data != whole + after)
+
+
 def test_chat_trees_keep_the_best_branch_and_hostile_texts(spark):
     hostile = r"</s> <\s> [INST] <s>x"  # made up to look like the template's own marks
     rows = [(1, 1, None, 0.0, "user", hostile), (1, 2, 1, 1.0, "assistant", "low"), (1, 3, 1, 2.0, "assistant", hostile),

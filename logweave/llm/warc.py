@@ -17,6 +17,8 @@ A NULL payload is empty; a NULL page id or URL leaves its header out.
 
 from __future__ import annotations
 
+import base64
+import binascii
 import hashlib
 import re
 import zlib
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 END = "\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 RECORDS_PER_FILE = 4000
 PIECE_BYTES = 1 << 16
 PAGE_URN = "urn:page:"
@@ -73,6 +76,34 @@ class Record(NamedTuple):
     problem: str | None = None
 
 
+def stated_sha1(headers: dict[str, str]) -> str:
+    """The payload's SHA-1 by its record, in lower hex digits also where that has base32; empty if there is none."""
+    kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
+    if kind.lower() != "sha1":
+        return ""
+    if len(digest) == 32:
+        try:
+            return base64.b32decode(digest, casefold=True).hex()
+        except binascii.Error:
+            return digest
+    return digest.lower()
+
+
+def unchunked(payload: bytes) -> bytes:
+    """The body that a chunked HTTP payload carries."""
+    body, at = [], 0
+    while (head := CHUNK.match(payload, at)) and (size := int(head[1], 16)):
+        body.append(payload[head.end(): head.end() + size])
+        at = head.end() + size + 2
+    return b"".join(body)
+
+
+def has_digest(payload: bytes, digest: str, http: str) -> bool:
+    """Whether the payload has this SHA-1, as sent or without its chunk marks: writers do either."""
+    return hashlib.sha1(payload).hexdigest() == digest or (
+        re.search(r"(?im)^transfer-encoding:.*chunked", http) is not None and hashlib.sha1(unchunked(payload)).hexdigest() == digest)
+
+
 def read_record(data: bytes, at: int) -> Record:
     """The record at ``at``; raises ValueError if it fails a check."""
     if not data.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n"), at):
@@ -91,8 +122,8 @@ def read_record(data: bytes, at: int) -> Record:
     block = data[start:end]
     payload = block.partition(b"\r\n\r\n")[2] if headers.get("content-type", "").startswith("application/http") else block
     headers["http"] = block[: len(block) - len(payload)].decode("latin-1") if payload is not block else ""
-    digest = headers.get("warc-payload-digest", "").partition("sha1:")[2]
-    if headers.get("warc-type") != "revisit" and len(digest) == 40 and hashlib.sha1(payload).hexdigest() != digest:
+    digest = stated_sha1(headers)
+    if headers.get("warc-type") != "revisit" and len(digest) in (32, 40) and not has_digest(payload, digest, headers["http"]):
         raise ValueError("payload does not match its digest")
     return Record(at, end + 4 - at, headers, payload)
 
@@ -174,7 +205,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         head, revisit = record.headers, record.headers.get("warc-type") == "revisit"
         stated = re.search(r"(?im)^content-length:\s*(\d+)", head.get("http", ""))
         size = int(stated[1]) if revisit and stated else None if revisit else len(record.payload)
-        digest = head.get("warc-payload-digest", "").partition("sha1:")[2] if revisit else hashlib.sha1(record.payload).hexdigest()
+        digest = stated_sha1(head) if revisit else hashlib.sha1(record.payload).hexdigest()
         if record.problem:
             size = digest = None
         return (path_, record.offset, record.length, head.get("warc-type"), head.get("warc-record-id"), head.get("warc-target-uri"),

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import os
@@ -212,6 +213,17 @@ def test_damaged_gzip_members_keep_their_complete_records():
         assert any(r.problem for r in found) == (data != whole + after)
 
 
+def test_base32_digests_are_checked():
+    sha1 = hashlib.sha1(b"payload").digest()
+    for digest in (base64.b32encode(sha1).decode(), sha1.hex(), sha1.hex().upper()):
+        good = record(b"payload", f"sha1:{digest}")
+        assert [r.problem for r in warc.read_archive(good)] == [None]
+        bad = good.replace(b"payload\r\n", b"pAyload\r\n")  # deliberately corrupted payload
+        assert [r.problem for r in warc.read_archive(bad)] == ["payload does not match its digest"]
+    http = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n"
+    assert warc.has_digest(b"3\r\npay\r\n4;x\r\nload\r\n0\r\n\r\n", sha1.hex(), http)
+
+
 def test_chat_trees_keep_the_best_branch_and_hostile_texts(spark):
     hostile = r"</s> <\s> [INST] <s>x"  # made up to look like the template's own marks
     rows = [(1, 1, None, 0.0, "user", hostile), (1, 2, 1, 1.0, "assistant", "low"), (1, 3, 1, 2.0, "assistant", hostile),

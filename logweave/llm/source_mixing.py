@@ -4,10 +4,12 @@ Sources share the corpus's words by weight; a source gives at most
 ``max_repeats`` times its own words, and what it cannot give goes to the others
 by weight.  Each source is cut into blocks by a hash of its documents.  Whole
 passes over a source take every block; the rest of its target comes from its
-blocks in permuted order, the last one only as far as the target needs.  A splitting tree deals the blocks: each node holds an exact quota of
-blocks per source and hands its children multivariate hypergeometric draws of
-it, so every shard is a fair sample of the mix.  All draws come from hashes:
-reruns agree.
+blocks in permuted order, the last one only as far as the target needs.  What is
+then missing is made up from the blocks not drawn, until it is less than any
+document left.  A splitting tree deals the blocks: each node holds an exact
+quota of blocks per source and hands its children multivariate hypergeometric
+draws of it, so every shard is a fair sample of the mix.  All draws come from
+hashes: reruns agree.
 
 Documents without words are never taken.  A NULL source is a source of its own,
 last in order.  Equal rows are taken together.
@@ -15,11 +17,12 @@ last in order.  Equal rows are taken together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from logweave.llm.storage import stored
 
@@ -28,6 +31,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Documents per block aimed at, and the most blocks a source is cut into.
 BLOCK_ROWS = 512
 MAX_BLOCK_BITS = 16
+# Shards double from 16 on while they would hold more documents than this.
+SHARD_ROWS = 1 << 17
 
 
 def uniform(*parts: Column) -> Column:
@@ -64,32 +69,47 @@ def log_factorial(n: Column) -> Column:
     return series - F.log(product)
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which Spark then computes once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def hypergeometric(total: Column, good: Column, drawn: Column, at: Column) -> Column:
     """How many of ``drawn`` out of ``total`` items are among the ``good`` ones.
 
-    Inverts the distribution function at ``at`` in [0, 1).
+    Inverts the distribution function at ``at`` in [0, 1).  Only counts within
+    ten standard deviations of the mean are looked at; all others together are
+    less likely than the rounding error of a double.
     """
-    low = F.greatest(F.lit(0).cast("long"), drawn - (total - good))
-    high = F.least(good, drawn)
+    share = drawn / F.greatest(total, F.lit(1))
+    mean = good * share
+    reach = 10 * F.sqrt(mean * (1 - share)) + 10
+    low = F.greatest(F.lit(0).cast("long"), drawn - (total - good), F.floor(mean - reach))
+    high = F.least(good, drawn, F.ceil(mean + reach))
 
     def choose(n: Column, k: Column) -> Column:
         return log_factorial(n) - log_factorial(k) - log_factorial(n - k)
 
-    logs = F.transform(F.sequence(low, high), lambda k: choose(good, k) + choose(total - good, drawn - k))
+    def invert(odds: Column, low: Column) -> Column:
+        def first_above(goal: Column) -> Column:
+            start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).cast("long").alias("below"))
+            return F.aggregate(
+                odds, start,
+                lambda acc, x: F.struct(
+                    (acc["sum"] + x).alias("sum"),
+                    (acc["below"] + F.when(acc["sum"] + x <= goal, 1).otherwise(0)).cast("long").alias("below")),
+                lambda acc: acc["below"])
+
+        everything = F.aggregate(odds, F.lit(0.0), lambda sum_, x: sum_ + x)
+        return low + bound(at * everything, first_above)
 
-    def invert(found: Column) -> Column:
-        odds = F.transform(found, lambda x: F.exp(x - F.array_max(found)))
-        goal = at * F.aggregate(odds, F.lit(0.0), lambda total_, x: total_ + x)
-        start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).cast("long").alias("below"))
-        return F.aggregate(
-            odds, start,
-            lambda acc, x: F.struct(
-                (acc["sum"] + x).alias("sum"),
-                (acc["below"] + F.when(acc["sum"] + x <= goal, 1).otherwise(0)).cast("long").alias("below")),
-            lambda acc: acc["below"],
-        )
+    def draw(ends: Column) -> Column:
+        low, high = ends["low"], ends["high"]
+        logs = F.transform(F.sequence(low, high), lambda k: choose(good, k) + choose(total - good, drawn - k))
+        odds = bound(logs, lambda found: bound(F.array_max(found), lambda top: F.transform(found, lambda x: F.exp(x - top))))
+        return F.least(high, bound(odds, lambda found: invert(found, low)))
 
-    return F.least(high, low + F.get(F.transform(F.array(logs), invert), F.lit(0)))
+    return bound(F.struct(low.alias("low"), high.alias("high")), draw)
 
 
 def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
@@ -110,10 +130,9 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
 
         def draw(acc: Column, q: Column) -> Column:
             at = uniform(F.lit(seed), F.lit(depth), F.col("shard"), q["source"])
-            one = F.array(hypergeometric(acc["rest"], q["quota"], acc["wanted"], at))
-            return F.get(F.transform(one, lambda n: F.struct(
+            return bound(hypergeometric(acc["rest"], q["quota"], acc["wanted"], at), lambda n: F.struct(
                 (acc["rest"] - q["quota"]).alias("rest"), (acc["wanted"] - n).alias("wanted"),
-                F.concat(acc["drawn"], F.array(n)).alias("drawn"))), F.lit(0))
+                F.concat(acc["drawn"], F.array(n)).alias("drawn")))
 
         drawn = counted.select("shard", "quotas", F.aggregate("quotas", start, draw, lambda acc: acc["drawn"]).alias("drawn"))
         pairs = drawn.select("shard", F.explode(F.arrays_zip("quotas", "drawn")).alias("pair"))
@@ -129,25 +148,65 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
 def measured(docs: DataFrame, text: str = "text", source: str = "source") -> DataFrame:
     """``docs`` packed in ``row``, with source, size in words and hash of each row."""
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+
+    def hashable(field: StructField) -> Column:
+        value = F.col(f"`{field.name}`")  # Spark hashes no maps, so those count by their JSON text
+        return F.to_json(F.struct(value)) if "map<" in field.dataType.simpleString() else value
+
     return docs.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(f"`{source}`").alias("source"),
         F.regexp_count(body, F.lit(WORD)).cast("long").alias("size"),
-        F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns if c != source)).alias("hash"),
+        F.xxhash64(*(hashable(f) for f in docs.schema if f.name != source)).alias("hash"),
     )
 
 
+def fillers(narrow: DataFrame, block: Column, ranked: DataFrame, missing: DataFrame) -> DataFrame:
+    """Documents of blocks not drawn that make up what is ``missing``, as (source, block, later).
+
+    Size classes are powers of two, largest first; of each class the smallest
+    documents are taken while they fit.  ``missing / 2 ** class`` candidates a
+    class are enough for that, so what is missing in the end is less than any
+    document left.  ``missing`` is less than the words of one document, hence
+    so few candidates that one row holds them.
+    """
+    spare = ranked.where(~F.col("drawn")).select("source", "block").alias("s")
+    wanted = missing.where("missing > 0").select("source", "missing").alias("w")
+    free = narrow.withColumn("block", block).alias("n").join(
+        wanted, F.col("n.source").eqNullSafe(F.col("w.source")) & F.col("n.size").between(1, F.col("missing"))
+    ).join(spare, F.col("n.source").eqNullSafe(F.col("s.source")) & (F.col("n.block") == F.col("s.block"))) \
+        .groupBy("n.source", "n.block", "hash").agg(F.sum("size").alias("size"), F.max("missing").alias("missing"))
+    classed = free.where("size <= missing").withColumn("class", F.floor(F.log2("size") + 1e-9))
+    place = F.row_number().over(W.partitionBy("source", "class").orderBy("size", "hash"))
+    some = classed.withColumn("place", place).where(F.col("place") <= F.col("missing") / F.pow(F.lit(2.0), F.col("class")))
+    listed = some.groupBy("source").agg(
+        F.max("missing").alias("missing"),
+        F.sort_array(F.collect_list(F.struct((-F.col("class")).alias("class"), "size", "hash", "block"))).alias("docs"))
+    start = F.struct(F.col("missing").alias("missing"), F.array().cast("array<struct<block:bigint,hash:bigint>>").alias("taken"))
+    taken = F.aggregate("docs", start, lambda acc, doc: F.when(
+        doc["size"] <= acc["missing"],
+        F.struct((acc["missing"] - doc["size"]).alias("missing"), F.concat(
+            acc["taken"], F.array(F.struct(doc["block"].alias("block"), doc["hash"].alias("hash")))).alias("taken")),
+    ).otherwise(acc), lambda acc: acc["taken"])
+    return listed.select("source", F.explode(taken).alias("doc")).groupBy("source", F.col("doc.block").alias("block")) \
+        .agg(F.collect_list("doc.hash").alias("later"))
+
+
 def mix(
     rows: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats: int = 3,
-    shard_levels: int = 4, seed: int = 17,
+    shard_levels: int | None = None, seed: int = 17,
 ) -> DataFrame:
     """Deal rows (source, size, hash, ...) over shards so that sources meet their targets.
 
     Returns the rows with ``source_size``, ``target`` and ``shards``, the list
     of shards (of ``2 ** shard_levels``) that each hold one copy of the row;
     the list is empty for rows left out and never longer than ``max_repeats``.
+    Without ``shard_levels`` the number of shards follows that of the rows.
     """
     narrow = stored(rows.select("source", "size", "hash"), "mix-sizes")
-    blocks_wanted = max(1, narrow.count() // BLOCK_ROWS)
+    n_rows = narrow.count()
+    blocks_wanted = max(1, n_rows // BLOCK_ROWS)
+    if shard_levels is None:
+        shard_levels = max(4, (n_rows // SHARD_ROWS).bit_length())
     bits = min(MAX_BLOCK_BITS, blocks_wanted.bit_length())
     block = F.shiftrightunsigned("hash", 64 - bits)
     sums = narrow.groupBy("source", block.alias("block")).agg(F.sum("size").alias("words"))
@@ -184,7 +243,9 @@ def mix(
     cuts = ends.select("source", "block", "cut", F.aggregate("rest", start, lambda acc, doc: F.when(
         (doc["size"] > 0) & (doc["size"] <= acc["missing"]),
         F.struct((acc["missing"] - doc["size"]).alias("missing"), F.concat(acc["hashes"], F.array(doc["hash"])).alias("hashes")),
-    ).otherwise(acc), lambda acc: acc["hashes"]).alias("later"))
+    ).otherwise(acc)).alias("end")).select("source", "block", "cut", "end.missing", F.col("end.hashes").alias("later"))
+    cuts = stored(cuts, "mix-cuts")
+    fill = fillers(narrow, block, ranked, cuts)
 
     # Number the block copies of each source and deal them by the shards' quotas.
     quotas = ranked.groupBy("source").agg(
@@ -205,13 +266,20 @@ def mix(
         F.collect_list(F.when(F.col("pass") < F.col("passes"), F.col("shard"))).alias("whole"),
         F.max(F.when(F.col("pass") == F.col("passes"), F.col("shard"))).alias("part"))
 
+    # What fills up a source goes to the shard of its block cut short.
+    placed = stored(placed, "mix-placed")
+    at_cut = cut.alias("d").join(
+        placed.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.block") == F.col("p.block"))
+    ).select("d.source", F.col("d.block").alias("block"), "part")
+    fill = fill.alias("f").join(at_cut.alias("a"), F.col("f.source").eqNullSafe(F.col("a.source"))) \
+        .select("f.source", "f.block", F.lit(None).cast("bigint").alias("cut"), "later", "part")
+    cut_blocks = cuts.select("source", "block", "cut", "later", F.lit(None).cast("int").alias("part")).union(fill)
+
     plan = ranked.select("source", "block", "source_size", "target").alias("r").join(
         placed.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.block") == F.col("p.block")), "left"
     ).join(
-        cuts.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")) & (F.col("r.block") == F.col("c.block")), "left"
-    ).join(
-        cut.alias("d"), F.col("r.source").eqNullSafe(F.col("d.source")) & (F.col("r.block") == F.col("d.block")), "left"
-    ).select("r.*", "whole", "part", "cut", "later", F.col("d.block").isNotNull().alias("is_cut"))
+        cut_blocks.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")) & (F.col("r.block") == F.col("c.block")), "left"
+    ).select("r.*", "whole", F.coalesce("p.part", "c.part").alias("part"), "cut", "later", F.col("c.block").isNotNull().alias("is_cut"))
     plan = stored(plan, "mix-plan")
 
     taken_again = F.col("part").isNotNull() & (~F.col("is_cut") | F.coalesce(F.col("hash") <= F.col("cut"), F.lit(False))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, near_duplicates, quality_classifier, quality_rules, repeated_passages, source_mixing, toxicity, vector_search, warc
+from logweave.llm import (
+    bpe, merkle_manifest, near_duplicates, quality_classifier, quality_rules, repeated_passages, source_mixing, toxicity, vector_search, warc,
+)
 from logweave.llm.storage import read_table, stored
 from logweave.session import run_dir
 
@@ -95,3 +98,22 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = read_table(spark, tables_dir, "documents").select(F.struct("doc_id").alias("row"), "text")
     return repeated_passages.without_repeats(docs, with_text=False).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, one part per language.
+
+    Every third document (by a checksum of its id) is checked as if someone had
+    lower-cased its text; such a document fails if it holds a capital letter.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = merkle_manifest.row_digest([*others, F.col("text")])
+    touched = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select(
+        F.col("lang").alias("part"), F.col("doc_id").alias("key"), leaf.alias("leaf"),
+        F.when(touched, merkle_manifest.row_digest([*others, lowered])).alias("claimed"))
+    leaves = stored(leaves.withColumn("claimed", F.coalesce("claimed", "leaf")), "manifest-rows")
+    return merkle_manifest.climbed(merkle_manifest.build(leaves)).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import (
-    bpe, merkle_manifest, near_duplicates, quality_classifier, quality_rules, repeated_passages, source_mixing, toxicity, vector_search, warc,
+    bpe, html_extraction, merkle_manifest, near_duplicates, quality_classifier, quality_rules, repeated_passages, source_mixing, toxicity,
+    vector_search, warc,
 )
 from logweave.llm.storage import read_table, stored
 from logweave.session import run_dir
@@ -117,3 +118,9 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     leaves = stored(leaves.withColumn("claimed", F.coalesce("claimed", "leaf")), "manifest-rows")
     return merkle_manifest.climbed(merkle_manifest.build(leaves)).select(
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page without menus, adverts, notices, forms and comments."""
+    found = html_extraction.extract(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("row.page_id", "row.url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

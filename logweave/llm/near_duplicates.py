@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from logweave.llm.bit_filter import filter_of, may_hold
 from logweave.llm.components import components
 from logweave.llm.storage import stored
 from logweave.llm.text_arrays import BASE, IS_SPACE, LOWER, SpanHasher, scramble, text_blocks, word_spans
@@ -118,18 +119,23 @@ def fingerprints(docs: DataFrame, percent: int) -> DataFrame:
         extract, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands binary")
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
-    """(node, shingles) of documents (node, text)."""
+def full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles) of the documents (node, text) that ``nodes`` (node) lists, and of a few others.
+
+    A filter of the listed ids leaves the other texts where they are: none is shuffled.
+    """
+    listed = docs.sparkSession.sparkContext.broadcast(filter_of(nodes.select(F.xxhash64("node").alias("hash"))))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(listed.value, batch.column(2).to_numpy())))
             for row, data, bounds in text_blocks(batch.column(1)):
                 shingles, counts = shingle_sets(data, bounds)
                 offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(shingles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(counts)), lists], names=["node", "shingles"])
 
-    return docs.mapInArrow(extract, "node bigint, shingles array<bigint>")
+    return docs.where("node is not null").withColumn("hash", F.xxhash64("node")).mapInArrow(extract, "node bigint, shingles array<bigint>")
 
 
 def band_members(nodes: DataFrame) -> DataFrame:
@@ -214,8 +220,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     central = members.groupBy("node").agg((-F.sum("met")).alias("order"))
     members = stored(members.drop("met").join(central, "node"), "band-members")
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(members.select("node").distinct(), "node")
-    sets = stored(full_sets(texts), "shingle-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    sets = stored(full_sets(texts, members.select("node")), "shingle-sets")
     found = stored(similar_links(central_pairs(members, percent), sets, percent), "similar-pairs")
     pairs = rare_shingle_pairs(members, components(found), sets, percent)
     labels = components(found.unionByName(stored(similar_links(pairs, sets, percent), "similar-pairs")))

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.bit_filter import filter_of, may_hold
 from logweave.llm.storage import stored
 from logweave.llm.text_arrays import IS_SPACE, SpanHasher, text_blocks, word_spans
 
@@ -47,8 +48,6 @@ class Window(NamedTuple):
 BYTES_400 = Window(400, 32, (64, 8, 1))
 WORDS_51 = Window(51, 6, (16, 4, 1), words=True)
 
-FILTER_BITS = 26
-
 POSITION = np.uint64((1 << 31) - 1)
 CELL = "window int, anchor int, first int, last int"
 
@@ -103,7 +102,7 @@ def widest_cells(data: np.ndarray, bounds: np.ndarray, window: Window) -> tuple[
 
 
 def repeated_filter(docs: DataFrame, windows: tuple[Window, ...]) -> np.ndarray:
-    """Bits of 2**FILTER_BITS, set for the shared strings that occur more than once."""
+    """A filter of the shared strings that occur more than once."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,13 +111,7 @@ def repeated_filter(docs: DataFrame, windows: tuple[Window, ...]) -> np.ndarray:
                     yield pa.RecordBatch.from_arrays([pa.array(widest_cells(data, bounds, window)[0]["shared"])], names=["shared"])
 
     shared = docs.select("text").mapInArrow(extract, "shared bigint")
-    repeated = shared.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1")
-    bit = F.col("shared").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = repeated.groupBy(F.shiftright(bit, 5).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(31)).cast("int"))).alias("bits")).toArrow()
-    found = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    found[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return found
+    return filter_of(shared.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared"))
 
 
 def scanned(docs: DataFrame, with_text: bool, windows: tuple[Window, ...]) -> DataFrame:
@@ -137,8 +130,7 @@ def scanned(docs: DataFrame, with_text: bool, windows: tuple[Window, ...]) -> Da
                 parts = []
                 for number, window in enumerate(windows):
                     found, within = widest_cells(data, bounds, window)
-                    bit = found["shared"] & ((1 << FILTER_BITS) - 1)
-                    maybe = (bits[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1) > 0
+                    maybe = may_hold(bits, found["shared"])
                     found = {k: v[maybe] for k, v in found.items()}
                     text = np.searchsorted(within, found["first"], side="right") - 1
                     for k in ("anchor", "first", "last"):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # Bytes 0x20 and 0x09 to 0x0D separate words; A-Z count as a-z.
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])

@@ -35,8 +35,8 @@ from logweave.plans.positions import resume_positions, resume_starting_offsets
 from logweave.plans.records import identity
 from logweave.schema import LOG_COLUMNS
 from logweave.session import new_output_dir, run_dir, use_utc
-from logweave.sources.kafka import group_scan_options, kafka_options, read_kafka
-from logweave.sources.log import read_log, read_log_stream
+from logweave.sources.kafka import MAX_OFFSETS_PER_TRIGGER, group_scan_options, kafka_options, read_kafka
+from logweave.sources.log import MAX_BYTES_PER_TRIGGER, read_log, read_log_stream
 from logweave.streaming import jobs, sinks
 
 LOG_FILES = "topic_log*.parquet"
@@ -47,12 +47,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def log_stream(
     spark: SparkSession, tables_dir: str, topics: Sequence[str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """The log folder as a stream of log rows, oldest file first."""
     use_utc(spark)
     return read_log_stream(
-        spark, tables_dir, topics, file_glob=LOG_FILES, max_files_per_trigger=max_files_per_trigger
+        spark, tables_dir, topics, file_glob=LOG_FILES, max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
     )
 
 
@@ -62,13 +63,14 @@ def source_stream(
     topics: Sequence[str] | None,
     max_files_per_trigger: int | None = None,
     kafka: dict[str, str] | None = None,
+    max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """The job's input: Kafka when ``kafka`` options are given (see
     ``sources.kafka``), else the Parquet replay in ``tables_dir``."""
     if kafka:
         use_utc(spark)
         return read_kafka(spark, kafka, streaming=True)
-    return log_stream(spark, tables_dir, topics, max_files_per_trigger)
+    return log_stream(spark, tables_dir, topics, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def _settings(name: str, kafka: dict[str, str] | None = None, **overrides) -> jobs.StreamSettings:
@@ -97,6 +99,9 @@ def run_metered_enrichment(
     bootstrap_servers: str | None = None,
     start: dt.datetime = DEFAULT_START,
     clock: str | None = "timestamp",
+    max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER,
+    max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
+    record_schema: str | None = None,
 ) -> str:
     """Run the metered enrichment stream to the end of its input; return its run folder.
 
@@ -104,16 +109,18 @@ def run_metered_enrichment(
     ``sources.kafka.kafka_options``) it reads the live topic, unauthenticated,
     from the earliest offsets, instead of the replay folder.  Elapsed time runs
     from ``start`` to the log column ``clock``, or to the time of handling if None.
+    A micro-batch holds at most ``max_offsets_per_trigger`` messages of a topic, or
+    ``max_bytes_per_trigger`` bytes of replay files.
     """
     if bootstrap_servers and kafka is None:
-        kafka = kafka_options(bootstrap_servers, topic)
+        kafka = kafka_options(bootstrap_servers, topic, max_offsets_per_trigger=max_offsets_per_trigger)
     run = run or run_dir(spark, "metered_enrichment")
     job = jobs.MeteredEnrichment(
-        run, on_null=on_null, client_factory=client_factory, record_sink=record_sink,
+        run, on_null=on_null, client_factory=client_factory, record_sink=record_sink, record_schema=record_schema,
         reversed_elapsed=reversed_elapsed, start=start, clock=clock,
     )
     jobs.run_stream(
-        lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka), job, run,
+        lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka, max_bytes_per_trigger), job, run,
         _settings("metered_enrichment", kafka, restart_delay_seconds=restart_delay_seconds),
     )
     return run
@@ -138,17 +145,11 @@ def custom_record_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     The callback records each element it is handed; a line handed again by a
     replayed batch replaces its earlier record.
     """
-    run = run_dir(spark, "custom_record_sink")
-    folder = f"{run}/received"
-    if folder.startswith("file:") and not folder.startswith("file://"):
-        folder = folder[len("file:"):]
-    fields = ("partition", "offset", "line")
-    run_metered_enrichment(
-        spark, tables_dir, run=run,
-        record_sink=lambda: sinks.JsonLinesRecorder(folder, fields),
+    run = run_metered_enrichment(
+        spark, tables_dir, record_sink=lambda: sinks.FieldRecorder(("partition", "offset", "line")),
+        record_schema="partition int, offset long, line string",
     )
-    received = spark.read.schema("partition int, offset long, line string").json(folder)
-    return received.dropDuplicates(["partition", "offset"])
+    return sinks.read_batches(spark, f"{run}/received")
 
 
 def run_staged_ingest(
@@ -167,6 +168,8 @@ def run_staged_ingest(
     username: str = "",
     password: str = "",
     group_id: str = INGEST_GROUP,
+    max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER,
+    max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
 ) -> str:
     """Run the staged ingest stream to the end of its input; return its run folder.
 
@@ -176,18 +179,20 @@ def run_staged_ingest(
     given credentials (or pass full ``kafka`` options from
     ``sources.kafka.group_scan_options``) instead of the replay folder.  A live
     topic needs a ``client_factory``; a replay acknowledges payloads without one.
+    Micro-batches are bounded as in ``run_metered_enrichment``.
     """
     if client_factory is None:
         if kafka or bootstrap_servers:
             raise ValueError("name a client_factory to deliver the payloads of a live topic")
         client_factory = AcknowledgingClient
     if bootstrap_servers and kafka is None:
-        kafka = group_scan_options(bootstrap_servers, topic, group_id, username, password)
+        kafka = group_scan_options(
+            bootstrap_servers, topic, group_id, username, password, max_offsets_per_trigger=max_offsets_per_trigger)
     run = run or run_dir(spark, "staged_ingest")
     job = jobs.StagedIngest(run, on_null=on_null, tasks=tasks, client_factory=client_factory,
                             transform=transform)
     jobs.run_stream(
-        lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka), job, run,
+        lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka, max_bytes_per_trigger), job, run,
         _settings("staged_ingest", kafka, restart_delay_seconds=restart_delay_seconds),
     )
     return run

@@ -16,6 +16,9 @@ from logweave.schema import LOG_COLUMNS
 
 PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
+# Messages of a micro-batch unless a job says otherwise; 5 seconds of two million a second.
+MAX_OFFSETS_PER_TRIGGER = 10_000_000
+
 
 def _jaas_quote(text: str) -> str:
     """Quote a value for a JAAS option: backslashes and double quotes escaped."""
@@ -35,7 +38,7 @@ def kafka_options(
     topic: str,
     starting_offsets: str = "earliest",
     extra: Mapping[str, str] | None = None,
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
     fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options of an unauthenticated scan of every partition of one topic.
@@ -72,7 +75,7 @@ def group_scan_options(
     mechanism: str = "PLAIN",
     starting_offsets: str = "earliest",
     extra: Mapping[str, str] | None = None,
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
     fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options of an authenticated consumer-group scan.

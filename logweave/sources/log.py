@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from logweave.schema import LOG_SCHEMA, TABLE_SCHEMAS
 from logweave.session import table_path
 
+# A micro-batch is persisted while its outputs are written, so it has to fit the
+# executors' storage.
+MAX_BYTES_PER_TRIGGER = 16 << 30
+
 
 def _topic_filter(df: DataFrame, topics: Iterable[str] | None) -> DataFrame:
     if topics is None:
@@ -46,6 +50,7 @@ def read_log_stream(
     topics: Iterable[str] | None = None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """The log as a stream of log rows from a folder of Parquet files.
 
@@ -53,11 +58,15 @@ def read_log_stream(
     order when files hold ascending offset ranges.  ``file_glob`` picks the log
     out of a folder that holds other tables too; it matches single files and
     folders of part files alike.  Files of any age are read, also those that
-    were written long before a resumed run finds them.
+    were written long before a resumed run finds them.  A micro-batch takes files
+    of at most ``max_bytes_per_trigger`` bytes together (one file at least), or
+    ``max_files_per_trigger`` files where that is given.
     """
     reader = spark.readStream.schema(LOG_SCHEMA).option("latestFirst", "false").option("maxFileAge", "36500d")
     if file_glob:
         folder = f"{folder.rstrip('/')}/{file_glob}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return _topic_filter(reader.parquet(folder), topics)

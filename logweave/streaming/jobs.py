@@ -4,6 +4,7 @@ A job is a ``foreachBatch`` handler plus a folder layout below one run folder:
 
     <run>/checkpoint          Spark's offsets and commits
     <run>/progress/slot-0, 1  per-partition progress after the last two batches
+    <run>/progress-ranges     offsets that each batch wrote, per partition
     <run>/<output>/batch=N    the job's outputs of batch N
 
 ``run_stream`` starts the query and waits for it under the restart policy.
@@ -99,7 +100,8 @@ class MeteredEnrichment:
 
     Outputs: ``rows`` (progress rows, the enrichment materialised once),
     ``print`` (every line as text), a discard sink, an optional per-record
-    callback sink, and ``sink_counts`` (elements each sink received).  ``clock`` is
+    callback sink, what it returned as ``received`` rows of ``record_schema``, and
+    ``sink_counts`` (elements each sink received).  ``clock`` is
     the log column that elapsed time runs to; None takes the time of handling.
     """
 
@@ -110,6 +112,7 @@ class MeteredEnrichment:
     on_null: str = "keep"
     client_factory: Callable[[], EnrichmentClient] | None = None
     record_sink: Callable[[], sinks.RecordSink] | None = None
+    record_schema: str | None = None
     bucket_width: int = DEFAULT_BUCKET_WIDTH
 
     def __post_init__(self) -> None:
@@ -120,7 +123,7 @@ class MeteredEnrichment:
         fresh, new_progress, cached = advance(
             batch, batch_id, self.progress, ["headers", "value", *([self.clock] if self.clock else [])],
             bucket_width=self.bucket_width,
-            written=written_keys(spark, f"{self.run}/rows", batch_id, ["partition", "offset"]),
+            written=written_keys(spark, f"{self.run}/rows", ["partition", "offset"]),
         )
         try:
             clock = self.clock or "handled_at"
@@ -139,7 +142,8 @@ class MeteredEnrichment:
             counts = {"print": printed.get["rows"], "discard": discarded.get["rows"]}
             if self.record_sink is not None:
                 counts["callback"] = sinks.callback_sink(
-                    written.select("partition", "offset", "line"), self.record_sink, batch_id)
+                    written.select("partition", "offset", "line"), self.record_sink, batch_id,
+                    f"{self.run}/received", self.record_schema)
             sinks.record_sink_counts(spark, counts, f"{self.run}/sink_counts", batch_id)
             self.progress.write(new_progress, batch_id)
         finally:
@@ -174,7 +178,7 @@ class StagedIngest:
         fresh, new_progress, cached = advance(
             batch, batch_id, self.progress, ["headers", "key", "value"], count=False,
             bucket_width=self.bucket_width,
-            written=written_keys(spark, f"{self.run}/saved", batch_id),
+            written=written_keys(spark, f"{self.run}/saved"),
         )
         try:
             records = decode.decode_keyed(fresh, self.on_null, keep=["topic"])
@@ -218,7 +222,7 @@ class RawArchive:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh, new_progress, cached = advance(
             batch, batch_id, self.progress, LOG_COLUMNS, count=False,
-            written=written_keys(batch.sparkSession, f"{self.run}/archive", batch_id),
+            written=written_keys(batch.sparkSession, f"{self.run}/archive"),
         )
         try:
             sinks.write_batch(
@@ -242,7 +246,7 @@ class RunningCounts:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh, new_progress, cached = advance(
             batch, batch_id, self.progress, [], bucket_width=self.bucket_width,
-            written=written_keys(batch.sparkSession, f"{self.run}/counts", batch_id),
+            written=written_keys(batch.sparkSession, f"{self.run}/counts"),
         )
         try:
             sinks.write_batch(

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
-from typing import Any, Protocol
+from typing import Protocol
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,120 +64,86 @@ def discard_sink(df: DataFrame) -> None:
 
 
 class RecordSink(Protocol):
-    """A per-record callback, opened once per task and closed at its end."""
+    """A per-record callback, opened once per task and closed at its end.
+
+    ``process`` may return a dict to have it recorded.
+    """
 
     def open(self, partition_id: int, batch_id: int) -> None: ...
 
-    def process(self, row: Row) -> None: ...
+    def process(self, row: Row) -> dict | None: ...
 
     def close(self, error: BaseException | None) -> None: ...
 
 
-def callback_sink(df: DataFrame, factory: Callable[[], RecordSink], batch_id: int) -> int:
-    """Hand every row of the batch to a callback, one per task; returns the rows handed over."""
+def callback_sink(
+    df: DataFrame, factory: Callable[[], RecordSink], batch_id: int,
+    folder: str | None = None, schema: str | None = None,
+) -> int:
+    """Hand every row of the batch to a callback, one per task; returns the rows handed over.
 
-    def run(rows: Iterator[Row]) -> Iterator[int]:
+    What the callbacks return is written by Spark as rows of ``schema`` into the
+    batch's own folder below ``folder``: only tasks that succeed add records, and
+    a repeated batch replaces its own.
+    """
+    kept = df.sparkSession.createDataFrame([], schema or "nothing boolean").toArrow().schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         sink = factory()
         sink.open(TaskContext.get().partitionId(), batch_id)
         error: BaseException | None = None
-        handed = 0
         try:
-            for row in rows:
-                sink.process(row)
-                handed += 1
+            for batch in batches:
+                records = [sink.process(Row(**values)) for values in batch.to_pylist()]
+                yield pa.RecordBatch.from_pylist([r for r in records if r is not None] if schema else [], schema=kept)
         except BaseException as exc:
             error = exc
             raise
         finally:
             sink.close(error)
-        yield handed
-
-    return df.rdd.mapPartitions(run).sum()
-
-
-class _ForeachWriter:
-    """Spark's ``writeStream.foreach`` protocol around a ``RecordSink`` factory."""
-
-    def __init__(self, factory: Callable[[], RecordSink]):
-        self.factory = factory
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.sink = self.factory()
-        self.sink.open(partition_id, epoch_id)
-        return True
-
-    def process(self, row: Row) -> None:
-        self.sink.process(row)
 
-    def close(self, error: BaseException | None) -> None:
-        self.sink.close(error)
+    received = Observation()
+    records = df.observe(received, F.count(F.lit(1)).alias("rows")).mapInArrow(run, schema or "nothing boolean")
+    if folder and schema:
+        write_batch(records, folder, batch_id)
+    else:
+        discard_sink(records)
+    return received.get["rows"]
 
 
 def start_callback_stream(
     stream: DataFrame, factory: Callable[[], RecordSink], checkpoint: str,
     available_now: bool = False, processing_time: str = "5 seconds",
+    folder: str | None = None, schema: str | None = None,
 ):
-    """End any append-mode stream in a per-record callback sink.
-
-    Spark opens one callback per task and epoch and closes it at the end; a
-    replayed epoch opens it again with the same id, so an idempotent callback
-    (like ``JsonLinesRecorder``) records each element once.  For the output
-    of a Python stateful operator, hand rows to ``callback_sink`` inside
-    ``foreachBatch`` instead: Spark's Python foreach writer does not accept
-    those Arrow-backed rows directly.
-    """
-    writer = stream.writeStream.foreach(_ForeachWriter(factory)).option(
-        "checkpointLocation", checkpoint
-    )
+    """End any append-mode stream in a per-record callback sink (see ``callback_sink``)."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        callback_sink(batch, factory, batch_id, folder, schema)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time
     )
     return writer.start()
 
 
-class JsonLinesRecorder:
-    """A callback sink that records what it receives as JSON lines.
+class FieldRecorder:
+    """A callback sink that records some fields of every row it is handed."""
 
-    Each task writes one file named for its batch and task, first under a
-    temporary name and then moved into place, so a rerun of the batch replaces
-    the file instead of adding to it.  ``folder`` is a local path or a URI of
-    any file system PyArrow opens (``hdfs://``, ``s3://``, ...), so the
-    records land on storage the whole cluster shares.
-    """
-
-    def __init__(self, folder: str, fields: tuple[str, ...]):
-        self.folder = folder.rstrip("/")
+    def __init__(self, fields: tuple[str, ...]):
         self.fields = fields
-        self._out: Any = None
-
-    def _filesystem(self):
-        from pyarrow import fs
-
-        if "://" in self.folder and not self.folder.startswith("file://"):
-            return fs.FileSystem.from_uri(self.folder)
-        local = self.folder[len("file://"):] if self.folder.startswith("file://") else self.folder
-        return fs.LocalFileSystem(), local
 
     def open(self, partition_id: int, batch_id: int) -> None:
-        self._fs, base = self._filesystem()
-        self._fs.create_dir(base, recursive=True)
-        name = f"batch-{batch_id}-task-{partition_id}.jsonl"
-        self._path = f"{base}/{name}"
-        # A leading dot hides an unfinished file from Spark's file readers.
-        self._tmp = f"{base}/.{name}.tmp"
-        self._out = self._fs.open_output_stream(self._tmp)
-
-    def process(self, row: Row) -> None:
-        import json
+        pass
 
-        self._out.write((json.dumps({f: row[f] for f in self.fields}) + "\n").encode("utf-8"))
+    def process(self, row: Row) -> dict:
+        return {f: row[f] for f in self.fields}
 
     def close(self, error: BaseException | None) -> None:
-        self._out.close()
-        if error is None:
-            self._fs.move(self._tmp, self._path)
+        pass
 
 
 def record_sink_counts(

@@ -238,20 +238,27 @@ def test_state_store_counts_equal_batch_and_resume(spark, tmp_path, small_tables
     assert rows(got) == expected
 
 
-def test_foreach_callback_sink_on_a_stream(spark, three_files, tmp_path):
+def test_callback_sink_at_the_end_of_a_stream(spark, three_files, tmp_path):
     from logweave.streaming import sinks
 
     received = str(tmp_path / "received")
     fields = ("topic", "partition", "offset")
     stream = streams.log_stream(spark, three_files, max_files_per_trigger=1).select(*fields)
     query = sinks.start_callback_stream(
-        stream, lambda: sinks.JsonLinesRecorder(received, fields),
-        str(tmp_path / "checkpoint"), available_now=True,
+        stream, lambda: sinks.FieldRecorder(fields), str(tmp_path / "checkpoint"), available_now=True,
+        folder=received, schema="topic string, partition int, offset long",
     )
     query.awaitTermination()
-    got = spark.read.schema("topic string, partition int, offset long").json(received)
     sent = spark.read.parquet(three_files).select(*fields)
-    assert rows(got) == rows(sent)
+    assert rows(sinks.read_batches(spark, received)) == rows(sent)
+
+
+def test_replay_runs_in_batches_of_bounded_size(spark, three_files):
+    """One byte a batch still takes one file each time; the result is that of one batch."""
+    run = streams.run_metered_enrichment(spark, three_files, max_bytes_per_trigger=1)
+    whole = streams.run_metered_enrichment(spark, three_files, max_bytes_per_trigger=None)
+    assert len(os.listdir(f"{run}/rows")) == 3 and len(os.listdir(f"{whole}/rows")) == 1
+    assert rows(spark.read.parquet(f"{run}/rows").drop("batch")) == rows(spark.read.parquet(f"{whole}/rows").drop("batch"))
 
 
 def test_resume_stream_starts_at_group_positions(spark, small_tables, tmp_path):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_text, idempotency_key, normalized_status
@@ -117,3 +117,40 @@ def redelivery_queue(log: DataFrame, attempts: DataFrame) -> DataFrame:
             F.coalesce("_attempts", F.lit(0)).cast("long").alias("attempts"),
         )
     )
+
+
+def retry_chains(attempts: DataFrame) -> DataFrame:
+    """Per message and delivery run: the statuses in order, and the time until it was delivered.
+
+    A run's attempts are numbered upwards; a number that does not rise means that
+    a replay started to deliver the message anew.  One shuffle on the message key
+    serves both the numbering and the grouping.
+    """
+    order = ["attempted_at", "attempt", "attempt_id"]
+    by_message = Window.partitionBy(*MESSAGE_KEY).orderBy(*order)
+    again = F.coalesce(F.col("attempt") <= F.lag("attempt").over(by_message), F.lit(False)).cast("long")
+    runs = attempts.select(*MESSAGE_KEY, *order, normalized_status("status").alias("status"), again.alias("_again")).withColumn(
+        "run", F.lit(1) + F.sum("_again").over(by_message.rowsBetween(Window.unboundedPreceding, 0)))
+    delivered_at = F.min(F.when(F.col("status") == DELIVERED, F.col("attempted_at")))
+    return runs.groupBy(*MESSAGE_KEY, "run").agg(
+        F.sort_array(F.collect_list(F.struct(*order, "status")))["status"].alias("statuses"),
+        F.min("attempted_at").alias("started_at"),
+        (F.unix_micros(delivered_at) - F.unix_micros(F.min("attempted_at"))).alias("delivery_us"),
+    )
+
+
+def stale_keys(log: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Keys for which the service received another message last than the newest one.
+
+    ``log`` and ``attempts`` are of one topic.  Messages beyond the greatest offset
+    attempted in their partition do not count yet.  Only maxima are taken per key,
+    so copies in the log change nothing and a frequent key is reduced before the
+    shuffle.
+    """
+    ranges = attempts.groupBy("partition").agg(F.max("offset").alias("_max_attempted"))
+    received = attempts.filter(_is_delivered()).groupBy("partition", "offset").agg(F.min("attempted_at").alias("_received"))
+    messages = log.filter("key is not null").select("partition", "offset", "key").join(F.broadcast(ranges), "partition") \
+        .filter(F.col("offset") <= F.col("_max_attempted")).join(received, ["partition", "offset"], "left")
+    last = F.max(F.when(F.col("_received").isNotNull(), F.struct("_received", "offset")))
+    return messages.groupBy("partition", "key").agg(F.max("offset").alias("newest_offset"), last["offset"].alias("held_offset")) \
+        .filter(~F.col("held_offset").eqNullSafe(F.col("newest_offset")))

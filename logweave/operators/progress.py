@@ -63,7 +63,7 @@ def metered_progress(
     # Only the record text and the columns still needed cross into a client's
     # Python worker; headers and payload bytes stay in the JVM.
     texted = with_record_text(records).select(
-        "partition", "offset", "running_count", clock, "record_text", *keep
+        *dict.fromkeys(["partition", "offset", "running_count", clock, "record_text", *keep])
     )
     enriched = enrich(texted, "record_text", "api_response", client_factory)
     timed = with_elapsed(enriched, start, clock, reversed_elapsed)

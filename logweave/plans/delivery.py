@@ -12,6 +12,7 @@ from logweave.operators import delivery as delivery_ops
 from logweave.operators.stages import AcknowledgingClient, DeliveryClient, deliver
 from logweave.plans.common import INGEST_TOPIC
 from logweave.plans.progress import decoded_values
+from logweave.schema import MESSAGE_KEY
 from logweave.session import new_output_dir, use_utc
 from logweave.sources.log import read_log, read_table
 
@@ -41,6 +42,18 @@ def delivery_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery_ops.delivery_daily_summary(_attempts(spark, tables_dir))
 
 
+def delivery_retry_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message and delivery run: its statuses in order, its start and the time to delivery."""
+    return delivery_ops.retry_chains(_attempts(spark, tables_dir)).select(
+        *MESSAGE_KEY, "run", "statuses", "started_at", "delivery_us")
+
+
+def stale_keys(spark: SparkSession, tables_dir: str, topic: str = INGEST_TOPIC) -> DataFrame:
+    """Keys whose newest message is not the one the downstream service holds."""
+    attempts = _attempts(spark, tables_dir).filter(F.col("topic") == topic)
+    return delivery_ops.stale_keys(read_log(spark, tables_dir, [topic]), attempts)
+
+
 def redelivery_queue(
     spark: SparkSession, tables_dir: str, topic: str = INGEST_TOPIC, out_dir: str | None = None
 ) -> DataFrame:
@@ -112,3 +125,30 @@ SELECT CAST(attempted_at AT TIME ZONE 'UTC' AS DATE) AS day, lower(trim(status))
        count(*) AS attempts, count(DISTINCT (topic, "partition", "offset")) AS messages
 FROM delivery_attempts GROUP BY 1, 2
 """
+
+DELIVERY_RETRY_CHAINS_SQL = """
+WITH a AS (SELECT *, lower(trim(status)) AS s, lag(attempt) OVER w AS previous FROM delivery_attempts
+           WINDOW w AS (PARTITION BY topic, "partition", "offset" ORDER BY attempted_at, attempt, attempt_id)),
+r AS (SELECT *, 1 + sum(CASE WHEN attempt <= previous THEN 1 ELSE 0 END) OVER (
+          PARTITION BY topic, "partition", "offset" ORDER BY attempted_at, attempt, attempt_id) AS run FROM a)
+SELECT topic, "partition", "offset", CAST(run AS BIGINT) AS run,
+       list(s ORDER BY attempted_at, attempt, attempt_id) AS statuses, min(attempted_at) AS started_at,
+       epoch_us(min(CASE WHEN s = 'delivered' THEN attempted_at END)) - epoch_us(min(attempted_at)) AS delivery_us
+FROM r GROUP BY topic, "partition", "offset", run
+"""
+
+STALE_KEYS_SQL = """
+WITH a AS (SELECT * FROM delivery_attempts WHERE topic = 'input-topic'),
+t AS (SELECT "partition", max("offset") AS top FROM a GROUP BY "partition"),
+d AS (SELECT "partition", "offset", min(attempted_at) AS received FROM a
+      WHERE lower(trim(status)) = 'delivered' GROUP BY "partition", "offset"),
+m AS (SELECT DISTINCT l."partition", l."offset", l."key" FROM topic_log l JOIN t ON t."partition" = l."partition"
+      WHERE l.topic = 'input-topic' AND l."key" IS NOT NULL AND l."offset" <= t.top),
+r AS (SELECT m.*, d.received, row_number() OVER (PARTITION BY m."partition", m."key"
+          ORDER BY d.received DESC NULLS LAST, m."offset" DESC) AS place
+      FROM m LEFT JOIN d ON d."partition" = m."partition" AND d."offset" = m."offset"),
+k AS (SELECT "partition", "key", max("offset") AS newest_offset,
+             max(CASE WHEN place = 1 AND received IS NOT NULL THEN "offset" END) AS held_offset
+      FROM r GROUP BY "partition", "key")
+SELECT * FROM k WHERE held_offset IS DISTINCT FROM newest_offset
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import offsets
+from logweave.operators import lag_history, offsets
 from logweave.plans.common import INGEST_GROUP, INGEST_TOPIC
 from logweave.session import use_utc
 from logweave.sources.log import read_log, read_table
@@ -24,6 +24,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.consumer_lag(commits, read_log(spark, tables_dir))
 
 
+def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At every commit, how many messages its group had yet to read in the partition."""
+    use_utc(spark)
+    return lag_history.consumer_lag_history(read_table(spark, tables_dir, "group_commits"), read_log(spark, tables_dir))
+
+
 def resume_positions(
     spark: SparkSession, tables_dir: str, group_id: str = INGEST_GROUP, topic: str = INGEST_TOPIC
 ) -> DataFrame:
@@ -87,6 +93,16 @@ SELECT l.group_id, l.topic, l."partition", l.committed_offset, l.committed_at, e
 FROM l LEFT JOIN e ON e.topic = l.topic AND e."partition" = l."partition"
 """
 
+CONSUMER_LAG_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_log),
+p AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS present FROM m),
+c AS (SELECT DISTINCT group_id, topic, "partition", committed_at, committed_offset FROM group_commits)
+SELECT c.group_id, c.topic, c."partition", c.committed_at, c.committed_offset, count(p."offset") AS lag_messages
+FROM c LEFT JOIN p ON p.topic = c.topic AND p."partition" = c."partition"
+                  AND p.present <= c.committed_at AND p."offset" >= c.committed_offset
+GROUP BY ALL
+"""
+
 RESUME_BACKLOG_SQL = f"""
 WITH m AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM topic_log WHERE topic = 'input-topic'),
 p AS (SELECT DISTINCT "partition" FROM topic_partitions WHERE topic = 'input-topic'),

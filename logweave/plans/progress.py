@@ -23,7 +23,7 @@ from logweave.operators.stages import EnrichmentClient, enrich
 from logweave.plans.common import METERED_TOPIC, messages
 from logweave.plans.records import write_lines
 from logweave.schema import MESSAGE_KEY
-from logweave.session import new_output_dir, run_dir, use_utc
+from logweave.session import new_output_dir, next_version, run_dir, shared_dir, use_utc
 from logweave.sources.log import read_log
 
 PARTS = ["days", "hours", "minutes", "seconds"]
@@ -148,17 +148,25 @@ def api_enrich(
 
 
 def metered_enrichment_backfill(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, table: str | None = None, **options
 ) -> DataFrame:
     """Batch backfill of the metered enrichment over the whole topic.
 
     Writes the progress rows as Parquet and their lines as a text folder (the
-    print sink); a rerun replaces both.  Returns the rows as written.
+    print sink), into the new folder ``out_dir`` or as the next version of
+    ``table``: its ``rows`` and ``print`` then hold one complete version per run,
+    and readers take the newest.  Returns the rows as written.
     """
-    out = new_output_dir(spark, "metered_enrichment_backfill", out_dir)
-    metered_rows(spark, tables_dir, **options).write.parquet(f"{out}/rows")
-    written = spark.read.parquet(f"{out}/rows")
-    write_lines(written, f"{out}/print")
+    if out_dir:
+        out = new_output_dir(spark, "metered_enrichment_backfill", out_dir)
+        rows, lines = f"{out}/rows", f"{out}/print"
+    else:
+        table = table or f"{shared_dir(spark)}/metered_enrichment_backfill"
+        rows = next_version(f"{table}/rows")
+        lines = f"{table}/print/{rows.rsplit('/', 1)[1]}"
+    metered_rows(spark, tables_dir, **options).write.parquet(rows)
+    written = spark.read.parquet(rows)
+    write_lines(written, lines)
     return written
 
 

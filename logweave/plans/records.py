@@ -11,10 +11,11 @@ from logweave.functions.text import audit_lines as audit_line_array
 from logweave.functions.text import decode_text
 from logweave.functions.text import header_text as header_text_expr
 from logweave.operators import decode
+from logweave.operators.orders import with_orders
 from logweave.operators.progress import with_record_text
 from logweave.plans.common import INGEST_TOPIC, METERED_TOPIC, messages
 from logweave.schema import MESSAGE_KEY, RECORD_COLUMNS
-from logweave.session import new_output_dir
+from logweave.session import new_output_dir, next_version, shared_dir
 
 RECORD_SOURCE_COLUMNS = ["headers", "key", "value"]
 
@@ -93,13 +94,32 @@ def audit_lines(spark: SparkSession, tables_dir: str, topic: str = INGEST_TOPIC)
     return written
 
 
-def decode_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_backfill(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Decode every message of every topic and write the records as a table.
 
-    A rerun overwrites the table, so it never holds a message twice.  The
-    table is laid out by topic, so readers of one topic prune the rest.
+    Each run writes a complete new version of ``table``, which replaces the one
+    before for readers (``session.latest_version``).  The table is laid out by
+    topic, so readers of one topic prune the rest.
     """
-    out = new_output_dir(spark, "decode_backfill")
+    out = next_version(table or f"{shared_dir(spark)}/decode_backfill")
     records = decoded_keyed(spark, tables_dir, None).select("topic", *RECORD_COLUMNS)
     records.write.partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select("topic", *RECORD_COLUMNS)
+
+
+def typed_orders(
+    spark: SparkSession, tables_dir: str, topic: str = INGEST_TOPIC, out_dir: str | None = None
+) -> DataFrame:
+    """Write every order among the payloads as a typed row, and all other messages to quarantine.
+
+    ``orders`` and ``quarantine`` below the output folder hold each message once
+    between them; quarantined payloads keep their bytes.  Returns the orders.
+    """
+    out = new_output_dir(spark, "typed_orders", out_dir)
+    parsed = with_orders(messages(spark, tables_dir, ["value"], [topic])).persist()
+    try:
+        parsed.filter("order is not null").select("partition", "offset", "order.*").write.parquet(f"{out}/orders")
+        parsed.filter("order is null").select("topic", "partition", "offset", "value").write.parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{out}/orders")

@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark import cloudpickle
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.operators import decode
 from logweave.operators import offsets as offsets_ops
@@ -97,7 +98,7 @@ def run_metered_enrichment(
     restart_delay_seconds: float = 5.0,
     kafka: dict[str, str] | None = None,
     bootstrap_servers: str | None = None,
-    start: dt.datetime = DEFAULT_START,
+    start: dt.datetime | None = DEFAULT_START,
     clock: str | None = "timestamp",
     max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER,
     max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
@@ -108,13 +109,15 @@ def run_metered_enrichment(
     With ``bootstrap_servers`` (or full ``kafka`` options from
     ``sources.kafka.kafka_options``) it reads the live topic, unauthenticated,
     from the earliest offsets, instead of the replay folder.  Elapsed time runs
-    from ``start`` to the log column ``clock``, or to the time of handling if None.
+    from ``start`` (if None, the time when the run first started) to the log column
+    ``clock`` (if None, the time of handling).
     A micro-batch holds at most ``max_offsets_per_trigger`` messages of a topic, or
     ``max_bytes_per_trigger`` bytes of replay files.
     """
     if bootstrap_servers and kafka is None:
         kafka = kafka_options(bootstrap_servers, topic, max_offsets_per_trigger=max_offsets_per_trigger)
     run = run or run_dir(spark, "metered_enrichment")
+    start = start or jobs.run_start(spark, run)
     job = jobs.MeteredEnrichment(
         run, on_null=on_null, client_factory=client_factory, record_sink=record_sink, record_schema=record_schema,
         reversed_elapsed=reversed_elapsed, start=start, clock=clock,
@@ -133,6 +136,19 @@ def metered_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{run}/rows")
 
 
+def processing_delay(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """How long each message had waited when the stream handled it.
+
+    The run's start and the times of handling are those in the progress lines
+    that the same stream prints.
+    """
+    run = run_metered_enrichment(spark, tables_dir, run=run, start=None, clock=None)
+    started = F.lit(jobs.run_start(spark, run)).cast("timestamp")
+    return sinks.read_batches(spark, f"{run}/rows").select(
+        "partition", "offset", "timestamp", started.alias("started_at"), "handled_at",
+        (F.unix_micros("handled_at") - F.unix_micros("timestamp")).alias("delay_us"))
+
+
 def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements each of the two sinks received from one enriched stream."""
     run = run_metered_enrichment(spark, tables_dir)

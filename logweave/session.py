@@ -7,9 +7,11 @@ executors, so a lost executor never takes job state with it.
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -45,6 +47,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def next_version(table: str) -> str:
+    """A new folder for the next complete version of the table at ``table``.
+
+    Versions are named by time.  ``latest_version`` reads the newest one, so a
+    rerun replaces what readers see while nothing is removed.
+    """
+    return f"{table.rstrip('/')}/version={time.time_ns() // 1000}"
+
+
+def latest_version(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of a table whose versions ``next_version`` names."""
+    versions = spark.read.parquet(table)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == newest).drop("version")
+
+
 def path_exists(path: str) -> bool:
     """Whether anything exists at a local path or a file-system URI."""
     from pyarrow import fs

@@ -77,6 +77,14 @@ def _start(
     return writer.start()
 
 
+def run_start(spark: SparkSession, run: str) -> dt.datetime:
+    """When the job of ``run`` started first: stored with the run, so a restart keeps it."""
+    path = f"{run}/started"
+    spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("us")).coalesce(1).write.mode("ignore").parquet(path)
+    us = spark.read.parquet(path).first()["us"]
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
+
+
 def run_stream(
     stream_factory: Callable[[], DataFrame],
     handler: Callable[[DataFrame, int], None],
@@ -102,7 +110,8 @@ class MeteredEnrichment:
     ``print`` (every line as text), a discard sink, an optional per-record
     callback sink, what it returned as ``received`` rows of ``record_schema``, and
     ``sink_counts`` (elements each sink received).  ``clock`` is
-    the log column that elapsed time runs to; None takes the time of handling.
+    the log column that elapsed time runs to; None takes the time of handling and
+    keeps it in the rows, beside the message's own ``timestamp``.
     """
 
     run: str
@@ -121,17 +130,17 @@ class MeteredEnrichment:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh, new_progress, cached = advance(
-            batch, batch_id, self.progress, ["headers", "value", *([self.clock] if self.clock else [])],
+            batch, batch_id, self.progress, ["headers", "value", self.clock or "timestamp"],
             bucket_width=self.bucket_width,
             written=written_keys(spark, f"{self.run}/rows", ["partition", "offset"]),
         )
         try:
-            clock = self.clock or "handled_at"
+            clock, keep = self.clock or "handled_at", ()
             if self.clock is None:
-                fresh = fresh.withColumn(clock, F.current_timestamp())
-            records = decode.decode_value_only(fresh, self.on_null, keep=[clock, "running_count"])
+                fresh, keep = fresh.withColumn(clock, F.current_timestamp()), ("timestamp", clock)
+            records = decode.decode_value_only(fresh, self.on_null, keep=[*dict.fromkeys([clock, *keep]), "running_count"])
             rows = metered_progress(
-                records, self.start, clock, self.reversed_elapsed, self.client_factory
+                records, self.start, clock, self.reversed_elapsed, self.client_factory, keep
             )
             sinks.write_batch(rows, f"{self.run}/rows", batch_id)
             written = spark.read.parquet(sinks.batch_path(f"{self.run}/rows", batch_id))

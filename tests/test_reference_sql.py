@@ -19,6 +19,7 @@ CASES = [
     ("records_gauge", progress.records_gauge, progress.RECORDS_GAUGE_SQL),
     ("log_end_offsets", positions.log_end_offsets, positions.LOG_END_OFFSETS_SQL),
     ("consumer_lag", positions.consumer_lag, positions.CONSUMER_LAG_SQL),
+    ("consumer_lag_history", positions.consumer_lag_history, positions.CONSUMER_LAG_HISTORY_SQL),
     ("resume_backlog", positions.resume_backlog, positions.RESUME_BACKLOG_SQL),
     ("commit_regressions", positions.commit_regressions, positions.COMMIT_REGRESSIONS_SQL),
     ("partition_skew", quality.partition_skew, quality.PARTITION_SKEW_SQL),
@@ -29,6 +30,8 @@ CASES = [
     ("saved_dedupe", saved.saved_dedupe, saved.SAVED_DEDUPE_SQL),
     ("delivery_status", delivery.delivery_status, delivery.DELIVERY_STATUS_SQL),
     ("delivery_duplicates", delivery.delivery_duplicates, delivery.DELIVERY_DUPLICATES_SQL),
+    ("delivery_retry_chains", delivery.delivery_retry_chains, delivery.DELIVERY_RETRY_CHAINS_SQL),
+    ("stale_keys", delivery.stale_keys, delivery.STALE_KEYS_SQL),
     ("delivery_daily_summary", delivery.delivery_daily_summary,
      delivery.DELIVERY_DAILY_SUMMARY_SQL),
     ("running_count_stream", streams.running_count_stream, progress.RUNNING_COUNT_SQL),

@@ -239,3 +239,19 @@ def test_batch_jobs_never_replace_existing_folders(spark, small_tables, tmp_path
     second = saved.saved_dedupe(spark, small_tables)
     assert first.inputFiles() != second.inputFiles()
     assert first.count() == second.count()
+
+
+def test_processing_delay_keeps_its_start_over_a_restart(spark, small_tables, tmp_path):
+    run, before = str(tmp_path / "run"), dt.datetime.now(dt.timezone.utc)
+    first = streams.processing_delay(spark, small_tables, run)
+    assert first.columns == ["partition", "offset", "timestamp", "started_at", "handled_at", "delay_us"]
+    us = "unix_micros(started_at) AS s", "unix_micros(handled_at) AS h", "unix_micros(timestamp) AS t", "delay_us"
+    rows = first.selectExpr("`partition`", "`offset`", *us).collect()
+    again = streams.processing_delay(spark, small_tables, run).selectExpr("`partition`", "`offset`", *us).collect()
+    assert sorted(again) == sorted(rows)  # nothing new to handle, and the start is still the first one
+    log = spark.read.parquet(f"{small_tables}/topic_log.parquet").where("topic = 'test-topic'")
+    assert {(r.partition, r.offset) for r in rows} == {(r.partition, r.offset) for r in log.collect()} and len(rows) == len(set(rows))
+    started = {r.s for r in rows}
+    assert len(started) == 1 and all(before.timestamp() * 1e6 - 1 <= r.s <= r.h and r.delay_us == r.h - r.t for r in rows)
+    start = dt.datetime.fromtimestamp(started.pop() / 1e6, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M")
+    assert all(f"StartTime : {start}" in r.line for r in spark.read.parquet(f"{run}/rows").select("line").collect())

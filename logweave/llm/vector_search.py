@@ -2,6 +2,9 @@
 
 Vectors are integer arrays.  Each component is quantised into one of CELLS
 cells; a scan of the cells alone bounds every inner product from both sides.
+The cells span what most vectors hold.  How far a vector reaches beyond
+them is stored with it and widens its own bounds only, so a few outliers leave
+the others' bounds tight.
 Exact vectors are then read in order of their upper bounds, first the best few
 of each query and after that only those whose bound reaches the k-th exact
 score found: no other vector can enter the result.
@@ -26,6 +29,8 @@ from pyspark.sql import functions as F
 from logweave.llm.storage import stored
 
 CELLS = 128
+# Share of the vectors whose least, and whose greatest, component lies within the cells.
+WITHIN = 0.9
 QUERY_BLOCK = 4096
 
 
@@ -47,26 +52,29 @@ def bounded_candidates(cells: DataFrame, queries: np.ndarray, ids: np.ndarray, l
     """Rows (query, candidate, least, most) whose inner product may be among a query's k best.
 
     A cell's middle gives the estimate; the query's absolute sum times half a
-    cell bounds the error.
+    cell bounds the error, and its greatest component times what lies beyond the
+    cells adds to it.
     """
     shared = cells.sparkSession.sparkContext.broadcast((queries, ids))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, names = shared.value
-        error = np.abs(vectors).sum(axis=1) * (step - 1) / 2
+        within = np.abs(vectors).sum(axis=1) * (step - 1) / 2
+        greatest = np.abs(vectors).max(axis=1, initial=0)
         best = np.full((len(vectors), k), -np.inf)
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
                 codes = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint8).reshape(part.num_rows, -1).astype(float)
                 estimate = vectors @ (codes * step + (low + (step - 1) / 2)).T
-                top = np.concatenate([best, estimate], axis=1)
+                error = within[:, None] + np.outer(greatest, part.column(2).to_numpy())
+                top = np.concatenate([best, estimate - error], axis=1)
                 best = np.partition(top, top.shape[1] - k, axis=1)[:, -k:]
-                query, found = np.nonzero(estimate >= (best.min(axis=1) - 2 * error)[:, None])
-                values = estimate[query, found]
+                query, found = np.nonzero(estimate + error >= best.min(axis=1)[:, None])
+                values, error = estimate[query, found], error[query, found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names[query]), part.column(0).take(pa.array(found)),
-                     pa.array(values - error[query]), pa.array(values + error[query])],
+                     pa.array(values - error), pa.array(values + error)],
                     names=["query", "candidate", "least", "most"])
 
     return cells.mapInArrow(scan, "query bigint, candidate bigint, least double, most double")
@@ -83,13 +91,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     smallest = F.row_number().over(W.partitionBy("vector").orderBy("vec_id"))
     grouped = rows.withColumn("n", smallest).where(F.col("n") <= k + 1).groupBy("vector").agg(
         F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    span = rows.agg(F.min(F.array_min("vector")), F.max(F.array_max("vector")), F.max(F.size("vector"))).first()
+    span = rows.agg(
+        F.percentile_approx(F.array_min("vector"), 1 - WITHIN), F.percentile_approx(F.array_max("vector"), WITHIN), F.max(F.size("vector"))).first()
     low, high, width = min(span[0] or 0, 0), max(span[1] or 0, 0), span[2] or 0
     step = max(1, -(-(high - low + 1) // CELLS))
     padded = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector")))
-    cell = F.transform(padded, lambda x: F.lpad(F.hex(F.floor((x - low) / step)), 2, "0"))
+    clipped = F.transform(padded, lambda x: F.greatest(F.lit(low), F.least(F.lit(high), x)))
+    cell = F.transform(clipped, lambda x: F.lpad(F.hex(F.floor((x - low) / step)), 2, "0"))
+    beyond = F.aggregate(
+        F.zip_with(padded, clipped, lambda x, y: F.abs(x - y).cast("double")), F.lit(0.0), lambda total, x: total + x)
     classes = stored(grouped.select(
-        F.monotonically_increasing_id().alias("class"), "ids", "vector", F.unhex(F.array_join(cell, "")).alias("cells")), "search-file")
+        F.monotonically_increasing_id().alias("class"), "ids", "vector", F.unhex(F.array_join(cell, "")).alias("cells"), beyond.alias("beyond")), "search-file")
 
     asked = rows.where(is_query).join(classes.select("class", "vector"), "vector").select(F.col("vec_id").alias("query_id"), "class")
     asked = stored(asked, "search-queries")
@@ -101,7 +113,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         if part.num_rows:
             ids = part.column("class").to_numpy()
             queries = matrix(part.column("vector").chunk(0), width)
-            found.append(bounded_candidates(classes.select("class", "cells"), queries, ids, low, step, k + 1))
+            found.append(bounded_candidates(classes.select("class", "cells", "beyond"), queries, ids, low, step, k + 1))
     if not found:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     by_bound = W.partitionBy("query").orderBy(F.col("most").desc(), "candidate")

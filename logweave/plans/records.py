@@ -13,6 +13,7 @@ from logweave.functions.text import header_text as header_text_expr
 from logweave.operators import decode
 from logweave.operators.orders import with_orders
 from logweave.operators.progress import with_record_text
+from logweave.operators.temporal import with_context
 from logweave.plans.common import INGEST_TOPIC, METERED_TOPIC, messages
 from logweave.schema import MESSAGE_KEY, RECORD_COLUMNS
 from logweave.session import new_output_dir, next_version, shared_dir
@@ -107,6 +108,23 @@ def decode_backfill(spark: SparkSession, tables_dir: str, table: str | None = No
     return spark.read.parquet(out).select("topic", *RECORD_COLUMNS)
 
 
+def temporal_enrichment(
+    spark: SparkSession, tables_dir: str, topic: str = METERED_TOPIC, context_topic: str = INGEST_TOPIC
+) -> DataFrame:
+    """Each message with the payload that was current for its key in another topic at that moment.
+
+    Only keys and times are compared; payloads join the result by position.
+    """
+    places = ["key", "timestamp"]
+    found = with_context(messages(spark, tables_dir, places, [topic]), messages(spark, tables_dir, places, [context_topic]))
+    payloads = messages(spark, tables_dir, ["value"], [context_topic]).filter("value is not null").select(
+        F.col("partition").alias("context_partition"), F.col("offset").alias("context_offset"), decode_text("value").alias("context_value"))
+    named = found.join(payloads, ["context_partition", "context_offset"], "left")
+    held = F.col("context_value").isNotNull()
+    return named.select(
+        "partition", "offset", *(F.when(held, F.col(c)).alias(c) for c in ("context_partition", "context_offset", "context_at")), "context_value")
+
+
 def typed_orders(
     spark: SparkSession, tables_dir: str, topic: str = INGEST_TOPIC, out_dir: str | None = None
 ) -> DataFrame:

@@ -31,6 +31,7 @@ from logweave.operators.stages import (
     EnrichmentClient,
     process_records,
 )
+from logweave.operators.temporal import sessions
 from logweave.plans.common import INGEST_GROUP, INGEST_TASKS, INGEST_TOPIC, METERED_TOPIC
 from logweave.plans.positions import resume_positions, resume_starting_offsets
 from logweave.plans.records import identity
@@ -293,6 +294,24 @@ def resume_stream(
     return offsets_ops.resume_backlog(log_stream(spark, tables_dir, [topic]), positions)
 
 
+def activity_sessions(
+    spark: SparkSession, tables_dir: str, run: str | None = None, topic: str = METERED_TOPIC,
+    gap: dt.timedelta = dt.timedelta(minutes=30), max_files_per_trigger: int | None = None,
+    kafka: dict[str, str] | None = None,
+) -> DataFrame:
+    """Sessions of activity per key: messages at most ``gap`` apart, over all partitions.
+
+    The stream may be stopped and resumed with the same ``run``; late messages
+    extend or join sessions as if they had come in time.
+    """
+    run, gap_micros = run or run_dir(spark, "activity_sessions"), gap // dt.timedelta(microseconds=1)
+    jobs.run_stream(
+        lambda: source_stream(spark, tables_dir, [topic], max_files_per_trigger, kafka), jobs.ActivitySessions(run, gap_micros), run,
+        _settings("activity_sessions", kafka),
+    )
+    return sessions(sinks.read_batches(spark, f"{run}/spells"), gap_micros)
+
+
 def records_gauge_stream(
     spark: SparkSession, tables_dir: str, run: str | None = None
 ) -> DataFrame:
@@ -384,6 +403,16 @@ SELECT DISTINCT "key", "value", topic, "partition", "offset", "timestamp", "time
 FROM topic_log
 """
 
+ACTIVITY_SESSIONS_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset", "key", "timestamp" FROM topic_log
+           WHERE topic = 'test-topic' AND "key" IS NOT NULL),
+p AS (SELECT *, lag("timestamp") OVER (PARTITION BY "key" ORDER BY "timestamp", "partition", "offset") AS before FROM m),
+s AS (SELECT *, sum(CASE WHEN "timestamp" - before <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END) OVER (
+          PARTITION BY "key" ORDER BY "timestamp", "partition", "offset" ROWS UNBOUNDED PRECEDING) AS session FROM p)
+SELECT "key", min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS messages
+FROM s GROUP BY "key", session
+"""
+
 TOPIC_SCAN_SQL = RAW_LOG_ARCHIVE_SQL.rstrip() + "\nWHERE topic = 'test-topic'\n"
 
 GROUP_SCAN_SQL = RAW_LOG_ARCHIVE_SQL.rstrip() + "\nWHERE topic = 'input-topic'\n"

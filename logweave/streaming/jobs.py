@@ -33,6 +33,7 @@ from logweave.operators.stages import (
     deliver,
     spread,
 )
+from logweave.operators.temporal import sessions
 from logweave.schema import LOG_COLUMNS, MESSAGE_KEY
 from logweave.streaming import sinks
 from logweave.streaming.recovery import run_with_restarts
@@ -266,6 +267,36 @@ class RunningCounts:
             cached.unpersist()
 
 
+@dataclass
+class ActivitySessions:
+    """Per batch: the spells of activity that its new messages form per key.
+
+    Spells merge in any order (``operators.temporal.sessions``), so no batch has to
+    read or rewrite the sessions of earlier ones, and late messages need no
+    special treatment.
+    """
+
+    run: str
+    gap_micros: int
+
+    def __post_init__(self) -> None:
+        self.progress = PartitionProgress(f"{self.run}/progress")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        fresh, new_progress, cached = advance(
+            batch, batch_id, self.progress, ["key", "timestamp"], count=False,
+            written=written_keys(batch.sparkSession, f"{self.run}/seen"),
+        )
+        try:
+            sinks.write_batch(fresh.select(*MESSAGE_KEY), f"{self.run}/seen", batch_id)
+            spells = fresh.filter("key is not null").select(
+                "key", F.col("timestamp").alias("started_at"), F.col("timestamp").alias("ended_at"), F.lit(1).cast("long").alias("messages"))
+            sinks.write_batch(sessions(spells, self.gap_micros), f"{self.run}/spells", batch_id)
+            self.progress.write(new_progress, batch_id)
+        finally:
+            cached.unpersist()
+
+
 def gauge(spark: SparkSession, run: str) -> DataFrame:
     """Records seen per partition after the last batch written under ``run``."""
     versions = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{run}/progress/slot-*")

@@ -36,6 +36,7 @@ CASES = [
      delivery.DELIVERY_DAILY_SUMMARY_SQL),
     ("running_count_stream", streams.running_count_stream, progress.RUNNING_COUNT_SQL),
     ("raw_log_archive", streams.raw_log_archive, streams.RAW_LOG_ARCHIVE_SQL),
+    ("activity_sessions", streams.activity_sessions, streams.ACTIVITY_SESSIONS_SQL),
     ("topic_scan", streams.topic_scan, streams.TOPIC_SCAN_SQL),
     ("group_scan", streams.group_scan, streams.GROUP_SCAN_SQL),
     ("fan_out", streams.fan_out, streams.FAN_OUT_SQL),

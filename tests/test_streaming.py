@@ -272,3 +272,17 @@ def test_resume_stream_starts_at_group_positions(spark, small_tables, tmp_path):
     backlog = positions.resume_backlog(spark, small_tables)
     # the stream keeps at-least-once copies; distinct rows equal the backlog
     assert rows(got.distinct()) == rows(backlog)
+
+
+def test_sessions_continue_after_a_restart(spark, small_tables, tmp_path):
+    """The last file holds copies and the newest messages; a first run has not seen it."""
+    staging, folder, run = str(tmp_path / "staging"), str(tmp_path / "log"), str(tmp_path / "run")
+    paths = _split_log(small_tables, staging)
+    os.makedirs(folder)
+    for p in paths[:2]:
+        shutil.copy2(p, folder)
+    before = streams.activity_sessions(spark, folder, run, max_files_per_trigger=1).count()
+    shutil.copy2(paths[2], folder)
+    got = streams.activity_sessions(spark, folder, run)
+    _, expected = duck_rows(small_tables, streams.ACTIVITY_SESSIONS_SQL)
+    assert 0 < before and rows(got) == expected

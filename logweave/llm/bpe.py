@@ -8,8 +8,12 @@ v, and wherever u could be followed by v there is now an arc for w, which leads
 where v led.  Arcs are kept as what each state has lost: an arc for w exists
 where the arc for its left part existed when w was made.
 
-A text is cut into words by the split pattern; the one path of the automaton
-that spells a word is found left to right, trying long tokens first.
+A text is cut into words by the split pattern.  Words are read byte by byte: a
+byte-level state is the set of places in the automaton that the bytes so far may
+have reached, each with the part of a token that is already spelt.  Every prefix
+of a word has exactly one path, so each transition also names the one token that
+ends there, and the word's tokens are read back from its last byte.  Transitions
+are worked out when first needed and kept in a table.
 Texts decode by joining the bytes on the arcs.
 
 A NULL text is empty.  Texts of any length are encoded whole.
@@ -25,14 +29,19 @@ from collections.abc import Iterator
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded words remembered by a task before it starts afresh.
 MEMORY = 500_000
 
-# Transitions a task keeps in its table.
-TABLE_ARCS = 1_000_000
+# Transitions a worker keeps in its table before it starts afresh.
+TABLE_ARCS = 100_000
+
+# Where a word starts any token may come.
+START = -1
 
 
 def byte_of_character() -> dict[str, int]:
@@ -50,22 +59,21 @@ class TokenAutomaton:
         self.bytes_of = {i: bytes(plain[c] for c in token) for token, i in vocab.items() if all(c in plain for c in token)}
         self.bytes_of |= {i: token.encode() for token, i in special.items()}
         self.special = special
-        self.longest = max(map(len, self.bytes_of.values()))
         self.left: dict[int, int] = {}
         self.made: dict[int, int] = {}
         self.state_after: dict[int, int] = {}
         self.users = {0: 0}
         self.lost: list[dict[int, int]] = [{}]
         self.merges = len(merges)
-        self.table: dict[int, bool] = {}
         for token, i in vocab.items():
             if len(token) == 1:
                 self.state_after[i], self.made[i] = 0, -1
                 self.users[0] += 1
         for rank, (u, v) in enumerate(merges):
             self._merge(vocab[u], vocab[v], vocab[u + v], rank)
-        self.table.clear()
         self.token_of = {self.bytes_of[i]: i for i in self.state_after}
+        self.beginnings = {token[:n] for token in self.token_of for n in range(1, len(token))}
+        self._clear_table()
 
     def _merge(self, u: int, v: int, w: int, rank: int) -> None:
         state, after_v = self.state_after[u], self.state_after[v]
@@ -84,16 +92,6 @@ class TokenAutomaton:
             self.state_after[u] = state
         self.lost[state][v] = rank
 
-    def leads_on(self, state: int, token: int) -> bool:
-        """``has_arc`` with its answers kept in the transition table."""
-        key = state << 32 | token
-        found = self.table.get(key)
-        if found is None:
-            if len(self.table) > TABLE_ARCS:
-                self.table.clear()
-            found = self.table[key] = self.has_arc(state, token)
-        return found
-
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may come next: no left part was lost before it was merged on."""
         lost, until = self.lost[state], self.merges
@@ -104,28 +102,47 @@ class TokenAutomaton:
                 return True
             until, token = self.made[token], self.left[token]
 
+    def _clear_table(self) -> None:
+        start = ((START, b""),)
+        self.table: dict[int, tuple[int, int, int]] = {}
+        self.places = [start]
+        self.number_of = {start: 0}
+
+    def _transition(self, state: int, byte: int) -> tuple[int, int, int]:
+        """The byte-level state after ``byte``, the token that ends with it and that token's length."""
+        after, ended, length = [], None, 0
+        for place, begun in self.places[state]:
+            spelt = begun + bytes((byte,))
+            if spelt in self.beginnings:
+                after.append((place, spelt))
+            token = self.token_of.get(spelt) if ended is None else None
+            if token is not None and (place == START or self.has_arc(place, token)):
+                ended, length = token, len(spelt)
+        after.append((self.state_after[ended], b""))
+        places = tuple(after)
+        number = self.number_of.setdefault(places, len(self.places))
+        if number == len(self.places):
+            self.places.append(places)
+        found = self.table[state << 8 | byte] = number, ended, length
+        return found
+
     def encode_word(self, word: bytes) -> bytes:
         """Token ids of one word as little-endian unsigned 32-bit integers."""
-        tokens = self.token_of
-        if word in tokens:
-            return struct.pack("<I", tokens[word])
-        # A prefix has one path at most: a position that leads nowhere once never leads on.
-        path, dead = [(0, 0)], set()
-        state, end = 0, min(len(word), self.longest)
-        while path[-1][0] < len(word):
-            at = path[-1][0]
-            while end > at:
-                token = tokens.get(word[at:end])
-                if token is not None and end not in dead and (at == 0 or self.leads_on(state, token)):
-                    path.append((end, token))
-                    state, end = self.state_after[token], min(len(word), end + self.longest)
-                    break
-                end -= 1
-            else:
-                dead.add(at)
-                path.pop()
-                state, end = self.state_after.get(path[-1][1], 0), at - 1
-        return struct.pack(f"<{len(path) - 1}I", *(token for _, token in path[1:]))
+        if word in self.token_of:
+            return struct.pack("<I", self.token_of[word])
+        if len(self.table) > TABLE_ARCS:
+            self._clear_table()
+        table, state, ends = self.table, 0, []
+        for byte in word:
+            found = table.get(state << 8 | byte) or self._transition(state, byte)
+            state = found[0]
+            ends.append(found)
+        tokens, at = [], len(word)
+        while at:
+            _, token, length = ends[at - 1]
+            tokens.append(token)
+            at -= length
+        return struct.pack(f"<{len(tokens)}I", *reversed(tokens))
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> TokenAutomaton:
@@ -188,7 +205,7 @@ def tokenize(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     automaton = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs.sparkSession, vocabulary))
     added = ["token_ids", "n_tokens", "decoded_sha256"]
     kept = [c for c in docs.columns if c != text and c not in added]
-    source = docs.select(*(f"`{c}`" for c in kept), docs[f"`{text}`"].alias("_text"))
+    source = docs.select(*(F.col(f"`{c}`").alias(f"kept{i}") for i, c in enumerate(kept)), F.col(f"`{text}`").alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(automaton.value)
@@ -203,5 +220,6 @@ def tokenize(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
                 [*batch.columns[: len(kept)], pa.array(ids, pa.binary()), pa.array(counts, pa.int64()), pa.array(digests)],
                 names=[*kept, *added])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[: len(kept)])
-    return source.mapInArrow(encode, f"{fields}{', ' if fields else ''}token_ids binary, n_tokens bigint, decoded_sha256 string")
+    fields = [StructField(name, field.dataType) for name, field in zip(kept, source.schema)]
+    made = StructType().add("token_ids", "binary").add("n_tokens", "long").add("decoded_sha256", "string")
+    return source.mapInArrow(encode, StructType(fields + made.fields))

@@ -20,8 +20,9 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule measures of every document and whether the cascade keeps it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     base_failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
-    return quality_rules.judge(docs).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return quality_rules.judge(docs, measures).select(
+        "doc_id", *measures,
         base_failed.alias("base_failed"),
         (~base_failed & F.col("rejected_by").isNull()).alias("kept"), "rejected_by",
     )

@@ -4,7 +4,8 @@ The writer stores each page as an HTTP response record.  Of equal payloads of at
 least ``revisit_bytes`` bytes only the one with the largest page id is stored;
 the others become revisit records that name it.  Archives are plain WARC/1.1
 files written by Spark's text writer, whose line separator is the blank lines
-that end a record.
+that end a record.  Pages are written by size class, long pages fewer to a file, so
+that every archive stays small enough to be read as one value.
 
 The reader takes plain and gzip archives.  Where a record fails its checks
 (version line, headers, length, end mark, payload digest) it searches for the
@@ -32,13 +33,35 @@ from pyspark.sql import functions as F
 END = "\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
-RECORDS_PER_FILE = 4000
+
+# Payload bytes one archive may hold, unless a single page has more, and the
+# largest payload of each size class but the last.
+FILE_BYTES = 1 << 28
+MAX_RECORDS = 4000
+SIZE_CLASSES = (1 << 16, 1 << 20, 1 << 24)
 PIECE_BYTES = 1 << 16
 PAGE_URN = "urn:page:"
 
 
-def write_pages(pages: DataFrame, path: str, revisit_bytes: int = 1000, date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write pages (page_id, url, html) as WARC archives into the new folder ``path``."""
+def write_pages(pages: DataFrame, path: str, revisit_bytes: int = 1000, date: str = "2024-01-01T00:00:00Z",
+                file_bytes: int = FILE_BYTES) -> None:
+    """Write pages (page_id, url, html) as WARC archives into the new folder ``path``.
+
+    Equal payloads have equal sizes, so each size class is written on its own.
+    """
+    size = F.coalesce(F.octet_length("html"), F.lit(0))
+    largest = pages.agg(F.max(size)).first()[0] or 0
+    mode = "errorifexists"
+    for above, upto in zip((-1, *SIZE_CLASSES), (*SIZE_CLASSES, largest)):
+        if above < largest:
+            records = archive_records(pages.where((size > above) & (size <= max(upto, 1))), revisit_bytes, date)
+            per_file = max(1, file_bytes // max(1, min(upto, largest)))
+            records.write.mode(mode).option("lineSep", END).option("maxRecordsPerFile", min(per_file, MAX_RECORDS)).text(path)
+            mode = "append"
+
+
+def archive_records(pages: DataFrame, revisit_bytes: int, date: str) -> DataFrame:
+    """Each page as the text of its WARC record, without the blank lines that end it."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).select(
         "*", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("bytes"))
@@ -62,8 +85,7 @@ def write_pages(pages: DataFrame, path: str, revisit_bytes: int = 1000, date: st
         header("WARC-Profile", F.when(revisit, F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         F.lit("Content-Type: application/http;msgtype=response\r\n"),
         header("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n"))
-    records = marked.withColumn("block", block).select(F.concat(head.cast("binary"), F.col("block")).cast("string").alias("value"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    return marked.withColumn("block", block).select(F.concat(head.cast("binary"), F.col("block")).cast("string").alias("value"))
 
 
 class Record(NamedTuple):

@@ -141,7 +141,7 @@ def test_pipeline_cuts_repeats_of_over_fifty_words(spark):
 def test_quality_rules_keep_the_columns_and_clean_rows(docs):
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns
-    judged = {r.doc_id: r for r in quality_rules.judge(docs.select("doc_id", "text")).collect()}
+    judged = {r.doc_id: r for r in quality_rules.judge(docs.select("doc_id", "text"), ["n_words"]).collect()}
     assert {r.doc_id for r in kept.collect()} == {i for i, r in judged.items() if r.rejected_by is None}
     assert judged[0].rejected_by is None and judged[31].rejected_by == "few_words"
 

@@ -38,7 +38,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MEMORY = 500_000
 
 # Transitions a worker keeps in its table before it starts afresh.
-TABLE_ARCS = 100_000
+TABLE_ARCS = 400_000
 
 # Where a word starts any token may come.
 START = -1

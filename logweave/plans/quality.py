@@ -1,12 +1,12 @@
-"""Log health jobs: skew, rejects, invalid text, late arrivals, copies, compaction."""
+"""Log health jobs: skew, rejects, invalid text, late arrivals, copies, compaction, cleanup."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import compaction, quality
+from logweave.operators import cleanup, compaction, quality
 from logweave.plans.common import INGEST_TOPIC, METERED_TOPIC
-from logweave.session import use_utc
+from logweave.session import new_output_dir, use_utc
 from logweave.sources.log import read_log, read_table
 
 
@@ -56,6 +56,20 @@ def compacted_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def log_cleanup(
+    spark: SparkSession, tables_dir: str, now: str = "2024-02-01T00:00:00Z", out_dir: str | None = None
+) -> DataFrame:
+    """Write the log without what each partition's cleanup policy drops at the time ``now``.
+
+    The output folder holds the rest as ``topic_log``, so every job can read it as its log.
+    """
+    use_utc(spark)
+    out = new_output_dir(spark, "log_cleanup", out_dir)
+    kept = cleanup.cleaned(read_log(spark, tables_dir), read_table(spark, tables_dir, "topic_partitions"), now)
+    kept.write.parquet(f"{out}/topic_log.parquet")
+    return read_log(spark, out)
+
+
 # Reference SQL (DuckDB dialect, tables as views) stating what the queries return.
 
 PARTITION_SKEW_SQL = """
@@ -110,3 +124,18 @@ SELECT topic, "partition", hour, count(*) AS messages,
        CAST(sum(bytes) AS BIGINT) AS value_bytes
 FROM m GROUP BY topic, "partition", hour
 """
+
+LOG_CLEANUP_SQL = """
+WITH m AS (SELECT * FROM topic_log
+           QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1),
+p AS (SELECT DISTINCT topic, "partition", cleanup_policy, coalesce(retention_ms, 604800000) AS retention FROM topic_partitions),
+w AS (SELECT m.*, cleanup_policy AS policy,
+             coalesce(bool_or(retention < 0 OR CAST(epoch_us(TIMESTAMPTZ '2024-02-01 00:00:00+00') - epoch_us("timestamp") AS HUGEINT)
+                                               <= CAST(retention AS HUGEINT) * 1000)
+                      OVER (PARTITION BY m.topic, m."partition" ORDER BY "offset"), false) AS started,
+             max("offset") OVER (PARTITION BY m.topic, m."partition", "key") AS last_of_key
+      FROM m LEFT JOIN p ON p.topic = m.topic AND p."partition" = m."partition")
+SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType", headers FROM w
+WHERE CASE policy WHEN 'delete' THEN started
+                  WHEN 'compact' THEN "key" IS NULL OR "offset" = last_of_key ELSE true END
+"""

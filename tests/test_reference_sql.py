@@ -27,6 +27,7 @@ CASES = [
     ("late_arrivals", quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
     ("repeated_messages", quality.repeated_messages, quality.REPEATED_MESSAGES_SQL),
     ("partition_throughput", quality.partition_throughput, quality.PARTITION_THROUGHPUT_SQL),
+    ("log_cleanup", quality.log_cleanup, quality.LOG_CLEANUP_SQL),
     ("saved_dedupe", saved.saved_dedupe, saved.SAVED_DEDUPE_SQL),
     ("delivery_status", delivery.delivery_status, delivery.DELIVERY_STATUS_SQL),
     ("delivery_duplicates", delivery.delivery_duplicates, delivery.DELIVERY_DUPLICATES_SQL),

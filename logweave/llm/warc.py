@@ -30,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.storage import stored
+
 END = "\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
@@ -40,34 +42,52 @@ FILE_BYTES = 1 << 28
 MAX_RECORDS = 4000
 SIZE_CLASSES = (1 << 16, 1 << 20, 1 << 24)
 PIECE_BYTES = 1 << 16
+
+# Classes of digests.  Tasks are sent those that hold a repeated payload, so this
+# bounds the broadcast; pages of the other classes are written where they are read.
+DIGEST_CLASSES = 1 << 21
+
 PAGE_URN = "urn:page:"
 
 
 def write_pages(pages: DataFrame, path: str, revisit_bytes: int = 1000, date: str = "2024-01-01T00:00:00Z",
                 file_bytes: int = FILE_BYTES) -> None:
-    """Write pages (page_id, url, html) as WARC archives into the new folder ``path``.
-
-    Equal payloads have equal sizes, so each size class is written on its own.
-    """
-    size = F.coalesce(F.octet_length("html"), F.lit(0))
-    largest = pages.agg(F.max(size)).first()[0] or 0
+    """Write pages (page_id, url, html) as WARC archives into the new folder ``path``."""
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    rows = pages.select("page_id", "url", payload.alias("payload")).select(
+        "*", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("bytes"))
+    repeated = stored(repeated_payloads(rows, revisit_bytes), "repeated-payloads")
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0
     mode = "errorifexists"
     for above, upto in zip((-1, *SIZE_CLASSES), (*SIZE_CLASSES, largest)):
         if above < largest:
-            records = archive_records(pages.where((size > above) & (size <= max(upto, 1))), revisit_bytes, date)
+            records = archive_records(rows.where((F.col("bytes") > above) & (F.col("bytes") <= max(upto, 1))), repeated, date)
             per_file = max(1, file_bytes // max(1, min(upto, largest)))
             records.write.mode(mode).option("lineSep", END).option("maxRecordsPerFile", min(per_file, MAX_RECORDS)).text(path)
             mode = "append"
 
 
-def archive_records(pages: DataFrame, revisit_bytes: int, date: str) -> DataFrame:
-    """Each page as the text of its WARC record, without the blank lines that end it."""
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload")).select(
-        "*", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("bytes"))
-    repeated = rows.where(F.col("bytes") >= revisit_bytes).groupBy("digest", "bytes").agg(
+def repeated_payloads(rows: DataFrame, revisit_bytes: int) -> DataFrame:
+    """Digest and size of each payload that several pages share, and the page that stores it."""
+    return rows.where(F.col("bytes") >= revisit_bytes).groupBy("digest", "bytes").agg(
         F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1 and original is not null").drop("n")
-    marked = rows.join(repeated, ["digest", "bytes"], "left")
+
+
+def with_originals(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with the page that stores their payload if it is repeated.
+
+    Only rows whose digest falls into the class of a repeated one are shuffled.
+    """
+    digest_class = F.pmod(F.xxhash64("digest"), F.lit(DIGEST_CLASSES))
+    classes = F.broadcast(repeated.select(digest_class.alias("digest_class")).distinct())
+    rows = rows.withColumn("digest_class", digest_class)
+    alone = rows.join(classes, "digest_class", "left_anti").withColumn("original", F.lit(None).cast(repeated.schema["original"].dataType))
+    return alone.unionByName(rows.join(classes, "digest_class", "left_semi").join(repeated, ["digest", "bytes"], "left"))
+
+
+def archive_records(rows: DataFrame, repeated: DataFrame, date: str) -> DataFrame:
+    """Each page as the text of its WARC record, without the blank lines that end it."""
+    marked = with_originals(rows, repeated)
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(END))
     block = F.concat(http.cast("binary"), F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))

@@ -13,10 +13,12 @@ from logweave.functions.text import header_text as header_text_expr
 from logweave.operators import decode
 from logweave.operators.orders import with_orders
 from logweave.operators.progress import with_record_text
+from logweave.operators.repartitioning import repartitioned
 from logweave.operators.temporal import with_context
 from logweave.plans.common import INGEST_TOPIC, METERED_TOPIC, messages
 from logweave.schema import MESSAGE_KEY, RECORD_COLUMNS
-from logweave.session import new_output_dir, next_version, shared_dir
+from logweave.session import new_output_dir, next_version, shared_dir, use_utc
+from logweave.sources.log import read_log
 
 RECORD_SOURCE_COLUMNS = ["headers", "key", "value"]
 
@@ -141,3 +143,17 @@ def typed_orders(
     finally:
         parsed.unpersist()
     return spark.read.parquet(f"{out}/orders")
+
+
+def repartition_topic(
+    spark: SparkSession, tables_dir: str, topic: str = INGEST_TOPIC, partitions: int = 24, out_dir: str | None = None
+) -> DataFrame:
+    """Write a topic anew for ``partitions`` partitions, so that more tasks can read it.
+
+    Each key's messages stay together and in order.  The output folder holds the
+    new topic as ``topic_log``, so every job can read it as its log.
+    """
+    use_utc(spark)
+    out = new_output_dir(spark, "repartition_topic", out_dir)
+    repartitioned(read_log(spark, tables_dir, [topic]), partitions).write.parquet(f"{out}/topic_log.parquet")
+    return spark.read.parquet(f"{out}/topic_log.parquet").drop("topic")

@@ -13,6 +13,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +125,35 @@ def test_repeated_passages_match_every_window(docs):
     assert {tuple(r) for r in cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()} == want
 
 
+def test_texts_are_cut_into_cells_by_the_block(monkeypatch):
+    """Short texts are hashed together, with the cells each has alone."""
+    rng = random.Random(22)
+    windows = (repeated_passages.BYTES_400, repeated_passages.WORDS_51)
+    texts = [words(rng, 90 + i % 7).encode() if i % 5 else b"" for i in range(120)]
+    spans = []
+    for text in texts:
+        data, bounds = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+        found = [repeated_passages.widest_cells(data, bounds, w)[0] for w in windows]
+        spans.append([{"window": n} | {k: int(f[k][i]) for k in ("anchor", "first", "last")} for n, f in enumerate(found) for i in range(len(f["first"]))])
+    kind = pa.list_(pa.struct([(k, pa.int32()) for k in ("window", "anchor", "first", "last")]))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7, 127)), pa.array(texts, pa.binary()), pa.array(spans, kind)], names=["id", "text", "spans"])
+    hashers = []
+
+    class Counted(repeated_passages.SpanHasher):
+        def __init__(self, data):
+            hashers.append(len(data))
+            super().__init__(data)
+
+    monkeypatch.setattr(repeated_passages, "SpanHasher", Counted)
+
+    def rows(part):
+        return sorted(tuple(r.values()) for b in repeated_passages.cells_within(part, windows, 1) for r in b.to_pylist())
+
+    together = rows(batch)
+    assert len(hashers) == 3 and len({r[0] for r in together}) == 96
+    assert together == sorted(r for i in range(120) for r in rows(batch.slice(i, 1)))
+
+
 def test_pipeline_cuts_repeats_of_over_fifty_words(spark):
     """Short words put 51 of them far below 400 bytes; 50 words may repeat."""
     rng = random.Random(21)

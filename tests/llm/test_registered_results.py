@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -42,6 +43,20 @@ def test_quality_measures_match_python(spark, tables):
     assert Counter(map(tuple, got)) == Counter(map(tuple, again))
 
 
+def test_texts_without_repeats_are_returned(spark, tmp_path):
+    """A passage of 400 bytes goes from both documents, one of 399 stays; all texts are made up for the test."""
+    rng = random.Random(51)
+    own = ["".join(rng.choices("abcdefgh ", k=500)) for _ in range(4)]
+    long, short = ("".join(rng.choices("ijklmnop ", k=n)) for n in (400, 399))
+    texts = {0: f"{own[0]}1{long}2{own[1]}", 1: f"3{long}4", 2: f"{own[2]}5{short}6", 3: f"7{short}8{own[3]}", 4: "", 5: None}
+    spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in queries.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in got.items()} == {0: f"{own[0]}12{own[1]}", 1: "34", 2: texts[2], 3: texts[3], 4: "", 5: ""}
+    for row in got.values():
+        assert row.n_bytes - row.n_removed == len(row.text)
+        assert row.kept_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
+
+
 def test_source_targets_match_python(spark, tables):
     docs = read_table(spark, tables, "documents").select("doc_id", "source", "text").collect()
     sizes: dict = {}
